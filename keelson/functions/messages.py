@@ -198,3 +198,31 @@ def parse_instant(text: Column) -> Column:
 def text_instant(c: Column) -> Column:
     """parse_instant of a text value; null for other values."""
     return F.when(c["type"] == mp.STRING, parse_instant(c["text"]))
+
+
+def encode_text(text: Column) -> Column:
+    """Each string encoded as one MessagePack value (a bare string record)."""
+    ship_package()
+
+    @F.arrow_udf(T.BinaryType())
+    def encode_msgpack_text(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else mp.encode(v) for v in values.to_pylist()],
+                        type=pa.binary())
+
+    return encode_msgpack_text(text)
+
+
+def decode_text(raw: Column) -> Column:
+    """A bare string record decoded from its MessagePack bytes (null when the
+    value is not a string)."""
+    ship_package()
+
+    @F.arrow_udf(T.StringType())
+    def decode_msgpack_text(raws: pa.Array) -> pa.Array:
+        out = []
+        for r in raws.to_pylist():
+            status, value = mp.decode_one(r)
+            out.append(value if status == mp.OK and isinstance(value, str) else None)
+        return pa.array(out, type=pa.string())
+
+    return decode_msgpack_text(raw)
