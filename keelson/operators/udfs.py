@@ -33,6 +33,7 @@ def flat_map_records(df: DataFrame, fn: Callable, schema: str | T.StructType,
     row. Runs per partition on Arrow batches."""
     ship_package(df.sparkSession)
     keep = keep or []
+    names = _names(schema)
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -42,7 +43,7 @@ def flat_map_records(df: DataFrame, fn: Callable, schema: str | T.StructType,
                     rec = {k: row[k] for k in keep}
                     rec.update(item)
                     out.append(rec)
-            yield pd.DataFrame(out, columns=_names(schema))
+            yield pd.DataFrame(out, columns=names)
     return df.mapInPandas(expand, schema)
 
 

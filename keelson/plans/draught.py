@@ -168,7 +168,7 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
         batch_frame = sm.restrict_to_files(frame, files.select("path"))
         rows = draught_rows(batch_frame)
         write_dated(rows, store.table, run_date, batch, replace_day)
-        n_rows = spark.read.parquet(f"{store.table}/run_date={run_date}/batch={batch}").count()
+        n_rows = _count_written(spark, f"{store.table}/run_date={run_date}/batch={batch}")
         audit_rows(batch_frame, listing, top[0], top[1], batch).coalesce(1).write.mode(
             "append").parquet(store.audit)
     if fail_after_write:
@@ -180,6 +180,16 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
     return {"batch": batch, "files": n_files, "rows": n_rows, "run_date": run_date}
 
 
+def _count_written(spark: SparkSession, path: str) -> int:
+    """Rows in a written partition; 0 when the batch wrote none."""
+    try:
+        return spark.read.parquet(path).count()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return 0
+        raise
+
+
 def new_store(spark: SparkSession, data_dir: str, name: str = "draught-job") -> DraughtStore:
     """A fresh job folder whose cursor history starts from the feed's."""
     store = DraughtStore(new_work_dir(spark, name))
@@ -248,3 +258,9 @@ def write_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "audit")
     rows.coalesce(1).write.mode("append").parquet(out)
     return spark.read.schema(AUDIT_SCHEMA).parquet(out).select("item", "source_file", "seq", "mtime")
+
+
+def draught_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The draught reports of every file, without writing anything:
+    ``source_file, seq`` and the 24 draught columns."""
+    return draught_rows(feed.frame(spark, data_dir))

@@ -24,6 +24,8 @@ _BATCH_ROWS = 4096
 def filesystem(path: str):
     """A pyarrow file system and the path inside it (local paths as they are)."""
     from pyarrow import fs
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path
