@@ -18,6 +18,7 @@ from __future__ import annotations
 from typing import Iterable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,34 +51,54 @@ _DECODED_ARROW = pa.struct([
 _INT64_MIN, _INT64_MAX = -(1 << 63), (1 << 63) - 1
 
 
-def _cell(value) -> dict:
-    kind = mp.type_name(value)
-    num = None
-    whole = None
-    if kind == mp.INTEGER:
-        num = float(value)
-        whole = value if _INT64_MIN <= value <= _INT64_MAX else None
-    elif kind == mp.FLOAT:
-        num = value
-    return {"type": kind, "text": mp.scalar_text(value), "num": num, "int": whole}
-
-
 def _decode_batch(raws: pa.Array, wanted) -> pa.Array:
-    out = []
+    """Decode a batch, building the Arrow columns directly."""
+    status, vtype = [], []
+    key_offsets, key_values, key_valid = [0], [], []
+    f_offsets, f_keys, c_type, c_text, c_num, c_int = [0], [], [], [], [], []
+    type_name, text_of = mp.type_name, mp.scalar_text
     for raw in raws.to_pylist():
-        status, value = mp.decode_one(raw)
-        if status != mp.OK:
-            out.append({"status": status, "value_type": None, "keys": None, "fields": None})
-            continue
-        kind = mp.type_name(value)
-        if kind != mp.MAP:
-            out.append({"status": status, "value_type": kind, "keys": None, "fields": None})
-            continue
-        keys = [k if isinstance(k, str) else k.decode("utf-8", "replace") for k in value]
-        items = [(k, _cell(v)) for k, v in zip(keys, value.values())
-                 if wanted is None or k in wanted]
-        out.append({"status": status, "value_type": kind, "keys": keys, "fields": items})
-    return pa.array(out, type=_DECODED_ARROW)
+        st, value = mp.decode_one(raw)
+        status.append(st)
+        is_map = st == mp.OK and type(value) is dict
+        vtype.append(type_name(value) if st == mp.OK else None)
+        if is_map:
+            keys = [k if type(k) is str else k.decode("utf-8", "replace") for k in value]
+            key_values.extend(keys)
+            for k, v in zip(keys, value.values()):
+                if wanted is not None and k not in wanted:
+                    continue
+                t = type(v)
+                f_keys.append(k)
+                if t is str:
+                    c_type.append(mp.STRING), c_text.append(v), c_num.append(None), c_int.append(None)
+                elif t is int:
+                    c_type.append(mp.INTEGER), c_text.append(str(v)), c_num.append(float(v))
+                    c_int.append(v if _INT64_MIN <= v <= _INT64_MAX else None)
+                elif t is float:
+                    c_type.append(mp.FLOAT), c_text.append(repr(v)), c_num.append(v), c_int.append(None)
+                else:
+                    c_type.append(type_name(v)), c_text.append(text_of(v))
+                    c_num.append(None), c_int.append(None)
+        key_valid.append(is_map)
+        key_offsets.append(len(key_values))
+        f_offsets.append(len(f_keys))
+    n = len(status)
+    valid = pa.array(key_valid, type=pa.bool_())
+    keys_arr = pa.ListArray.from_arrays(pa.array(key_offsets, type=pa.int32()),
+                                        pa.array(key_values, type=pa.string()),
+                                        mask=pc.invert(valid))
+    cells = pa.StructArray.from_arrays(
+        [pa.array(c_type, type=pa.string()), pa.array(c_text, type=pa.string()),
+         pa.array(c_num, type=pa.float64()), pa.array(c_int, type=pa.int64())],
+        fields=list(_CELL_ARROW))
+    fields_arr = pa.MapArray.from_arrays(pa.array(f_offsets, type=pa.int32()),
+                                         pa.array(f_keys, type=pa.string()), cells,
+                                         type=pa.map_(pa.string(), _CELL_ARROW),
+                                         mask=pc.invert(valid))
+    return pa.StructArray.from_arrays(
+        [pa.array(status, type=pa.string()), pa.array(vtype, type=pa.string()), keys_arr,
+         fields_arr], fields=list(_DECODED_ARROW))[:n]
 
 
 def decode(raw: Column | str, fields: Iterable[str] | None = None) -> Column:

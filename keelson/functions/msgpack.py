@@ -61,124 +61,172 @@ _I64 = struct.Struct(">q")
 _F32 = struct.Struct(">f")
 _F64 = struct.Struct(">d")
 
-# Fixed-width scalar formats by first byte: (struct, size).
-_SCALARS = {
-    0xCA: (_F32, 4), 0xCB: (_F64, 8),
-    0xCC: (_U8, 1), 0xCD: (_U16, 2), 0xCE: (_U32, 4), 0xCF: (_U64, 8),
-    0xD0: (_I8, 1), 0xD1: (_I16, 2), 0xD2: (_I32, 4), 0xD3: (_I64, 8),
-}
-# Length prefixes by first byte: (struct, size) for str, bin, array, map and ext.
-_LENGTHS = {
-    0xD9: (_U8, 1), 0xDA: (_U16, 2), 0xDB: (_U32, 4),  # str 8/16/32
-    0xC4: (_U8, 1), 0xC5: (_U16, 2), 0xC6: (_U32, 4),  # bin 8/16/32
-    0xDC: (_U16, 2), 0xDD: (_U32, 4),  # array 16/32
-    0xDE: (_U16, 2), 0xDF: (_U32, 4),  # map 16/32
-    0xC7: (_U8, 1), 0xC8: (_U16, 2), 0xC9: (_U32, 4),  # ext 8/16/32
-}
 # Payload sizes of fixext 1/2/4/8/16.
 _FIXEXT = {0xD4: 1, 0xD5: 2, 0xD6: 4, 0xD7: 8, 0xD8: 16}
 
 
-def _need(buf, pos: int, n: int, start: int):
-    if pos + n > len(buf):
-        raise DecodeError(TRUNCATED, start, "unexpected end of data")
+class _Truncated(Exception):
+    pass
 
 
-def decode_at(buf, pos: int = 0):
-    """Decode one value starting at ``pos``; return ``(value, end_position)``."""
-    return _decode(buf, pos, 0)
+class _Invalid(Exception):
+    pass
+
+
+_unpack = struct.unpack_from
 
 
-def _decode(buf, pos, depth):
-    if depth > 512:
-        raise DecodeError(INVALID, pos, "nesting too deep")
-    if pos >= len(buf):
-        raise DecodeError(TRUNCATED, pos, "unexpected end of data")
-    start = pos
+def _decode(buf, pos):
+    """Decode the value at ``pos``; return ``(value, end)``. Raises
+    _Invalid, _Truncated, IndexError or struct.error (both truncation)."""
     b = buf[pos]
-    pos += 1
-    if b <= 0x7F:
-        return b, pos
+    if b < 0x80:
+        return b, pos + 1
     if b >= 0xE0:
-        return b - 0x100, pos
-    if 0xA0 <= b <= 0xBF:
-        return _str(buf, pos, b & 0x1F, start)
-    if 0x80 <= b <= 0x8F:
-        return _map(buf, pos, b & 0x0F, start, depth)
-    if 0x90 <= b <= 0x9F:
-        return _array(buf, pos, b & 0x0F, start, depth)
+        return b - 0x100, pos + 1
+    if b >= 0xA0:
+        if b <= 0xBF:
+            end = pos + 1 + (b & 0x1F)
+            if end > len(buf):
+                raise _Truncated
+            return buf[pos + 1:end].decode("utf-8"), end
+    elif b <= 0x8F:
+        return _map(buf, pos + 1, b & 0x0F)
+    elif b <= 0x9F:
+        return _array(buf, pos + 1, b & 0x0F)
+    if b == 0xCB:
+        return _unpack(">d", buf, pos + 1)[0], pos + 9
     if b == 0xC0:
-        return None, pos
+        return None, pos + 1
     if b == 0xC2:
-        return False, pos
+        return False, pos + 1
     if b == 0xC3:
-        return True, pos
-    if b in _SCALARS:
-        fmt, size = _SCALARS[b]
-        _need(buf, pos, size, start)
-        return fmt.unpack_from(buf, pos)[0], pos + size
-    if b in _LENGTHS:
-        fmt, size = _LENGTHS[b]
-        _need(buf, pos, size, start)
-        n = fmt.unpack_from(buf, pos)[0]
-        pos += size
-        if b in (0xD9, 0xDA, 0xDB):
-            return _str(buf, pos, n, start)
-        if b in (0xC4, 0xC5, 0xC6):
-            _need(buf, pos, n, start)
-            return bytes(buf[pos:pos + n]), pos + n
-        if b in (0xDC, 0xDD):
-            return _array(buf, pos, n, start, depth)
-        if b in (0xDE, 0xDF):
-            return _map(buf, pos, n, start, depth)
-        _need(buf, pos, 1 + n, start)
-        return Ext(_I8.unpack_from(buf, pos)[0], bytes(buf[pos + 1:pos + 1 + n])), pos + 1 + n
+        return True, pos + 1
+    if b == 0xCC:
+        return buf[pos + 1], pos + 2
+    if b == 0xCD:
+        return _unpack(">H", buf, pos + 1)[0], pos + 3
+    if b == 0xCE:
+        return _unpack(">I", buf, pos + 1)[0], pos + 5
+    if b == 0xCF:
+        return _unpack(">Q", buf, pos + 1)[0], pos + 9
+    if b == 0xCA:
+        return _unpack(">f", buf, pos + 1)[0], pos + 5
+    if b == 0xD0:
+        return _unpack(">b", buf, pos + 1)[0], pos + 2
+    if b == 0xD1:
+        return _unpack(">h", buf, pos + 1)[0], pos + 3
+    if b == 0xD2:
+        return _unpack(">i", buf, pos + 1)[0], pos + 5
+    if b == 0xD3:
+        return _unpack(">q", buf, pos + 1)[0], pos + 9
+    if b == 0xD9:
+        return _text(buf, pos + 2, buf[pos + 1])
+    if b == 0xDA:
+        return _text(buf, pos + 3, _unpack(">H", buf, pos + 1)[0])
+    if b == 0xDB:
+        return _text(buf, pos + 5, _unpack(">I", buf, pos + 1)[0])
+    if b == 0xDE:
+        return _map(buf, pos + 3, _unpack(">H", buf, pos + 1)[0])
+    if b == 0xDF:
+        return _map(buf, pos + 5, _unpack(">I", buf, pos + 1)[0])
+    if b == 0xDC:
+        return _array(buf, pos + 3, _unpack(">H", buf, pos + 1)[0])
+    if b == 0xDD:
+        return _array(buf, pos + 5, _unpack(">I", buf, pos + 1)[0])
+    if b == 0xC4:
+        return _binary(buf, pos + 2, buf[pos + 1])
+    if b == 0xC5:
+        return _binary(buf, pos + 3, _unpack(">H", buf, pos + 1)[0])
+    if b == 0xC6:
+        return _binary(buf, pos + 5, _unpack(">I", buf, pos + 1)[0])
     if b in _FIXEXT:
-        n = _FIXEXT[b]
-        _need(buf, pos, 1 + n, start)
-        return Ext(_I8.unpack_from(buf, pos)[0], bytes(buf[pos + 1:pos + 1 + n])), pos + 1 + n
-    raise DecodeError(INVALID, start, f"byte 0x{b:02x} begins no value")
+        return _ext(buf, pos + 1, _FIXEXT[b])
+    if b == 0xC7:
+        return _ext(buf, pos + 2, buf[pos + 1])
+    if b == 0xC8:
+        return _ext(buf, pos + 3, _unpack(">H", buf, pos + 1)[0])
+    if b == 0xC9:
+        return _ext(buf, pos + 5, _unpack(">I", buf, pos + 1)[0])
+    raise _Invalid  # 0xC1 begins no value
 
 
-def _str(buf, pos, n, start):
-    _need(buf, pos, n, start)
-    try:
-        return bytes(buf[pos:pos + n]).decode("utf-8"), pos + n
-    except UnicodeDecodeError as exc:
-        raise DecodeError(INVALID, start, f"string is not UTF-8 ({exc.reason})") from None
+def _text(buf, pos, n):
+    end = pos + n
+    if end > len(buf):
+        raise _Truncated
+    return buf[pos:end].decode("utf-8"), end
+
+
+def _binary(buf, pos, n):
+    end = pos + n
+    if end > len(buf):
+        raise _Truncated
+    return bytes(buf[pos:end]), end
+
 
+def _ext(buf, pos, n):
+    end = pos + 1 + n
+    if end > len(buf):
+        raise _Truncated
+    return Ext(_unpack(">b", buf, pos)[0], bytes(buf[pos + 1:end])), end
 
-def _array(buf, pos, n, start, depth):
+
+def _array(buf, pos, n):
     out = []
+    append = out.append
     for _ in range(n):
-        v, pos = _decode(buf, pos, depth + 1)
-        out.append(v)
+        v, pos = _decode(buf, pos)
+        append(v)
     return out, pos
 
 
-def _map(buf, pos, n, start, depth):
+def _map(buf, pos, n):
     out = {}
+    size = len(buf)
     for _ in range(n):
-        k, pos = _decode(buf, pos, depth + 1)
-        if not isinstance(k, (str, bytes)):
-            raise DecodeError(INVALID, start, f"map key of type {type(k).__name__}")
-        v, pos = _decode(buf, pos, depth + 1)
-        out[k] = v
+        kb = buf[pos]
+        if 0xA0 <= kb <= 0xBF:
+            end = pos + 1 + (kb & 0x1F)
+            if end > size:
+                raise _Truncated
+            key = buf[pos + 1:end].decode("utf-8")
+            pos = end
+        else:
+            key, pos = _decode(buf, pos)
+            if not isinstance(key, (str, bytes)):
+                raise _Invalid
+        value, pos = _decode(buf, pos)
+        out[key] = value
     return out, pos
 
 
+def decode_at(buf, pos: int = 0):
+    """Decode one value starting at ``pos``; return ``(value, end_position)``.
+
+    Raises DecodeError (kind invalid or truncated) at ``pos`` otherwise."""
+    try:
+        return _decode(buf, pos)
+    except (IndexError, struct.error, _Truncated):
+        raise DecodeError(TRUNCATED, pos, "unexpected end of data") from None
+    except (_Invalid, UnicodeDecodeError, RecursionError):
+        raise DecodeError(INVALID, pos, "bytes that begin no valid value") from None
+
+
 def decode_one(data: bytes):
     """Decode bytes that must hold exactly one complete value.
 
     Returns ``(status, value)`` where status is one of OK, INVALID, TRUNCATED
     or TRAILING; value is None unless the status is OK.
     """
-    if data is None or len(data) == 0:
+    if not data:
         return TRUNCATED, None
     try:
-        value, end = _decode(data, 0, 0)
-    except DecodeError as exc:
-        return exc.kind, None
+        value, end = _decode(data, 0)
+    except (IndexError, struct.error, _Truncated):
+        return TRUNCATED, None
+    except (_Invalid, UnicodeDecodeError, RecursionError):
+        return INVALID, None
     if end != len(data):
         return TRAILING, None
     return OK, value
@@ -186,7 +234,7 @@ def decode_one(data: bytes):
 
 def value_span(buf, pos: int) -> int:
     """End position of the value starting at ``pos``, checking it fully."""
-    return _decode(buf, pos, 0)[1]
+    return decode_at(buf, pos)[1]
 
 
 def split_values(buf):
@@ -195,6 +243,7 @@ def split_values(buf):
     Stops at the first value that does not decode; returns
     ``(spans, error)`` where error is None or the DecodeError met.
     """
+    buf = bytes(buf)
     spans = []
     pos = 0
     n = len(buf)
@@ -391,7 +440,7 @@ def map_entry_spans(buf):
     spans = []
     for _ in range(n):
         start = pos
-        key, pos = _decode(buf, pos, 1)
+        key, pos = _decode(buf, pos)
         pos = value_span(buf, pos)
         spans.append((key, start, pos))
     return spans

@@ -89,17 +89,23 @@ def fold_by_key(df: DataFrame, key: str, zero: Callable[[], dict], seq_op: Calla
         if states:
             yield pd.DataFrame([{key: k, **s} for k, s in states.items()], columns=names)
 
-    def combine(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = pdf.to_dict("records")
-        state = None
-        for row in rows:
-            s = {n: row[n] for n in names[1:]}
-            state = s if state is None else comb_op(state, s)
-        k = rows[0][key]
-        return pd.DataFrame([{key: None if _missing(k) else k, **state}], columns=names)
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        for pdf in batches:
+            for row in pdf.to_dict("records"):
+                k = None if _missing(row[key]) else row[key]
+                s = {n: row[n] for n in names[1:]}
+                states[k] = s if k not in states else comb_op(states[k], s)
+        if states:
+            yield pd.DataFrame([{key: k, **s} for k, s in states.items()], columns=names)
 
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+            spark.sparkContext.defaultParallelism)
     partials = df.mapInPandas(partial, out_schema)
-    return partials.groupBy(key).applyInPandas(combine, out_schema)
+    # The combine step: all partial states of a key meet in one task after a
+    # shuffle on the key; each task then merges its keys' states.
+    return partials.repartition(n, key).mapInPandas(combine, out_schema)
 
 
 def _missing(v) -> bool:

@@ -84,7 +84,6 @@ def cells(grid: DataFrame, gdef: dict, parameters: list) -> DataFrame:
     """One row per lower cell corner ``(i, j, k)`` holding the eight
     surrounding node values of each parameter (columns ``<comp>__<dk><di><dj>``).
     Built from the grid alone; duplicate grid rows count once."""
-    spark = grid.sparkSession
     lat0, lon0, dlat, dlon = (float(gdef[c]) for c in ("lat0", "lon0", "dlat", "dlon"))
     n_lat, n_lon, n_t, dts = (int(gdef[c]) for c in ("n_lat", "n_lon", "n_t", "dt_seconds"))
     t0 = _seconds(F.lit(gdef["t0"]))
@@ -106,17 +105,20 @@ def cells(grid: DataFrame, gdef: dict, parameters: list) -> DataFrame:
             aggs.append(F.max(v).alias(_components(p)[0]))
     nodes = rows.groupBy("i", "j", "k").agg(*aggs)
     comps = [c for p in parameters for c in _components(p)]
-    base = (spark.range(0, max(n_lat - 1, 1)).select(F.col("id").cast("int").alias("i"))
-            .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(max(n_lon - 2, 0)))))
-            .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(max(n_t - 2, 0))))))
-    out = base
-    for dk, di, dj in _CORNERS:
-        tag = f"{dk}{di}{dj}"
-        shifted = nodes.select(
-            (F.col("i") - di).alias("i"), (F.col("j") - dj).alias("j"), (F.col("k") - dk).alias("k"),
-            *[F.col(c).alias(f"{c}__{tag}") for c in comps])
-        out = out.join(shifted, ["i", "j", "k"], "left")
-    return out
+    # Each node is a corner of up to eight cells: send it to each of them and
+    # gather every cell's corners with one aggregation (one shuffle).
+    corners = F.array(*[F.struct(F.lit(f"{dk}{di}{dj}").alias("tag"),
+                                 (F.col("i") - di).alias("ci"), (F.col("j") - dj).alias("cj"),
+                                 (F.col("k") - dk).alias("ck"))
+                        for dk, di, dj in _CORNERS])
+    spread = nodes.select(*comps, F.explode(corners).alias("c")).select(
+        *comps, "c.tag", F.col("c.ci").alias("i"), F.col("c.cj").alias("j"), F.col("c.ck").alias("k"))
+    spread = spread.where(F.col("i").between(0, max(n_lat - 2, 0))
+                          & F.col("j").between(0, max(n_lon - 2, 0))
+                          & F.col("k").between(0, max(n_t - 2, 0)))
+    gathered = [F.max(F.when(F.col("tag") == f"{dk}{di}{dj}", F.col(c))).alias(f"{c}__{dk}{di}{dj}")
+                for c in comps for dk, di, dj in _CORNERS]
+    return spread.groupBy("i", "j", "k").agg(*gathered)
 
 
 def _cell_index(x: Column, n: int) -> Column:

@@ -50,8 +50,7 @@ def draught_rows(frame: DataFrame) -> DataFrame:
     """``source_file, seq`` and the 24 draught columns for every decoded map
     holding keys ``mmsi`` and ``draught``; ``date`` is the timestamp text
     before its first T."""
-    msgs = sm.decoded(frame, fields=of.DRAUGHT_KEYS)
-    return of.project_draught(msgs, date_from_timestamp=True)
+    return of.project_draught(sm.decoded(frame, fields=of.DRAUGHT_KEYS), date_from_timestamp=True)
 
 
 def write_dated(rows: DataFrame, out_dir: str, run_date: str, batch: str,
@@ -75,18 +74,18 @@ def read_day(spark: SparkSession, out_dir: str, run_date: str) -> DataFrame:
         f"{out_dir}/run_date={run_date}")
 
 
-def audit_rows(batch_frame: DataFrame, files: DataFrame, newest_path, newest_mtime,
+def audit_rows(msgs: DataFrame, files: DataFrame, newest_path, newest_mtime,
                batch: str) -> DataFrame:
-    """Three audit rows for a batch: the newest file, and the first message
-    (input order: file by code point, then seq) that is a map holding
-    ``mmsi``, and the first holding ``mmsi`` and ``draught``. Missing
-    messages give null-filled rows. Both firsts are partial aggregates."""
-    msgs = sm.decoded(batch_frame, fields=[])
+    """Three audit rows for a batch of decoded messages: the newest file, and
+    the first message (input order: file by code point, then seq) that is a
+    map holding ``mmsi``, and the first holding ``mmsi`` and ``draught``.
+    Missing messages give null-filled rows. Both firsts are partial
+    aggregates."""
     pos = F.struct("source_file", "seq")
     firsts = msgs.agg(
         F.min(F.when(of.with_mmsi(), pos)).alias("v"),
         F.min(F.when(of.vessel_draught(), pos)).alias("d"))
-    spark = batch_frame.sparkSession
+    spark = msgs.sparkSession
     head = spark.createDataFrame(
         [(batch, "newest_file", newest_path, None, newest_mtime)], AUDIT_SCHEMA)
     items = firsts.select(F.inline(F.array(
@@ -166,11 +165,16 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
     n_rows = 0
     if n_files:
         batch_frame = sm.restrict_to_files(frame, files.select("path"))
-        rows = draught_rows(batch_frame)
-        write_dated(rows, store.table, run_date, batch, replace_day)
-        n_rows = _count_written(spark, f"{store.table}/run_date={run_date}/batch={batch}")
-        audit_rows(batch_frame, listing, top[0], top[1], batch).coalesce(1).write.mode(
-            "append").parquet(store.audit)
+        # One decode feeds both the table and the audit.
+        msgs = sm.decoded(batch_frame, fields=of.DRAUGHT_KEYS).persist()
+        try:
+            write_dated(of.project_draught(msgs, date_from_timestamp=True), store.table,
+                        run_date, batch, replace_day)
+            n_rows = _count_written(spark, f"{store.table}/run_date={run_date}/batch={batch}")
+            audit_rows(msgs, listing, top[0], top[1], batch).coalesce(1).write.mode(
+                "append").parquet(store.audit)
+        finally:
+            msgs.unpersist()
     if fail_after_write:
         raise RuntimeError(f"run stopped after writing batch {batch}")
     if include_newest:
@@ -254,7 +258,7 @@ def write_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     top = cur.newest_row(listing)
     frame = sm.restrict_to_files(feed.frame(spark, data_dir), files.select("path"))
     path, mtime = top if top else (None, None)
-    rows = audit_rows(frame, listing, path, mtime, "next")
+    rows = audit_rows(sm.decoded(frame, fields=[]), listing, path, mtime, "next")
     out = new_work_dir(spark, "audit")
     rows.coalesce(1).write.mode("append").parquet(out)
     return spark.read.schema(AUDIT_SCHEMA).parquet(out).select("item", "source_file", "seq", "mtime")

@@ -26,8 +26,11 @@ FRAME_COLUMNS = ("source_file", "seq", "raw")
 
 
 def load_frame(spark: SparkSession, path: str) -> DataFrame:
-    """Read a message table (Parquet) holding ``source_file, seq, raw``."""
-    return spark.read.parquet(path).select(*FRAME_COLUMNS)
+    """Read a message table (Parquet) holding ``source_file, seq, raw``.
+
+    Decoding is Python work, so a table that arrives in fewer partitions
+    than there are cores is spread round-robin first."""
+    return spread(spark.read.parquet(path).select(*FRAME_COLUMNS))
 
 
 def restrict_to_files(frame: DataFrame, files: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def decoded(frame: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
 
     Only rows of each file's valid prefix are kept; ``fields`` names the keys
     whose values are needed (None for all)."""
-    return spread(valid_prefix(frame)).withColumn("m", fm.decode(F.col("raw"), fields))
+    return valid_prefix(frame).withColumn("m", fm.decode(F.col("raw"), fields))
 
 
 def messages(spark: SparkSession, table_path: str,
