@@ -247,3 +247,40 @@ def decode_text(raw: Column) -> Column:
         return pa.array(out, type=pa.string())
 
     return decode_msgpack_text(raw)
+
+
+def decode_frame(df, fields: Iterable[str] | None = None, raw: str = "raw"):
+    """``df`` with the decoded struct ``m`` appended, decoded batch by batch
+    in ``mapInArrow``. Being opaque to the optimizer, it also keeps filters on
+    ``m`` from being pushed below a repartition that spreads the work."""
+    ship_package(df.sparkSession)
+    wanted = None if fields is None else frozenset(fields)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField("m", DECODED)])
+
+    def decode_batches(batches):
+        for batch in batches:
+            m = _decode_batch(batch.column(raw), wanted)
+            yield pa.RecordBatch.from_arrays(batch.columns + [m], names=batch.schema.names + ["m"])
+
+    return df.mapInArrow(decode_batches, schema)
+
+
+def bad_values(df, raw: str = "raw"):
+    """Rows of ``df`` (``source_file, seq``) whose bytes are not exactly one
+    complete valid value, with their ``status``; other rows are dropped in
+    the task, so only the few bad rows leave it."""
+    ship_package(df.sparkSession)
+
+    def check(batches):
+        for batch in batches:
+            raws = batch.column(raw).to_pylist()
+            bad = [i for i, r in enumerate(raws) if mp.decode_one(r)[0] != mp.OK]
+            if bad:
+                idx = pa.array(bad, type=pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("source_file").take(idx), batch.column("seq").take(idx),
+                     pa.array([mp.decode_one(raws[i])[0] for i in bad], type=pa.string())],
+                    names=["source_file", "seq", "status"])
+
+    return df.select("source_file", "seq", raw).mapInArrow(
+        check, "source_file string, seq bigint, status string")

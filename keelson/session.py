@@ -7,6 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +47,9 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
     shows it holds at most ``max_rows`` rows; otherwise a shuffle join.
 
     ``small`` should be cheap to evaluate (an aggregate or a listing); it is
-    checkpointed so that the count and the join see the same rows.
+    kept (``keep``) so that the count and the join see the same rows.
     """
-    small = pin(small)
+    small = keep(small)
     if small._keelson_rows <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
@@ -65,6 +66,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a small, deterministic result (an aggregate or a listing) and
+    count it. A lost copy is recomputed from its lineage with the same rows."""
+    if getattr(df, "_keelson_rows", None) is not None:
+        return df
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df._keelson_rows = df.count()
+    return df
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
     if getattr(df, "_keelson_rows", None) is not None:

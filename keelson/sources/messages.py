@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keelson.functions import messages as fm
 from keelson.functions import msgpack as mp
-from keelson.session import join_checked, pin, spread
+from keelson.session import join_checked, keep, spread
 
 FRAME_COLUMNS = ("source_file", "seq", "raw")
 
@@ -46,12 +46,12 @@ def restrict_to_files(frame: DataFrame, files: DataFrame) -> DataFrame:
 def bad_rows(frame: DataFrame) -> DataFrame:
     """Per file, the first row that is not exactly one complete valid value:
     ``source_file, bad_seq, bad_status``."""
-    status = frame.select("source_file", "seq", fm.msgpack_status(F.col("raw")).alias("st"))
-    return pin(status.where(F.col("st") != mp.OK)
-               .groupBy("source_file")
-               .agg(F.min_by(F.struct("seq", "st"), F.col("seq")).alias("b"))
-               .select("source_file", F.col("b.seq").alias("bad_seq"),
-                       F.col("b.st").alias("bad_status")))
+    status = fm.bad_values(frame).withColumnRenamed("status", "st")
+    return keep(status
+                .groupBy("source_file")
+                .agg(F.min_by(F.struct("seq", "st"), F.col("seq")).alias("b"))
+                .select("source_file", F.col("b.seq").alias("bad_seq"),
+                        F.col("b.st").alias("bad_status")))
 
 
 def valid_prefix(frame: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def decoded(frame: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
 
     Only rows of each file's valid prefix are kept; ``fields`` names the keys
     whose values are needed (None for all)."""
-    return valid_prefix(frame).withColumn("m", fm.decode(F.col("raw"), fields))
+    return fm.decode_frame(valid_prefix(frame), fields)
 
 
 def messages(spark: SparkSession, table_path: str,
