@@ -120,6 +120,10 @@ class DraughtStore:
     def batches(self) -> str:
         return f"{self.root}/batches"
 
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
 
 def _pending_batch(spark: SparkSession, store: DraughtStore, cursor_mtime: float):
     """The last recorded batch if it was never committed (its upper bound is
@@ -173,6 +177,7 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
             n_rows = _count_written(spark, f"{store.table}/run_date={run_date}/batch={batch}")
             audit_rows(msgs, listing, top[0], top[1], batch).coalesce(1).write.mode(
                 "append").parquet(store.audit)
+            report_failures(batch_frame, store.quarantine, batch)
         finally:
             msgs.unpersist()
     if fail_after_write:
@@ -184,6 +189,16 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
     return {"batch": batch, "files": n_files, "rows": n_rows, "run_date": run_date}
 
 
+def report_failures(frame: DataFrame, out_dir: str, batch: str) -> None:
+    """Record the files of a batch that stop decoding, and keep their
+    undecoded remainder apart, without failing the run."""
+    report = sm.error_report(frame)
+    if report.take(1):
+        report.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(
+            f"{out_dir}/report/batch={batch}")
+        sm.quarantine(frame).write.mode("overwrite").parquet(f"{out_dir}/remainder/batch={batch}")
+
+
 def _count_written(spark: SparkSession, path: str) -> int:
     """Rows in a written partition; 0 when the batch wrote none."""
     try:

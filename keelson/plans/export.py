@@ -15,6 +15,7 @@ from keelson.operators import fields as of
 from keelson.operators.grouping import grouped_positions
 from keelson.operators.indexing import dense_index, rank_paths
 from keelson.plans import feed
+from keelson.plans.draught import report_failures
 from keelson.session import join_checked, new_work_dir, pin
 from keelson.sinks.msgpack_files import write_message_files, write_rolling
 from keelson.sources import messages as sm
@@ -65,6 +66,7 @@ def draught_export_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                .select("part", "source_file", "seq", "raw"))
     manifest = write_message_files(kept, out_dir, "draught-%s.msgpack", "part",
                                    ["source_file", "seq"])
+    report_failures(feed.frame(spark, data_dir), f"{out_dir}/_quarantine", "export")
     return read_back(manifest, kept).select("source_file", "seq", "out_raw")
 
 

@@ -98,9 +98,15 @@ def file_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("_bad").isNull().alias("complete")))
 
 
-def decode_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine report: where each failing file stops decoding."""
-    return sm.error_report(feed.frame(spark, data_dir))
+def decode_error_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quarantine report: where each failing file stops decoding. The failed
+    files' undecoded remainder is written apart (``out_dir/remainder``) for
+    inspection; the report itself is returned."""
+    from keelson.session import new_work_dir
+    frame = feed.frame(spark, data_dir)
+    out_dir = out_dir or new_work_dir(spark, "quarantine")
+    sm.quarantine(frame).write.mode("overwrite").parquet(f"{out_dir}/remainder")
+    return sm.error_report(frame)
 
 
 def take_first(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
