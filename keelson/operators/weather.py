@@ -33,7 +33,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelson.session import join_checked
+from keelson.session import join_checked, keep
 
 # The seven weather parameters, in output order, with their output columns.
 PARAMETERS = [
@@ -125,15 +125,24 @@ def _cell_index(x: Column, n: int) -> Column:
     return F.least(F.floor(x), F.lit(n - 2)).cast("int")
 
 
+def prepare(grid: DataFrame, defs: DataFrame, parameters: list) -> list:
+    """The cell tables of the parameters, one per distinct grid, built and
+    kept once so that repeated interpolations (stream micro-batches) reuse
+    them: a list of ``(definition, parameters, cells)``."""
+    return [(gdef, params, keep(cells(grid, gdef, params)))
+            for gdef, params in grid_groups(defs, parameters)]
+
+
 def interpolate(points: DataFrame, grid: DataFrame, defs: DataFrame, parameters: list,
                 lat: str = "lat", lon: str = "lon", t: str = "t",
-                names: dict | None = None) -> DataFrame:
+                names: dict | None = None, prepared: list | None = None) -> DataFrame:
     """Add one interpolated column per parameter to ``points`` (which has
     numeric ``lat``, ``lon`` and an instant ``t``, nulls allowed); one row
-    out per row in. ``names`` maps parameters to output column names."""
+    out per row in. ``names`` maps parameters to output column names;
+    ``prepared`` reuses cell tables from ``prepare``."""
     names = names or {p: _safe(p) for p in parameters}
     out = points
-    for gdef, params in grid_groups(defs, parameters):
+    for gdef, params, cell in (prepared or prepare(grid, defs, parameters)):
         lat0, lon0, dlat, dlon = (float(gdef[c]) for c in ("lat0", "lon0", "dlat", "dlon"))
         n_lat, n_lon, n_t, dts = (int(gdef[c]) for c in ("n_lat", "n_lon", "n_t", "dt_seconds"))
         x = (F.col(lat) - lat0) / dlat
@@ -148,7 +157,6 @@ def interpolate(points: DataFrame, grid: DataFrame, defs: DataFrame, parameters:
                .withColumn("_a", F.col("_x") - F.col("i"))
                .withColumn("_b", F.col("_y") - F.col("j"))
                .withColumn("_c", F.col("_z") - F.col("k")))
-        cell = cells(grid, gdef, params)
         out = join_checked(out, cell, ["i", "j", "k"], "left")
         for p in params:
             comps = [_interp(comp) for comp in _components(p)]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from keelson.functions import messages as fm
 from keelson.operators.indexing import dense_index
-from keelson.operators.ordering import sort_partitions, sort_with_positions
+from keelson.operators.grouping import grouped_positions
+from keelson.operators.ordering import sort_with_positions
 from keelson.plans import feed
 from keelson.session import new_work_dir, pin
 from keelson.sinks.msgpack_files import write_rolling
@@ -46,9 +47,12 @@ def sort_global(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_within_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each input partition (``part``) sorted on its own."""
+    """Each input partition (``part``) sorted on its own: records keep their
+    partition, and ``pos_in_part`` is the position inside it. Computed from a
+    global (part, value, rec_id) order, so a large partition is sorted by
+    many tasks rather than one."""
     recs = feed.hex_records(spark, data_dir)
-    out = sort_partitions(recs, "part", [F.col("value"), F.col("rec_id")], "pos_in_part")
+    out = grouped_positions(recs, "part", [F.col("value"), F.col("rec_id")], "pos_in_part")
     return out.select("part", "pos_in_part", "rec_id", "value")
 
 

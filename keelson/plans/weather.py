@@ -39,11 +39,13 @@ def positions(msgs: DataFrame) -> DataFrame:
         fm.text_instant(fm.cell("timestamp")).alias("t"))
 
 
-def enrich(msgs: DataFrame, grid: DataFrame, defs: DataFrame, parameters=None) -> DataFrame:
-    """Positioned messages with one column per parameter."""
+def enrich(msgs: DataFrame, grid: DataFrame, defs: DataFrame, parameters=None,
+           prepared: list | None = None) -> DataFrame:
+    """Positioned messages with one column per parameter (``prepared`` reuses
+    cell tables from ``operators.weather.prepare``)."""
     parameters = parameters or [p for p, _ in ow.PARAMETERS]
     names = dict(ow.PARAMETERS)
-    return ow.interpolate(positions(msgs), grid, defs, parameters, names=names)
+    return ow.interpolate(positions(msgs), grid, defs, parameters, names=names, prepared=prepared)
 
 
 def enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
