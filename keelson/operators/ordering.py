@@ -57,3 +57,21 @@ def newest(listing: DataFrame) -> DataFrame:
 
 def nulls_last(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).asc_nulls_last()
+
+
+def with_previous(df: DataFrame, key: str, order: list, cols: list, prefix: str = "prev_") -> DataFrame:
+    """Each row with the ``cols`` of the row before it in ``order`` within the
+    same ``key`` (null for a key's first row), like ``lag`` over a window
+    partitioned by key, but without holding a key's rows in one task: rows
+    get a dense global index over (key, order), and each row is joined to
+    the row at the index before it (an equi-join on the index, which spreads
+    evenly whatever the key skew)."""
+    idx = dense_index(df, [F.col(key).asc_nulls_last(), *order], "_pos")
+    before = idx.select((F.col("_pos") + 1).alias("_pos"), F.col(key).alias("_prev_key"),
+                        *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    joined = idx.join(before, "_pos", "left")
+    same = F.col(key).eqNullSafe(F.col("_prev_key"))
+    out = joined
+    for c in cols:
+        out = out.withColumn(f"{prefix}{c}", F.when(same, F.col(f"{prefix}{c}")))
+    return out.drop("_prev_key")

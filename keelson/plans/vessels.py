@@ -143,3 +143,24 @@ def sort_messages_to_files(spark: SparkSession, data_dir: str, out_dir: str | No
             .agg(F.count(F.lit(1)).alias("n_records"),
                  F.min_by("mmsi", "pos").alias("first_mmsi"),
                  F.max_by("mmsi", "pos").alias("last_mmsi")))
+
+
+def vessel_draught_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loading and unloading events: per vessel, the draught reports whose
+    draught differs from the vessel's previous report in time order (ties in
+    input order). Reports are maps holding ``mmsi`` and ``draught`` with a
+    readable timestamp instant; the first report of a vessel is not a
+    change. Columns: mmsi, t, source_file, seq, previous_draught, draught."""
+    from keelson.operators.ordering import with_previous
+    msgs = feed.messages(spark, data_dir, fields=["mmsi", "draught", "timestamp"]).where(
+        of.vessel_draught())
+    reports = (msgs.select(of.vessel_id_text().alias("mmsi"),
+                           fm.text_instant(fm.cell("timestamp")).alias("t"),
+                           "source_file", "seq", fm.as_float(fm.cell("draught")).alias("draught"))
+               .where(F.col("mmsi").isNotNull() & F.col("t").isNotNull()))
+    paired = with_previous(reports, "mmsi", [F.col("t"), F.col("source_file"), F.col("seq")],
+                           ["draught", "seq"])
+    changed = paired.where(F.col("prev_seq").isNotNull()
+                           & ~F.col("draught").eqNullSafe(F.col("prev_draught")))
+    return changed.select("mmsi", "t", "source_file", "seq",
+                          F.col("prev_draught").alias("previous_draught"), "draught")

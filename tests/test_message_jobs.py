@@ -225,3 +225,23 @@ def test_exports(spark, ddir):
     counts = Counter(f for f, *_ in msgs)
     same(rows(export.roundtrip_check(spark, ddir)),
          [(p, counts.get(p, 0), counts.get(p, 0), True) for p in paths])
+
+
+def test_vessel_draught_changes(spark, ddir):
+    from test_weather import _instant
+    import datetime as dt
+    per = {}
+    for f, s, _, v in ref.messages(ddir):
+        if ref.has(v, "mmsi") and ref.has(v, "draught"):
+            k, t = ref.id_text(v["mmsi"]), _instant(v.get("timestamp"))
+            if k is not None and t is not None:
+                per.setdefault(k, []).append((t, f, s, ref.as_float(v["draught"])))
+    expected = []
+    for k, reps in per.items():
+        reps.sort(key=lambda r: (r[0], r[1], r[2]))
+        for a, b in zip(reps, reps[1:]):
+            if a[3] != b[3]:
+                expected.append((k, round(b[0], 6), b[1], b[2], a[3], b[3]))
+    got = [(k, round(t.replace(tzinfo=dt.timezone.utc).timestamp(), 6), f, s, p, d)
+           for k, t, f, s, p, d in rows(vessels.vessel_draught_changes(spark, ddir))]
+    same(got, expected)
