@@ -37,13 +37,53 @@ def read_file_bytes(path: str) -> bytes:
         return f.read()
 
 
+CHUNK_BYTES = 8 << 20  # read size; memory per file is one chunk plus one value
+
+
+def split_stream(stream, chunk: int = CHUNK_BYTES):
+    """Cut a stream of concatenated values into ``(seq, offset, raw)``.
+
+    The stream is read in chunks, so a file of any size needs memory for
+    about one chunk and one value. When a value does not decode, one last
+    item holds the undecoded remainder of the file, from that offset on."""
+    buf, base, pos, seq, eof = b"", 0, 0, 0, False
+
+    def refill():
+        nonlocal buf, base, pos, eof
+        more = stream.read(chunk)
+        if not more:
+            eof = True
+            return False
+        buf = buf[pos:] + more
+        base += pos
+        pos = 0
+        return True
+
+    while True:
+        if pos >= len(buf) and not refill():
+            return
+        try:
+            end = mp.value_span(buf, pos)
+        except mp.DecodeError as exc:
+            if exc.kind == mp.TRUNCATED and not eof and refill():
+                continue
+            offset = base + pos
+            rest = bytearray(buf[pos:])
+            more = stream.read(chunk)
+            while more:
+                rest += more
+                more = stream.read(chunk)
+            yield seq, offset, bytes(rest)
+            return
+        yield seq, base + pos, buf[pos:end]
+        seq += 1
+        pos = end
+
+
 def _split_file(path: str):
-    data = read_file_bytes(path)
-    spans, error = mp.split_values(data)
-    for seq, (start, end) in enumerate(spans):
-        yield seq, start, data[start:end]
-    if error is not None:
-        yield len(spans), error.offset, data[error.offset:]
+    filesys, inner = filesystem(path)
+    with filesys.open_input_stream(inner) as f:
+        yield from split_stream(f)
 
 
 def _read_paths(batches):

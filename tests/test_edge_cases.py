@@ -112,3 +112,21 @@ def test_merge_keeps_every_row(spark):
     assert [r["k"] for r in out.collect()] == [1, 2, 3, 4, 5]
     ties = merge_sorted(left, right, [F.col("k")], ["i"], ["i"]).orderBy("pos").collect()
     assert [(r["k"], r["side"]) for r in ties][:3] == [(1, "left"), (2, "left"), (2, "right")]
+
+
+def test_split_stream_across_chunks():
+    import io
+    from keelson.sources.files import split_stream
+    values = [{"k": "x" * n} for n in range(0, 300, 7)] + [list(range(50))]
+    data = b"".join(mp.encode(v) for v in values)
+    for chunk in (1, 3, 16, 1 << 20):
+        out = list(split_stream(io.BytesIO(data), chunk))
+        assert [bytes(r) for _, _, r in out] == [mp.encode(v) for v in values]
+        assert [o for _, o, _ in out][1] == len(mp.encode(values[0]))
+    broken = data + bytes.fromhex("c1") + mp.encode(1)
+    out = list(split_stream(io.BytesIO(broken), 5))
+    assert out[-1][1] == len(data) and out[-1][2] == bytes.fromhex("c1") + mp.encode(1)
+    cut = data + mp.encode({"a": "bcdef"})[:-3]
+    out = list(split_stream(io.BytesIO(cut), 4))
+    assert len(out) == len(values) + 1 and out[-1][1] == len(data)
+    assert list(split_stream(io.BytesIO(b""), 4)) == []
