@@ -117,19 +117,6 @@ def decode(raw: Column | str, fields: Iterable[str] | None = None) -> Column:
     return decode_msgpack(F.col(raw) if isinstance(raw, str) else raw)
 
 
-def msgpack_status(raw: Column) -> Column:
-    """ok, invalid, truncated or trailing for each encoded value."""
-    ship_package()
-
-    @F.arrow_udf(T.StringType())
-    def check_msgpack(raws: pa.Array) -> pa.Array:
-        return pa.array([mp.decode_one(r)[0] for r in raws.to_pylist()], type=pa.string())
-
-    return check_msgpack(raw)
-
-
-# ----------------------------------------------------------- field access
-
 def has_key(name: str, m: str = "m") -> Column:
     """True when the message is a map holding key ``name``, whatever its value."""
     return F.coalesce(F.array_contains(F.col(f"{m}.keys"), F.lit(name)), F.lit(False))

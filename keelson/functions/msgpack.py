@@ -11,7 +11,6 @@ strings must be valid UTF-8, and ``bin`` values become ``bytes``.
 
 from __future__ import annotations
 
-import math
 import struct
 
 # Status of one encoded value.
@@ -469,7 +468,3 @@ def map_with_fields(raw: bytes, fields: list) -> bytes:
     for entry in appended:
         out += entry
     return bytes(out)
-
-
-def is_nan(v) -> bool:
-    return isinstance(v, float) and math.isnan(v)

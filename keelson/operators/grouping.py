@@ -17,18 +17,6 @@ from keelson.operators.indexing import dense_index
 from keelson.session import join_checked
 
 
-def collect_ordered(df: DataFrame, key, members: list, order: list,
-                    count_name: str, list_name: str) -> DataFrame:
-    """One row per key: the member count and the members as a list in
-    ``order`` (struct fields compared left to right)."""
-    sort_fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
-    payload = F.struct(*sort_fields, *[F.col(c) for c in members])
-    grouped = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name),
-                                  F.array_sort(F.collect_list(payload)).alias("_l"))
-    keep = F.transform("_l", lambda s: F.struct(*[s[c].alias(c) for c in members]))
-    return grouped.select(key, count_name, keep.alias(list_name))
-
-
 def grouped_positions(df: DataFrame, key: str, order: list, name: str = "pos_in_group") -> DataFrame:
     """Flat form of a grouping: every row with its 0-based position inside its
     key's group. A dense index over (key, order) minus the group's first index
@@ -40,17 +28,3 @@ def grouped_positions(df: DataFrame, key: str, order: list, name: str = "pos_in_
     joined = join_checked(idx, starts, ["_kn", "_kv"], "inner")
     return (joined.withColumn(name, F.col("_gidx") - F.col("_start"))
             .drop("_gidx", "_start", "_kn", "_kv"))
-
-
-def first_last(df: DataFrame, key, order: list, count_name: str = "n") -> DataFrame:
-    """Count and the first and last row in ``order`` per key, as structs
-    ``first`` and ``last``."""
-    s = F.struct(*[F.col(c) for c in order])
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name),
-                               F.min(s).alias("first"), F.max(s).alias("last"))
-
-
-def partition_lists(df: DataFrame, part: str, order: str, name: str) -> DataFrame:
-    """Each partition as one list-valued row (``glom``)."""
-    return df.groupBy(part).agg(F.count(F.lit(1)).alias("n"),
-                                F.sort_array(F.collect_list(order)).alias(name))

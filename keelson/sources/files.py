@@ -31,12 +31,6 @@ def filesystem(path: str):
     return fs.LocalFileSystem(), path
 
 
-def read_file_bytes(path: str) -> bytes:
-    filesys, inner = filesystem(path)
-    with filesys.open_input_stream(inner) as f:
-        return f.read()
-
-
 CHUNK_BYTES = 8 << 20  # read size; memory per file is one chunk plus one value
 
 
