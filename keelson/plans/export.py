@@ -38,7 +38,7 @@ def read_back(manifest: DataFrame, written: DataFrame) -> DataFrame:
     the k-th value of part p's file is the k-th written row of part p in
     ``(source_file, seq)`` order. Returns ``source_file, seq, out_raw`` plus
     ``name``, the file it was read from."""
-    back = sm.decoded(read_message_files(manifest.select("path")), fields=[])
+    back = sm.valid_prefix(read_message_files(manifest.select("path")))
     files = manifest.select(F.col("path").alias("source_file"), "part", "name")
     got = join_checked(back.select("source_file", F.col("seq").alias("k"), "raw"),
                        files, "source_file").drop("source_file")
@@ -89,7 +89,9 @@ def copy_files(spark: SparkSession, data_dir: str, out_dir: str,
                pattern: str = "testout.%s.msgpack") -> tuple:
     """Copy every listed file's messages to ``pattern % rank``; returns the
     manifest and the rows written."""
-    msgs = pin(ranked_messages(spark, data_dir, fields=[]).select("part", "source_file", "seq", "raw"))
+    parts = rank_paths(feed.listing(spark, data_dir).select("path"), name="part")
+    msgs = pin(sm.valid_prefix(sm.restrict_to_files(feed.frame(spark, data_dir), parts))
+               .select("part", "source_file", "seq", "raw"))
     manifest = write_message_files(msgs, out_dir, pattern, "part", ["seq"])
     return manifest, msgs
 

@@ -82,7 +82,7 @@ def merge_sort_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ordered = pin(sort_with_positions(recs, [F.col("value"), F.col("rec_id")], "pos")
                   .withColumn("raw", fm.encode_text(F.col("value"))))
     manifest = write_rolling(ordered, out_dir, "sorted-%s.msgpack", "pos", FILE_CAP)
-    back = sm.decoded(read_message_files(manifest.select("path")), fields=[])
+    back = sm.valid_prefix(read_message_files(manifest.select("path")))
     files = manifest.select(F.col("path").alias("source_file"), F.col("part").alias("file_no"))
     read = (back.join(files, "source_file")
             .select((F.col("file_no") * FILE_CAP + F.col("seq")).alias("pos"),

@@ -93,12 +93,11 @@ def write_enriched(enriched: DataFrame, out_dir: str, pattern: str = "ais-%s.msg
 def _job(spark: SparkSession, data_dir: str, files: DataFrame, out_dir: str) -> DataFrame:
     grid, defs = weather_tables(spark, data_dir)
     parts = rank_paths(files.select("path"), name="part")
-    msgs = sm.decoded(sm.restrict_to_files(feed.frame(spark, data_dir), parts),
-                      fields=["lat", "lon", "timestamp"])
+    batch = sm.restrict_to_files(feed.frame(spark, data_dir), parts)
+    msgs = sm.decoded(batch, fields=["lat", "lon", "timestamp"])
     enriched = pin(enrich(msgs, grid, defs).select(*OUTPUT, "part", "raw"))
     write_enriched(enriched, out_dir)
-    report_failures(sm.restrict_to_files(feed.frame(spark, data_dir), parts), f"{out_dir}/_quarantine",
-                    "weather")
+    report_failures(batch, f"{out_dir}/_quarantine", "weather")
     return enriched.select(*OUTPUT)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keelson.functions import msgpack as mp
 from keelson.session import ship_package
 
-FRAME_SCHEMA = "source_file string, seq bigint, offset bigint, raw binary"
+FRAME_SCHEMA = "source_file string, seq bigint, offset bigint, raw binary, valid boolean"
 _BATCH_ROWS = 4096
 
 
@@ -35,11 +35,12 @@ CHUNK_BYTES = 8 << 20  # read size; memory per file is one chunk plus one value
 
 
 def split_stream(stream, chunk: int = CHUNK_BYTES):
-    """Cut a stream of concatenated values into ``(seq, offset, raw)``.
+    """Cut a stream of concatenated values into ``(seq, offset, raw, valid)``.
 
     The stream is read in chunks, so a file of any size needs memory for
     about one chunk and one value. When a value does not decode, one last
-    item holds the undecoded remainder of the file, from that offset on."""
+    item (``valid`` false) holds the undecoded remainder of the file, from
+    that offset on."""
     buf, base, pos, seq, eof = b"", 0, 0, 0, False
 
     def refill():
@@ -67,9 +68,9 @@ def split_stream(stream, chunk: int = CHUNK_BYTES):
             while more:
                 rest += more
                 more = stream.read(chunk)
-            yield seq, offset, bytes(rest)
+            yield seq, offset, bytes(rest), False
             return
-        yield seq, base + pos, buf[pos:end]
+        yield seq, base + pos, buf[pos:end], True
         seq += 1
         pos = end
 
@@ -81,23 +82,24 @@ def _split_file(path: str):
 
 
 def _read_paths(batches):
-    cols = {"source_file": [], "seq": [], "offset": [], "raw": []}
+    cols = {"source_file": [], "seq": [], "offset": [], "raw": [], "valid": []}
 
     def flush():
         out = pa.RecordBatch.from_pydict(cols, schema=pa.schema([
             ("source_file", pa.string()), ("seq", pa.int64()),
-            ("offset", pa.int64()), ("raw", pa.binary())]))
+            ("offset", pa.int64()), ("raw", pa.binary()), ("valid", pa.bool_())]))
         for v in cols.values():
             v.clear()
         return out
 
     for batch in batches:
         for path in batch.column("path").to_pylist():
-            for seq, offset, raw in _split_file(path):
+            for seq, offset, raw, valid in _split_file(path):
                 cols["source_file"].append(path)
                 cols["seq"].append(seq)
                 cols["offset"].append(offset)
                 cols["raw"].append(raw)
+                cols["valid"].append(valid)
                 if len(cols["seq"]) >= _BATCH_ROWS:
                     yield flush()
     if cols["seq"]:
@@ -105,7 +107,8 @@ def _read_paths(batches):
 
 
 def read_message_files(paths: DataFrame) -> DataFrame:
-    """The message frame of the files named in column ``path``.
+    """The message frame of the files named in column ``path``, with
+    ``offset`` and ``valid`` (false only on a file's undecodable remainder).
 
     Paths are spread round-robin so that each task opens a share of them."""
     ship_package(paths.sparkSession)

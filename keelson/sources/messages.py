@@ -45,17 +45,24 @@ def restrict_to_files(frame: DataFrame, files: DataFrame) -> DataFrame:
 
 def bad_rows(frame: DataFrame) -> DataFrame:
     """Per file, the first row that is not exactly one complete valid value:
-    ``source_file, bad_seq, bad_status``."""
+    ``source_file, bad_seq, bad_status``. Computed once per frame object."""
+    known = getattr(frame, "_keelson_bad", None)
+    if known is not None:
+        return known
     status = fm.bad_values(frame).withColumnRenamed("status", "st")
-    return keep(status
+    frame._keelson_bad = keep(status
                 .groupBy("source_file")
                 .agg(F.min_by(F.struct("seq", "st"), F.col("seq")).alias("b"))
                 .select("source_file", F.col("b.seq").alias("bad_seq"),
                         F.col("b.st").alias("bad_status")))
+    return frame._keelson_bad
 
 
 def valid_prefix(frame: DataFrame) -> DataFrame:
-    """Rows of each file before its first undecodable row."""
+    """Rows of each file before its first undecodable row. A frame read from
+    real files was already cut by the reader (column ``valid``)."""
+    if "valid" in frame.columns:
+        return frame.where(F.col("valid")).drop("valid")
     cut = bad_rows(frame)
     joined = join_checked(frame, cut, "source_file", "left")
     return (joined.where(F.col("bad_seq").isNull() | (F.col("seq") < F.col("bad_seq")))

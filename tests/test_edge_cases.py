@@ -121,11 +121,13 @@ def test_split_stream_across_chunks():
     data = b"".join(mp.encode(v) for v in values)
     for chunk in (1, 3, 16, 1 << 20):
         out = list(split_stream(io.BytesIO(data), chunk))
-        assert [bytes(r) for _, _, r in out] == [mp.encode(v) for v in values]
-        assert [o for _, o, _ in out][1] == len(mp.encode(values[0]))
+        assert [bytes(r) for _, _, r, _ in out] == [mp.encode(v) for v in values]
+        assert [o for _, o, _, _ in out][1] == len(mp.encode(values[0]))
+        assert all(ok for *_, ok in out)
     broken = data + bytes.fromhex("c1") + mp.encode(1)
     out = list(split_stream(io.BytesIO(broken), 5))
     assert out[-1][1] == len(data) and out[-1][2] == bytes.fromhex("c1") + mp.encode(1)
+    assert out[-1][3] is False
     cut = data + mp.encode({"a": "bcdef"})[:-3]
     out = list(split_stream(io.BytesIO(cut), 4))
     assert len(out) == len(values) + 1 and out[-1][1] == len(data)
