@@ -90,25 +90,21 @@ _SHIPPED: set = set()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
-    """Make this package importable by Python workers.
+    """Make this package importable by Python workers in local mode.
 
-    The package is zipped into the shared folder once per Spark application
-    and added with ``addPyFile``, as ``--py-files`` would do.
+    The package is zipped into the shared folder once per application and
+    added with ``addPyFile``. On a cluster, ship it with ``--py-files`` (or
+    install it on the nodes) instead; nothing is written then.
     """
     spark = spark or SparkSession.getActiveSession()
     if spark is None:
         return
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    shared = shared_dir(spark)
-    if "://" in shared and not shared.startswith("file:"):
-        # addPyFile serves the archive from the driver, so it is built there.
-        target = tempfile.mkdtemp(prefix="keelson-pyfiles-")
-    else:
-        target = f"{shared.removeprefix('file:')}/pyfiles-{uuid.uuid4().hex[:8]}"
-        os.makedirs(target, exist_ok=True)
+    target = f"{shared_dir(spark).removeprefix('file:')}/pyfiles-{uuid.uuid4().hex[:8]}"
+    os.makedirs(target, exist_ok=True)
     archive = os.path.join(target, "keelson.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, names in os.walk(root):
