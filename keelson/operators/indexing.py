@@ -4,10 +4,13 @@
 Here the rows are range-partitioned on the order, each partition is sorted,
 per-partition counts (one row per partition) give each partition's starting
 offset, and a row's index is that offset plus its position in the partition.
-Range partitioning samples its input, so two evaluations could cut the
-partitions differently; the sorted, partitioned rows are therefore written
-once to the shared checkpoint folder, and both the counts and the positions
-are read from that copy, so they always agree, also after a lost executor.
+Range partitioning samples its input, so two separate evaluations could cut
+the partitions differently. The sorted, partitioned rows are therefore kept
+(persisted and counted) once, and both the counts and the positions read
+that copy. A partition lost with an executor is recomputed through the same
+range exchange (its partitioner is fixed in the plan) and the same total
+order, so it comes back with the same rows in the same order; nothing is
+written to shared storage.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelson.session import pin
+from keelson.session import keep
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
@@ -31,7 +34,7 @@ def dense_index(df: DataFrame, order: list, name: str = "idx",
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                           spark.sparkContext.defaultParallelism)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (pin(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
+    ranged = (keep(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

@@ -14,7 +14,7 @@ from keelson.operators.indexing import dense_index, rank_paths
 from keelson.operators.ordering import newest, top_n
 from keelson.plans import cursor as cur
 from keelson.plans import feed
-from keelson.session import join_checked, pin
+from keelson.session import join_checked
 from keelson.sources import messages as sm
 
 CHUNK_SIZE = 1000  # messages per read chunk
@@ -198,5 +198,5 @@ def advance_cursor(spark: SparkSession, data_dir: str, state_dir: str | None = N
     from keelson.session import new_work_dir
     store = cur.CursorStore(spark, state_dir or new_work_dir(spark, "cursor"))
     store.initialize(feed.cursor_history(spark, data_dir))
-    return pin(cur.advance(store, feed.listing(spark, data_dir)))
+    return cur.advance(store, feed.listing(spark, data_dir))
 

@@ -21,7 +21,7 @@ from keelson.operators.indexing import rank_paths
 from keelson.plans import cursor as cur
 from keelson.plans import feed
 from keelson.plans.draught import report_failures
-from keelson.session import new_work_dir, pin, ship_package
+from keelson.session import cache_rows, new_work_dir, ship_package
 from keelson.sinks.msgpack_files import write_message_files
 from keelson.sources import messages as sm
 
@@ -95,7 +95,7 @@ def _job(spark: SparkSession, data_dir: str, files: DataFrame, out_dir: str) ->
     parts = rank_paths(files.select("path"), name="part")
     batch = sm.restrict_to_files(feed.frame(spark, data_dir), parts)
     msgs = sm.decoded(batch, fields=["lat", "lon", "timestamp"])
-    enriched = pin(enrich(msgs, grid, defs).select(*OUTPUT, "part", "raw"))
+    enriched = cache_rows(enrich(msgs, grid, defs).select(*OUTPUT, "part", "raw"))
     write_enriched(enriched, out_dir)
     report_failures(batch, f"{out_dir}/_quarantine", "weather")
     return enriched.select(*OUTPUT)

@@ -76,6 +76,13 @@ def keep(df: DataFrame) -> DataFrame:
     return df
 
 
+def cache_rows(df: DataFrame) -> DataFrame:
+    """Persist rows that feed more than one action (a file write and the
+    returned result), so they are computed once; a lost copy is recomputed
+    from its deterministic lineage."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
     if getattr(df, "_keelson_rows", None) is not None:
