@@ -245,3 +245,23 @@ def test_vessel_draught_changes(spark, ddir):
     got = [(k, round(t.replace(tzinfo=dt.timezone.utc).timestamp(), 6), f, s, p, d)
            for k, t, f, s, p, d in rows(vessels.vessel_draught_changes(spark, ddir))]
     same(got, expected)
+
+
+def test_duplicates(spark, ddir):
+    from keelson.plans import duplicates
+    expected = []
+    for name, (msgs_, _) in ref.decoded_files(ddir).items():
+        by_seq = {s: raw for s, raw, _ in msgs_}
+        for s, raw, _ in msgs_:
+            earlier = [s - d for d in range(1, 4) if by_seq.get(s - d) == raw]
+            if earlier:
+                expected.append((name, s, max(earlier)))
+    same(rows(duplicates.repeated_receptions(spark, ddir)), expected)
+    contents = {}
+    for name, rows_ in ref.files(ddir).items():
+        contents.setdefault(b"".join(r for _, r in rows_) + bytes([len(rows_) % 251]), []).append(name)
+    expected = []
+    for names in contents.values():
+        names.sort()
+        expected += [(n, names[0], len(ref.files(ddir)[n])) for n in names[1:]]
+    same(rows(duplicates.resent_files(spark, ddir)), expected)
