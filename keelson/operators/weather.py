@@ -148,41 +148,49 @@ def interpolate(points: DataFrame, grid: DataFrame, defs: DataFrame, parameters:
         x = (F.col(lat) - lat0) / dlat
         y = (F.col(lon) - lon0) / dlon
         z = (_seconds(F.col(t)) - _seconds(F.lit(gdef["t0"]))) / dts
-        inside = (x.between(0, n_lat - 1) & y.between(0, n_lon - 1) & z.between(0, n_t - 1))
-        out = (out.withColumn("_x", x).withColumn("_y", y).withColumn("_z", z)
-               .withColumn("_in", F.coalesce(inside, F.lit(False)))
-               .withColumn("i", F.when(F.col("_in"), _cell_index(F.col("_x"), n_lat)))
-               .withColumn("j", F.when(F.col("_in"), _cell_index(F.col("_y"), n_lon)))
-               .withColumn("k", F.when(F.col("_in"), _cell_index(F.col("_z"), n_t)))
-               .withColumn("_a", F.col("_x") - F.col("i"))
-               .withColumn("_b", F.col("_y") - F.col("j"))
-               .withColumn("_c", F.col("_z") - F.col("k")))
+        # Each step is one select, so the plan stays small however many
+        # parameters there are.
+        out = out.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
+        inside = (F.col("_x").between(0, n_lat - 1) & F.col("_y").between(0, n_lon - 1)
+                  & F.col("_z").between(0, n_t - 1))
+        out = out.select("*", F.coalesce(inside, F.lit(False)).alias("_in"))
+        out = out.select(
+            "*", *[F.when(F.col("_in"), _cell_index(F.col(v), n)).alias(name)
+                   for v, n, name in (("_x", n_lat, "i"), ("_y", n_lon, "j"), ("_z", n_t, "k"))])
+        out = out.select("*", (F.col("_x") - F.col("i")).alias("_a"),
+                         (F.col("_y") - F.col("j")).alias("_b"),
+                         (F.col("_z") - F.col("k")).alias("_c"))
         out = join_checked(out, cell, ["i", "j", "k"], "left")
+        comps = [comp for p in params for comp in _components(p)]
+        out = out.select("*", *[_bilinear(comp, dk).alias(f"_v{dk}_{comp}")
+                                for comp in comps for dk in (0, 1)])
+        values = []
         for p in params:
-            comps = [_interp(comp) for comp in _components(p)]
+            parts = [_between_times(comp) for comp in _components(p)]
             if p in CIRCULAR:
-                value = F.pmod(F.degrees(F.atan2(comps[0], comps[1])), F.lit(360.0))
+                value = F.pmod(F.degrees(F.atan2(parts[0], parts[1])), F.lit(360.0))
             else:
-                value = comps[0]
-            out = out.withColumn(names[p], F.when(F.col("_in"), value))
-        drop = [c for c in out.columns if "__" in c] + [
-            "i", "j", "k", "_x", "_y", "_z", "_a", "_b", "_c", "_in"]
-        out = out.drop(*drop)
+                value = parts[0]
+            values.append(F.when(F.col("_in"), value).alias(names[p]))
+        out = out.select("*", *values)
+        drop = [c for c in out.columns if "__" in c or c.startswith("_v0_") or c.startswith("_v1_")]
+        out = out.drop(*drop, "i", "j", "k", "_x", "_y", "_z", "_a", "_b", "_c", "_in")
     return out
 
 
-def _interp(comp: str) -> Column:
-    """``v0 + (v1 - v0) * c`` from the cell's node values of one component,
-    skipping nodes whose weight is zero."""
-    a, b, c = F.col("_a"), F.col("_b"), F.col("_c")
+def _bilinear(comp: str, dk: int) -> Column:
+    """Bilinear value of one component at time ``k + dk``, skipping nodes
+    whose weight is zero (a missing node with non-zero weight gives null)."""
+    a, b = F.col("_a"), F.col("_b")
+    total = None
+    for di, dj in ((0, 0), (0, 1), (1, 0), (1, 1)):
+        w = (a if di else (1 - a)) * (b if dj else (1 - b))
+        term = F.when(w == 0, F.lit(0.0)).otherwise(w * F.col(f"{comp}__{dk}{di}{dj}"))
+        total = term if total is None else total + term
+    return total
 
-    def bilinear(dk: int) -> Column:
-        total = None
-        for di, dj in ((0, 0), (0, 1), (1, 0), (1, 1)):
-            w = (a if di else (1 - a)) * (b if dj else (1 - b))
-            term = F.when(w == 0, F.lit(0.0)).otherwise(w * F.col(f"{comp}__{dk}{di}{dj}"))
-            total = term if total is None else total + term
-        return total
 
-    v0, v1 = bilinear(0), bilinear(1)
+def _between_times(comp: str) -> Column:
+    """``v0 + (v1 - v0) * c``; at ``c = 0`` the later time has no weight."""
+    c, v0, v1 = F.col("_c"), F.col(f"_v0_{comp}"), F.col(f"_v1_{comp}")
     return F.when(c == 0, v0).otherwise(v0 + (v1 - v0) * c)
