@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from keelson.operators import fields as of
 from keelson.plans import cursor as cur
 from keelson.plans import feed
-from keelson.session import new_work_dir
+from keelson.session import new_work_dir, path_exists
 from keelson.sources import messages as sm
 
 AUDIT_SCHEMA = T.StructType([
@@ -128,11 +128,10 @@ class DraughtStore:
 def _pending_batch(spark: SparkSession, store: DraughtStore, cursor_mtime: float):
     """The last recorded batch if it was never committed (its upper bound is
     above the current cursor)."""
-    try:
-        log = spark.read.schema(BATCH_SCHEMA).parquet(store.batches)
-        last = log.orderBy(F.col("hi").desc()).first()
-    except Exception:
+    if not path_exists(spark, store.batches):
         return None
+    log = spark.read.schema(BATCH_SCHEMA).parquet(store.batches)
+    last = log.orderBy(F.col("hi").desc()).first()
     if last is None or last["hi"] is None:
         return None
     committed = cursor_mtime >= (last["hi"] + (cur.DRAIN_STEP if last["include_newest"] else 0))
@@ -201,12 +200,9 @@ def report_failures(frame: DataFrame, out_dir: str, batch: str) -> None:
 
 def _count_written(spark: SparkSession, path: str) -> int:
     """Rows in a written partition; 0 when the batch wrote none."""
-    try:
-        return spark.read.parquet(path).count()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return 0
-        raise
+    if not path_exists(spark, path):
+        return 0
+    return spark.read.parquet(path).count()
 
 
 def new_store(spark: SparkSession, data_dir: str, name: str = "draught-job") -> DraughtStore:
