@@ -1,4 +1,4 @@
-"""Reference SQL for the listing, cursor and record jobs.
+"""SQL statements of the listing, cursor and record jobs.
 
 Each constant states, in plain SQL over the feed's tables (registered as
 views under their names), what the job of the same name returns. Tests run

@@ -3,7 +3,7 @@
 import os
 from collections import Counter
 
-import reference as ref
+import model as ref
 from conftest import data_root
 from keelson.operators.fields import DRAUGHT_COLUMNS
 from keelson.plans import cursor as cur

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-import reference as ref
+import model as ref
 from conftest import data_root
 from keelson.operators.fields import DRAUGHT_COLUMNS
 from keelson.plans import export, fields, reading, vessels

@@ -1,4 +1,4 @@
-"""Listing, cursor and record jobs against their reference SQL on DuckDB."""
+"""Listing, cursor and record jobs against their SQL statements run on DuckDB."""
 
 import math
 import os

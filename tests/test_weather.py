@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-import reference as ref
+import model as ref
 from conftest import data_root
 from keelson.operators import weather as ow
 from keelson.plans import weather as pw
