@@ -24,11 +24,25 @@ FILE_CAP = 2000  # records per sorted output file
 
 def _sorted_members(df: DataFrame, key: str, count_name: str, list_name: str,
                     members: list) -> DataFrame:
-    """One row per key with its members in input order (the member struct
-    starts with source_file and seq, so a native array sort orders it)."""
-    payload = F.struct(*[F.col(c) for c in members])
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name),
-                               F.array_sort(F.collect_list(payload)).alias(list_name))
+    """One row per key with its members in input order.
+
+    ``members`` starts with ``source_file`` and ``seq``. The list is built in
+    two steps: each (key, file) pair sorts its own members (in parallel,
+    after a partial aggregation), then each key orders its files by name and
+    concatenates their lists. The heavy sorting of a hot key is thus spread
+    over its files; only the final concatenation meets in one task, as the
+    one-row-per-key result requires."""
+    rest = members[1:]
+    per_file = df.groupBy(key, "source_file").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in rest]))).alias("_part"))
+    per_key = per_file.groupBy(key).agg(
+        F.sum("_n").alias(count_name),
+        F.array_sort(F.collect_list(F.struct("source_file", "_part"))).alias("_parts"))
+    flat = F.flatten(F.transform("_parts", lambda p: F.transform(
+        p["_part"], lambda m: F.struct(p["source_file"].alias("source_file"),
+                                       *[m[c].alias(c) for c in rest]))))
+    return per_key.select(key, count_name, flat.alias(list_name))
 
 
 def group_messages(spark: SparkSession, data_dir: str) -> DataFrame:
