@@ -132,3 +132,20 @@ def test_split_stream_across_chunks():
     out = list(split_stream(io.BytesIO(cut), 4))
     assert len(out) == len(values) + 1 and out[-1][1] == len(data)
     assert list(split_stream(io.BytesIO(b""), 4)) == []
+
+
+def test_from_sequence_and_listing(spark):
+    from pyspark.sql import functions as F
+    from keelson.sources.files import list_directory
+    from keelson.sources.sequence import from_sequence
+    df = from_sequence(spark, [f"r{i}" for i in range(10)], 4)
+    parts = df.select("part", "pos", F.spark_partition_id().alias("pid")).collect()
+    assert sorted((r["pos"], r["part"]) for r in parts) == [(i, i // 3) for i in range(10)]
+    assert all(r["pid"] == r["part"] for r in parts)
+    out = tempfile.mkdtemp(prefix="listing-")
+    frame_df = frame(spark, {"x": [1, 2]}).withColumn("part", F.lit(7))
+    write_message_files(frame_df, out, "feed-2024-01-01T00:00:00+00:00-%s.msgpack", "part", ["seq"])
+    listed = list_directory(spark, out).collect()
+    names = [os.path.basename(r["path"]) for r in listed]
+    assert names == ["feed-2024-01-01T00:00:00+00:00-7.msgpack"]
+    assert listed[0]["length"] == 2 and listed[0]["mtime"] > 0
