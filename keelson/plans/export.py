@@ -119,3 +119,15 @@ def roundtrip_check(spark: SparkSession, data_dir: str, out_dir: str | None = No
             .select("path", F.coalesce("n_in", F.lit(0)).cast("long").alias("n_in"),
                     F.coalesce("n_out", F.lit(0)).cast("long").alias("n_out"),
                     F.coalesce("same", F.lit(True)).alias("bytes_equal")))
+
+
+def copy_message_files(paths: DataFrame, out_dir: str,
+                       pattern: str = "testout.%s.msgpack") -> DataFrame:
+    """Copy real MessagePack files (column ``path``) to ``pattern % rank``,
+    rank being the path's position by code point; each copy holds the
+    file's decodable messages, bytes unchanged. Returns the manifest."""
+    ranked = rank_paths(paths.select("path").distinct(), name="part")
+    frame = sm.valid_prefix(read_message_files(ranked.select("path")))
+    parts = ranked.withColumnRenamed("path", "source_file")
+    rows = join_checked(frame, parts, "source_file")
+    return write_message_files(rows, out_dir, pattern, "part", ["seq"])

@@ -59,6 +59,7 @@ def test_typing_never_fails(spark):
 
 
 def test_broken_files_keep_their_prefix(spark):
+    # Deliberately broken files, made up for the test.
     good = [mp.encode({"a": 1}), mp.encode({"a": None})]
     df = frame(spark, {
         "bad": good + [bytes.fromhex("c1"), mp.encode({"a": 2})],
@@ -124,6 +125,7 @@ def test_split_stream_across_chunks():
         assert [bytes(r) for _, _, r, _ in out] == [mp.encode(v) for v in values]
         assert [o for _, o, _, _ in out][1] == len(mp.encode(values[0]))
         assert all(ok for *_, ok in out)
+    # Deliberately broken content, made up for the test.
     broken = data + bytes.fromhex("c1") + mp.encode(1)
     out = list(split_stream(io.BytesIO(broken), 5))
     assert out[-1][1] == len(data) and out[-1][2] == bytes.fromhex("c1") + mp.encode(1)
@@ -149,3 +151,19 @@ def test_from_sequence_and_listing(spark):
     names = [os.path.basename(r["path"]) for r in listed]
     assert names == ["feed-2024-01-01T00:00:00+00:00-7.msgpack"]
     assert listed[0]["length"] == 2 and listed[0]["mtime"] > 0
+
+
+def test_copy_real_files(spark):
+    from keelson.plans.export import copy_message_files
+    from keelson.sources.files import list_directory
+    src = tempfile.mkdtemp(prefix="src-")
+    # Made-up feed files for the test; the second one ends in a cut-off value.
+    df = frame(spark, {"a": [{"x": 1}, {"x": 2}], "b": [{"y": "z"}, mp.encode({"y": "zz"})[:-1]]})
+    numbered = df.withColumn("part", F.when(F.col("source_file") == "a", 0).otherwise(1))
+    write_message_files(numbered, src, "hub-2024-01-01T00:00:00+00:00-%s.msgpack", "part", ["seq"])
+    out = tempfile.mkdtemp(prefix="dst-")
+    manifest = copy_message_files(list_directory(spark, src), out)
+    got = {r["name"]: r["n_records"] for r in manifest.collect()}
+    assert got == {"testout.0.msgpack": 2, "testout.1.msgpack": 1}
+    with open(os.path.join(out, "testout.1.msgpack"), "rb") as fh:
+        assert fh.read() == mp.encode({"y": "z"})

@@ -23,6 +23,7 @@ def test_fixed_vectors_decode():
 
 
 def test_bad_values():
+    # Deliberately broken values, made up for the test.
     assert mp.decode_one(bytes.fromhex("c1")) == ("invalid", None)
     assert mp.decode_one(bytes.fromhex("82a16101"))[0] == "truncated"
     assert mp.decode_one(bytes.fromhex("0101"))[0] == "trailing"
@@ -43,6 +44,7 @@ def test_fixed_vectors_encode():
 
 
 def test_split_values_keeps_prefix():
+    # Deliberately broken content, made up for the test.
     data = mp.encode({"a": 1}) + mp.encode([1, 2]) + bytes.fromhex("c1") + mp.encode(3)
     spans, error = mp.split_values(data)
     assert len(spans) == 2
