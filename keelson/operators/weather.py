@@ -128,9 +128,31 @@ def _cell_index(x: Column, n: int) -> Column:
 def prepare(grid: DataFrame, defs: DataFrame, parameters: list) -> list:
     """The cell tables of the parameters, one per distinct grid, built and
     kept once so that repeated interpolations (stream micro-batches) reuse
-    them: a list of ``(definition, parameters, cells)``."""
-    return [(gdef, params, keep(cells(grid, gdef, params)))
-            for gdef, params in grid_groups(defs, parameters)]
+    them: a list of ``(definition, parameters, cells)``. Grid number g keys
+    its cells by ``_g<g>i, _g<g>j, _g<g>k``."""
+    out = []
+    for g, (gdef, params) in enumerate(grid_groups(defs, parameters)):
+        table = cells(grid, gdef, params)
+        table = table.select(*[F.col(c).alias(f"_g{g}{c}") if c in ("i", "j", "k") else F.col(c)
+                               for c in table.columns])
+        out.append((gdef, params, keep(table)))
+    return out
+
+
+def _geometry(g: int, gdef: dict, lat: str, lon: str, t: str) -> list:
+    """Cell index and offsets of a point on grid ``g``, as select columns."""
+    lat0, lon0, dlat, dlon = (float(gdef[c]) for c in ("lat0", "lon0", "dlat", "dlon"))
+    n_lat, n_lon, n_t, dts = (int(gdef[c]) for c in ("n_lat", "n_lon", "n_t", "dt_seconds"))
+    x = (F.col(lat) - lat0) / dlat
+    y = (F.col(lon) - lon0) / dlon
+    z = (_seconds(F.col(t)) - _seconds(F.lit(gdef["t0"]))) / dts
+    inside = F.coalesce(x.between(0, n_lat - 1) & y.between(0, n_lon - 1)
+                        & z.between(0, n_t - 1), F.lit(False))
+    cols = [inside.alias(f"_g{g}in")]
+    for axis, v, n in (("i", x, n_lat), ("j", y, n_lon), ("k", z, n_t)):
+        index = F.when(inside, _cell_index(v, n))
+        cols += [index.alias(f"_g{g}{axis}"), (v - index).alias(f"_g{g}{axis}f")]
+    return cols
 
 
 def interpolate(points: DataFrame, grid: DataFrame, defs: DataFrame, parameters: list,
@@ -139,58 +161,47 @@ def interpolate(points: DataFrame, grid: DataFrame, defs: DataFrame, parameters:
     """Add one interpolated column per parameter to ``points`` (which has
     numeric ``lat``, ``lon`` and an instant ``t``, nulls allowed); one row
     out per row in. ``names`` maps parameters to output column names;
-    ``prepared`` reuses cell tables from ``prepare``."""
+    ``prepared`` reuses cell tables from ``prepare``.
+
+    The plan is a few wide selects around one left join per grid, so its
+    size does not grow with the number of parameters."""
     names = names or {p: _safe(p) for p in parameters}
-    out = points
-    for gdef, params, cell in (prepared or prepare(grid, defs, parameters)):
-        lat0, lon0, dlat, dlon = (float(gdef[c]) for c in ("lat0", "lon0", "dlat", "dlon"))
-        n_lat, n_lon, n_t, dts = (int(gdef[c]) for c in ("n_lat", "n_lon", "n_t", "dt_seconds"))
-        x = (F.col(lat) - lat0) / dlat
-        y = (F.col(lon) - lon0) / dlon
-        z = (_seconds(F.col(t)) - _seconds(F.lit(gdef["t0"]))) / dts
-        # Each step is one select, so the plan stays small however many
-        # parameters there are.
-        out = out.select("*", x.alias("_x"), y.alias("_y"), z.alias("_z"))
-        inside = (F.col("_x").between(0, n_lat - 1) & F.col("_y").between(0, n_lon - 1)
-                  & F.col("_z").between(0, n_t - 1))
-        out = out.select("*", F.coalesce(inside, F.lit(False)).alias("_in"))
-        out = out.select(
-            "*", *[F.when(F.col("_in"), _cell_index(F.col(v), n)).alias(name)
-                   for v, n, name in (("_x", n_lat, "i"), ("_y", n_lon, "j"), ("_z", n_t, "k"))])
-        out = out.select("*", (F.col("_x") - F.col("i")).alias("_a"),
-                         (F.col("_y") - F.col("j")).alias("_b"),
-                         (F.col("_z") - F.col("k")).alias("_c"))
-        out = join_checked(out, cell, ["i", "j", "k"], "left")
-        comps = [comp for p in params for comp in _components(p)]
-        out = out.select("*", *[_bilinear(comp, dk).alias(f"_v{dk}_{comp}")
-                                for comp in comps for dk in (0, 1)])
-        values = []
+    grids = prepared or prepare(grid, defs, parameters)
+    before = list(points.columns)
+    out = points.select("*", *[c for g, (gdef, _, _) in enumerate(grids)
+                               for c in _geometry(g, gdef, lat, lon, t)])
+    for g, (_, _, cell) in enumerate(grids):
+        out = join_checked(out, cell, [f"_g{g}i", f"_g{g}j", f"_g{g}k"], "left")
+    out = out.select("*", *[_bilinear(comp, dk, g).alias(f"_v{dk}_{comp}")
+                            for g, (_, params, _) in enumerate(grids)
+                            for p in params for comp in _components(p) for dk in (0, 1)])
+    values = []
+    for g, (_, params, _) in enumerate(grids):
         for p in params:
-            parts = [_between_times(comp) for comp in _components(p)]
+            parts = [_between_times(comp, g) for comp in _components(p)]
             if p in CIRCULAR:
                 value = F.pmod(F.degrees(F.atan2(parts[0], parts[1])), F.lit(360.0))
             else:
                 value = parts[0]
-            values.append(F.when(F.col("_in"), value).alias(names[p]))
-        out = out.select("*", *values)
-        drop = [c for c in out.columns if "__" in c or c.startswith("_v0_") or c.startswith("_v1_")]
-        out = out.drop(*drop, "i", "j", "k", "_x", "_y", "_z", "_a", "_b", "_c", "_in")
-    return out
+            values.append(F.when(F.col(f"_g{g}in"), value).alias(names[p]))
+    ordered = [names[p] for p in parameters]
+    out = out.select(*[F.col(c) for c in before], *values)
+    return out.select(*before, *ordered)
 
 
-def _bilinear(comp: str, dk: int) -> Column:
+def _bilinear(comp: str, dk: int, g: int) -> Column:
     """Bilinear value of one component at time ``k + dk``, skipping nodes
-    whose weight is zero (a missing node with non-zero weight gives null)."""
-    a, b = F.col("_a"), F.col("_b")
-    total = None
+    whose weight is zero (a missing node with non-zero weight gives null).
+    Written as one SQL expression, so building it is a single call."""
+    a, b = f"_g{g}if", f"_g{g}jf"
+    terms = []
     for di, dj in ((0, 0), (0, 1), (1, 0), (1, 1)):
-        w = (a if di else (1 - a)) * (b if dj else (1 - b))
-        term = F.when(w == 0, F.lit(0.0)).otherwise(w * F.col(f"{comp}__{dk}{di}{dj}"))
-        total = term if total is None else total + term
-    return total
+        w = f"({a if di else f'(1 - {a})'}) * ({b if dj else f'(1 - {b})'})"
+        terms.append(f"(CASE WHEN {w} = 0 THEN 0D ELSE {w} * `{comp}__{dk}{di}{dj}` END)")
+    return F.expr(" + ".join(terms))
 
 
-def _between_times(comp: str) -> Column:
+def _between_times(comp: str, g: int) -> Column:
     """``v0 + (v1 - v0) * c``; at ``c = 0`` the later time has no weight."""
-    c, v0, v1 = F.col("_c"), F.col(f"_v0_{comp}"), F.col(f"_v1_{comp}")
-    return F.when(c == 0, v0).otherwise(v0 + (v1 - v0) * c)
+    c, v0, v1 = f"_g{g}kf", f"`_v0_{comp}`", f"`_v1_{comp}`"
+    return F.expr(f"CASE WHEN {c} = 0 THEN {v0} ELSE {v0} + ({v1} - {v0}) * {c} END")
