@@ -189,13 +189,13 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
 
 
 def report_failures(frame: DataFrame, out_dir: str, batch: str) -> None:
-    """Record the files of a batch that stop decoding, and keep their
-    undecoded remainder apart, without failing the run."""
+    """Record the files of a batch that stop decoding (where and how), without
+    failing the run; ``sources.messages.quarantine`` gives their undecoded
+    remainder when it is needed."""
     if sm.bad_rows(frame)._keelson_rows:
         report = sm.error_report(frame)
-        report.withColumn("batch", F.lit(batch)).write.mode("overwrite").parquet(
+        report.withColumn("batch", F.lit(batch)).coalesce(1).write.mode("overwrite").parquet(
             f"{out_dir}/report/batch={batch}")
-        sm.quarantine(frame).write.mode("overwrite").parquet(f"{out_dir}/remainder/batch={batch}")
 
 
 def _count_written(spark: SparkSession, path: str) -> int:
