@@ -1,0 +1 @@
+"""Column functions: the MessagePack codec and expressions over decoded messages."""

@@ -1,0 +1 @@
+"""Sinks: MessagePack files written from DataFrames."""

@@ -1,0 +1 @@
+"""Sources: message frames from tables, real files and local lists."""

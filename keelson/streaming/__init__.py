@@ -1,0 +1 @@
+"""File streams of messages with exactly-once output."""
