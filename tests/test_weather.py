@@ -147,3 +147,26 @@ def test_hand_made_grid(spark):
     assert out[2]["p"] == 1122.0
     assert out[3]["p"] is None and out[5]["p"] is None
     assert round(out[4]["d"], 6) % 360.0 == 0.0
+
+
+def test_weather_job_writes_enriched_maps(spark):
+    import tempfile
+    from collections import Counter
+    from keelson.functions import msgpack as mp
+    from keelson.sources.files import read_message_files
+    ddir = os.path.join(data_root(), "sf0.001")
+    out = tempfile.mkdtemp(prefix="weather-")
+    values = {(r[0], r[1]): list(r[2:]) for r in pw.weather_job(spark, ddir, out).collect()}
+    files = [os.path.join(out, n) for n in os.listdir(out) if n.endswith(".msgpack")]
+    paths = spark.createDataFrame([(p,) for p in files], "path string")
+    written = [bytes(r["raw"]) for r in read_message_files(paths).where("valid").collect()]
+    keys = [p for p, _ in ow.PARAMETERS]
+    expected = []
+    for f, s, raw, v in ref.messages(ddir):
+        if (f, s) in values:
+            fields = [(k, None if x is None else float(x)) for k, x in zip(keys, values[(f, s)])]
+            expected.append(mp.map_with_fields(raw, fields))
+    assert Counter(written) == Counter(expected)
+    for raw in written[:50]:
+        status, m = mp.decode_one(raw)
+        assert status == "ok" and list(m)[-7:] == keys
