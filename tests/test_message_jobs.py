@@ -265,3 +265,22 @@ def test_duplicates(spark, ddir):
         names.sort()
         expected += [(n, names[0], len(ref.files(ddir)[n])) for n in names[1:]]
     same(rows(duplicates.resent_files(spark, ddir)), expected)
+
+
+def test_late_messages(spark, ddir):
+    import datetime as dt
+    import re
+    from test_weather import _instant
+    from keelson.plans import timeliness
+    expected = []
+    for f, s, _, v in ref.messages(ddir):
+        if not ref.has(v, "timestamp"):
+            continue
+        m = re.search(r"-(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2})?)-[^/]*$", f)
+        start = _instant(m.group(1)) if m else None
+        t = _instant(v["timestamp"])
+        if start is not None and t is not None and t < start:
+            expected.append((f, s, round(start - t, 3)))
+    got = [(f, s, round(late, 3)) for f, s, _, _, late in rows(timeliness.late_messages(spark, ddir))]
+    same(got, expected)
+    assert expected
