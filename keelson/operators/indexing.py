@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keelson.session import keep
 
@@ -53,3 +54,53 @@ def rank_paths(files: DataFrame, path_col: str = "path", name: str = "file_idx")
     return dense_index(files, [path_col], name).withColumn(name, F.col(name).cast("int"))
 
 
+
+
+def running_total(df: DataFrame, group: str, order: list, value: str, name: str,
+                  partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the earlier rows of the same
+    ``group`` in ``order`` (0 for a group's first row), like a window sum
+    partitioned by group, but without holding a group in one task.
+
+    Rows are range-partitioned on (group, order) and kept; each partition
+    computes its exclusive running sum in Arrow (``mapInArrow``, so rows stay
+    in order and are not shuffled again); per-partition totals (one row per
+    partition) give the offsets of a global running sum; subtracting the
+    global sum at each group's first row (a partial aggregate) leaves the
+    sum within the group. ``order`` must be a total order within a group.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    from keelson.session import join_checked, ship_package
+    spark = df.sparkSession
+    ship_package(spark)
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          spark.sparkContext.defaultParallelism)
+    cols = [F.col(group), *[F.col(c) if isinstance(c, str) else c for c in order]]
+    ranged = keep(df.withColumn("_w", F.col(value).cast("long"))
+                  .repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+                  .withColumn("_pid", F.spark_partition_id()))
+    schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_local", T.LongType())])
+
+    def exclusive_sums(batches):
+        carried = 0
+        for batch in batches:
+            w = pc.fill_null(batch.column("_w"), 0)
+            inclusive = pc.cumulative_sum(w)
+            local = pc.add(pc.subtract(inclusive, w), carried)
+            if len(w):
+                carried += int(inclusive[-1].as_py())
+            yield pa.RecordBatch.from_arrays(batch.columns + [local.cast(pa.int64())],
+                                             names=batch.schema.names + ["_local"])
+
+    local = ranged.mapInArrow(exclusive_sums, schema)
+    totals = ranged.groupBy("_pid").agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_t"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
+    glob = (local.join(F.broadcast(offsets), "_pid")
+            .withColumn("_g", F.col("_off") + F.col("_local")))
+    starts = glob.groupBy(group).agg(F.min("_g").alias("_start"))
+    out = join_checked(glob, starts, [group], "inner")
+    return (out.withColumn(name, (F.col("_g") - F.col("_start")).cast("long"))
+            .drop("_w", "_pid", "_local", "_off", "_g", "_start"))

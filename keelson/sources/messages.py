@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from typing import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelson.functions import messages as fm
 from keelson.functions import msgpack as mp
+from keelson.operators.indexing import running_total
 from keelson.session import join_checked, keep, spread
 
 FRAME_COLUMNS = ("source_file", "seq", "raw")
@@ -102,26 +103,22 @@ def read_tolerant(frame: DataFrame) -> DataFrame:
     row per failed file at the failing row's seq.
 
     Columns: ``source_file, seq, offset, value_type, is_error, error``;
-    ``offset`` is the byte offset within the file's content. The offset is a
-    running sum within each file, computed in the task that holds the file,
-    which is the same unit as reading a real file.
+    ``offset`` is the byte offset within the file's content, a running total
+    of row lengths within each file that never holds a file in one task.
     """
     cut = bad_rows(frame)
     joined = join_checked(frame, cut, "source_file", "left")
-    kept = joined.where(F.col("bad_seq").isNull() | (F.col("seq") <= F.col("bad_seq")))
-    per_file = Window.partitionBy("source_file").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1)
-    with_offset = kept.withColumn(
-        "offset", F.coalesce(F.sum(F.length("raw").cast("long")).over(per_file), F.lit(0)))
+    kept = (joined.where(F.col("bad_seq").isNull() | (F.col("seq") <= F.col("bad_seq")))
+            .withColumn("_len", F.length("raw")))
+    with_offset = running_total(kept, "source_file", ["seq"], "_len", "offset").drop("_len")
     is_error = F.coalesce(F.col("seq") == F.col("bad_seq"), F.lit(False))
-    m = fm.decode(F.col("raw"), fields=[])
-    return (with_offset
-            .withColumn("is_error", is_error)
-            .withColumn("value_type", F.when(~F.col("is_error"), m["value_type"]))
-            .withColumn("error", F.when(F.col("is_error"), F.concat(
-                F.col("bad_status"), F.lit(" MessagePack value at byte "),
-                F.col("offset").cast("string")))))
-    # Column order is fixed by callers.
+    decoded_rows = fm.decode_frame(with_offset, fields=[])
+    return (decoded_rows.select(
+        "source_file", "seq", "offset",
+        F.when(~is_error, F.col("m.value_type")).alias("value_type"),
+        is_error.alias("is_error"),
+        F.when(is_error, F.concat(F.col("bad_status"), F.lit(" MessagePack value at byte "),
+                                  F.col("offset").cast("string"))).alias("error")))
 
 
 def error_report(frame: DataFrame) -> DataFrame:
