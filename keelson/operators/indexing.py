@@ -78,29 +78,29 @@ def running_total(df: DataFrame, group: str, order: list, value: str, name: str,
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                           spark.sparkContext.defaultParallelism)
     cols = [F.col(group), *[F.col(c) if isinstance(c, str) else c for c in order]]
-    ranged = keep(df.withColumn("_w", F.col(value).cast("long"))
+    ranged = keep(df.withColumn("_rt_w", F.col(value).cast("long"))
                   .repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-                  .withColumn("_pid", F.spark_partition_id()))
-    schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_local", T.LongType())])
+                  .withColumn("_rt_pid", F.spark_partition_id()))
+    schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_rt_local", T.LongType())])
 
     def exclusive_sums(batches):
         carried = 0
         for batch in batches:
-            w = pc.fill_null(batch.column("_w"), 0)
+            w = pc.fill_null(batch.column("_rt_w"), 0)
             inclusive = pc.cumulative_sum(w)
             local = pc.add(pc.subtract(inclusive, w), carried)
             if len(w):
                 carried += int(inclusive[-1].as_py())
             yield pa.RecordBatch.from_arrays(batch.columns + [local.cast(pa.int64())],
-                                             names=batch.schema.names + ["_local"])
+                                             names=batch.schema.names + ["_rt_local"])
 
     local = ranged.mapInArrow(exclusive_sums, schema)
-    totals = ranged.groupBy("_pid").agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_t"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_off"))
-    glob = (local.join(F.broadcast(offsets), "_pid")
-            .withColumn("_g", F.col("_off") + F.col("_local")))
-    starts = glob.groupBy(group).agg(F.min("_g").alias("_start"))
+    totals = ranged.groupBy("_rt_pid").agg(F.coalesce(F.sum("_rt_w"), F.lit(0)).alias("_rt_t"))
+    before = Window.orderBy("_rt_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_rt_pid", F.coalesce(F.sum("_rt_t").over(before), F.lit(0)).alias("_rt_off"))
+    glob = (local.join(F.broadcast(offsets), "_rt_pid")
+            .withColumn("_rt_g", F.col("_rt_off") + F.col("_rt_local")))
+    starts = glob.groupBy(group).agg(F.min("_rt_g").alias("_rt_start"))
     out = join_checked(glob, starts, [group], "inner")
-    return (out.withColumn(name, (F.col("_g") - F.col("_start")).cast("long"))
-            .drop("_w", "_pid", "_local", "_off", "_g", "_start"))
+    return (out.withColumn(name, (F.col("_rt_g") - F.col("_rt_start")).cast("long"))
+            .drop("_rt_w", "_rt_pid", "_rt_local", "_rt_off", "_rt_g", "_rt_start"))

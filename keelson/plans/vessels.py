@@ -178,3 +178,53 @@ def vessel_draught_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                            & ~F.col("draught").eqNullSafe(F.col("prev_draught")))
     return changed.select("mmsi", "t", "source_file", "seq",
                           F.col("prev_draught").alias("previous_draught"), "draught")
+
+
+# Port calls: a vessel is stationary below this speed over ground (knots), and
+# a stationary spell counts as a call when it lasts at least this long.
+CALL_MAX_KNOTS = 0.5
+CALL_MIN_SECONDS = 1800
+SPEED_NOT_AVAILABLE = 102.3  # AIS sentinel for "speed not available"
+
+
+def port_calls(spark: SparkSession, data_dir: str, max_knots: float = CALL_MAX_KNOTS,
+               min_seconds: int = CALL_MIN_SECONDS) -> DataFrame:
+    """Stationary spells per vessel from its position reports: maximal runs
+    of consecutive reports (time order, ties in input order) with a speed
+    below ``max_knots``, lasting at least ``min_seconds``. One row per call:
+    mmsi, call_no (1-based per vessel, counting all stationary runs), start,
+    end, n_reports and the mean position.
+
+    Reports need a vessel id, a readable timestamp instant, a position inside
+    the valid range and an available numeric speed. Spells are found with a
+    skew-free lag (previous report's state) and a skew-free running count,
+    so a vessel with a tenth of all reports is still spread over tasks."""
+    from keelson.operators.indexing import running_total
+    from keelson.operators.ordering import with_previous
+    msgs = feed.messages(spark, data_dir, fields=["mmsi", "lat", "lon", "timestamp", "speed"])
+    lat, lon = fm.as_number(fm.cell("lat")), fm.as_number(fm.cell("lon"))
+    speed = fm.as_number(fm.cell("speed"))
+    reports = (msgs.where(of.with_mmsi() & of.positioned())
+               .select(of.vessel_id_text().alias("mmsi"),
+                       fm.text_instant(fm.cell("timestamp")).alias("t"),
+                       "source_file", "seq", lat.alias("lat"), lon.alias("lon"),
+                       speed.alias("speed"))
+               .where(F.col("mmsi").isNotNull() & F.col("t").isNotNull()
+                      & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+                      & F.col("speed").isNotNull() & (F.col("speed") < SPEED_NOT_AVAILABLE))
+               .withColumn("stationary", F.col("speed") < max_knots))
+    order = [F.col("t"), F.col("source_file"), F.col("seq")]
+    paired = with_previous(reports, "mmsi", order, ["stationary"])
+    starts = paired.withColumn(
+        "_opens", (F.col("stationary") & ~F.coalesce(F.col("prev_stationary"), F.lit(False)))
+        .cast("int"))
+    numbered = running_total(starts, "mmsi", order, "_opens", "_before")
+    spells = (numbered.where(F.col("stationary"))
+              .withColumn("call_no", F.col("_before") + F.col("_opens"))
+              .groupBy("mmsi", "call_no")
+              .agg(F.min("t").alias("start"), F.max("t").alias("end"),
+                   F.count(F.lit(1)).alias("n_reports"),
+                   F.avg("lat").alias("lat"), F.avg("lon").alias("lon")))
+    duration = F.unix_micros("end") - F.unix_micros("start")
+    return spells.where(duration >= F.lit(min_seconds * 1_000_000)).select(
+        "mmsi", F.col("call_no").cast("int"), "start", "end", "n_reports", "lat", "lon")

@@ -284,3 +284,40 @@ def test_late_messages(spark, ddir):
     got = [(f, s, round(late, 3)) for f, s, _, _, late in rows(timeliness.late_messages(spark, ddir))]
     same(got, expected)
     assert expected
+
+
+def test_port_calls(spark, ddir):
+    import datetime as dt
+    from test_weather import _instant
+    per = {}
+    for f, s, _, v in ref.messages(ddir):
+        if not (ref.has(v, "mmsi") and all(ref.has(v, k) for k in ("lat", "lon", "timestamp"))):
+            continue
+        num = lambda x: float(x) if isinstance(x, (int, float)) and not isinstance(x, bool) else None
+        k, t = ref.id_text(v["mmsi"]), _instant(v["timestamp"])
+        la, lo, sp = num(v["lat"]), num(v["lon"]), num(v.get("speed"))
+        if k is None or t is None or la is None or lo is None or sp is None:
+            continue
+        if not (-90 <= la <= 90 and -180 <= lo <= 180 and sp < 102.3):
+            continue
+        per.setdefault(k, []).append((t, f, s, la, lo, sp < 0.5))
+    expected = []
+    for k, reps in per.items():
+        reps.sort(key=lambda r: (r[0], r[1], r[2]))
+        n, spell = 0, []
+        for r in reps + [None]:
+            if r is not None and r[5]:
+                if not spell:
+                    n += 1
+                spell.append(r)
+                continue
+            if spell and spell[-1][0] - spell[0][0] >= 1800:
+                expected.append((k, n, round(spell[0][0], 3), round(spell[-1][0], 3), len(spell),
+                                 round(sum(x[3] for x in spell) / len(spell), 6),
+                                 round(sum(x[4] for x in spell) / len(spell), 6)))
+            spell = []
+    from keelson.plans import vessels as vj
+    got = [(k, c, round(a.replace(tzinfo=dt.timezone.utc).timestamp(), 3),
+            round(b.replace(tzinfo=dt.timezone.utc).timestamp(), 3), n, round(la, 6), round(lo, 6))
+           for k, c, a, b, n, la, lo in rows(vj.port_calls(spark, ddir))]
+    same(got, expected)
