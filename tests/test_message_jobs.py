@@ -287,6 +287,14 @@ def test_late_messages(spark, ddir):
 
 
 def test_port_calls(spark, ddir):
+    _check_port_calls(spark, ddir)
+
+
+def test_port_calls_on_a_larger_feed(spark):
+    assert _check_port_calls(spark, os.path.join(data_root(), "sf0.01"))
+
+
+def _check_port_calls(spark, ddir):
     import datetime as dt
     from test_weather import _instant
     per = {}
@@ -321,3 +329,4 @@ def test_port_calls(spark, ddir):
             round(b.replace(tzinfo=dt.timezone.utc).timestamp(), 3), n, round(la, 6), round(lo, 6))
            for k, c, a, b, n, la, lo in rows(vj.port_calls(spark, ddir))]
     same(got, expected)
+    return expected
