@@ -88,3 +88,20 @@ MERGE_SORT_JOB = """
 SELECT pos, rec_id, value, CAST(pos // 2000 AS INTEGER) AS file_no
 FROM (SELECT rec_id, value, row_number() OVER (ORDER BY value, rec_id) - 1 AS pos FROM hex_records)
 """
+
+# hub_windows: consecutive window starts per hub folder, from the file names.
+HUB_WINDOWS = r"""
+WITH w AS (
+  SELECT DISTINCT regexp_extract(path, '^(.*)/[^/]*$', 1) AS hub,
+         regexp_extract(path, '-([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?)-[^/]*$', 1)
+           AS window_start
+  FROM feed_files
+), t AS (
+  SELECT hub, window_start, CAST(window_start AS TIMESTAMPTZ) AS ts FROM w WHERE window_start <> ''
+)
+SELECT hub, window_start,
+       lead(window_start) OVER (PARTITION BY hub ORDER BY ts, window_start) AS next_window_start,
+       CAST(epoch(lead(ts) OVER (PARTITION BY hub ORDER BY ts, window_start)) - epoch(ts) AS DOUBLE)
+         AS gap_seconds
+FROM t
+"""

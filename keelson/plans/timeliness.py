@@ -35,3 +35,26 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     late = (F.unix_micros("window_start") - F.unix_micros("t")).cast("double") / 1e6
     return rows.where(F.col("t") < F.col("window_start")).select(
         "source_file", "seq", "window_start", "t", late.alias("late_seconds"))
+
+
+def hub_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receiver hub (the folder of a file), its consecutive file windows
+    and the time from each window start to the next, to spot windows that
+    were never delivered: ``hub, window_start, next_window_start,
+    gap_seconds`` (the window texts as in the names; the last window of a
+    hub has no next). Files are first reduced to distinct (hub, window)
+    pairs, so a busy hub adds no rows; the per-hub ordering then runs over
+    one row per window."""
+    from pyspark.sql import Window
+    listing = feed.listing(spark, data_dir)
+    text = F.regexp_extract("path", _WINDOW, 1)
+    windows = (listing.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("hub"),
+                              text.alias("window_start"))
+               .where(F.col("window_start") != "")
+               .groupBy("hub", "window_start").agg(F.lit(1).alias("_one"))
+               .withColumn("_t", fm.parse_instant(F.col("window_start"))))
+    nxt = Window.partitionBy("hub").orderBy("_t", "window_start")
+    out = (windows.withColumn("next_window_start", F.lead("window_start").over(nxt))
+           .withColumn("_tn", F.lead("_t").over(nxt)))
+    gap = (F.unix_micros("_tn") - F.unix_micros("_t")).cast("double") / 1e6
+    return out.select("hub", "window_start", "next_window_start", gap.alias("gap_seconds"))

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_root
-from keelson.plans import reading, records, sql
+from keelson.plans import reading, records, sql, timeliness
 
 CASES = [
     ("list_files", reading.list_files, sql.LIST_FILES),
@@ -24,6 +24,7 @@ CASES = [
     ("from_records", records.from_records, sql.FROM_RECORDS),
     ("write_messages_rolling", records.write_messages_rolling, sql.WRITE_MESSAGES_ROLLING),
     ("merge_sort_job", records.merge_sort_job, sql.MERGE_SORT_JOB),
+    ("hub_windows", timeliness.hub_windows, sql.HUB_WINDOWS),
 ]
 
 
