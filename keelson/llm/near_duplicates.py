@@ -9,9 +9,11 @@ probability of (1 - 0.75 ** 5) ** 36, about 6 in 100,000.
 
 Candidates are confirmed on their full sets. Documents with equal sets are one
 class and never compared. Within a band's bucket, members are first compared
-with two of them only; once these links have formed components, only pairs of
-members in different components are left to compare, so a large group of
-copies costs a few comparisons per member, and no link is lost.
+with two of them only. Once these links have formed components, what is left to
+compare are members of different components that share one of their rarest
+shingles, as every pair above the threshold does. So neither a large group of
+copies nor a passage that many documents quote leads to all pairs of a group,
+and no link is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson import session
@@ -183,27 +185,55 @@ def _link(docs: DataFrame, members: DataFrame) -> DataFrame:
         .select("a", "b").distinct(), "star-pairs")
     links = tables.materialise(confirmed(stars, sets), "star-links")
     labels = components(links)
-    # Buckets whose members are not all connected yet: compare the members
-    # outside the largest component with those of other components.
-    labelled = (members.where("members > 2").select("bucket", "node", "n")
+    # Members of buckets that are not all connected yet may still have links.
+    labelled = (members.where("members > 2").select("bucket", "node")
                 .join(labels, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
-    sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    open_buckets = (sizes.groupBy("bucket")
-                    .agg(F.count("*").alias("parts"),
-                         F.max(F.struct("size", "component")).alias("largest"))
-                    .where("parts > 1").select("bucket", "largest.component"))
-    rest = tables.materialise(labelled.join(
-        open_buckets.withColumnRenamed("component", "largest"), "bucket"), "open-buckets")
-    few = rest.where("component <> largest").select(
-        "bucket", F.col("node").alias("x"), F.col("n").alias("xn"), F.col("component").alias("xc"))
-    across = (rest.join(few, "bucket").where("component <> xc").where(_similar_size("n", "xn"))
-              .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    more = tables.materialise(confirmed(across, sets), "cross-links")
+    parts = labelled.groupBy("bucket").agg(F.min("component").alias("low"),
+                                           F.max("component").alias("high")).where("low <> high")
+    still = labelled.join(parts, "bucket", "left_semi").select("node", "component").distinct()
+    across = _across(tables.materialise(_rarest(still, sets), "rare-shingles"))
+    more = tables.materialise(
+        confirmed(across.join(stars, ["a", "b"], "left_anti"), sets), "cross-links")
     return labels if more.isEmpty() else components(links.union(more))
 
 
+def _rarest(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``shingle, node, n, component``: of each node's set of n shingles, those
+    of the rarest quarter that other ``nodes`` have too.
+
+    Sets above the threshold differ in less than a quarter of the larger one,
+    so they share one of these. Documents that have only a common passage in
+    common do not: their own words are the rarer ones.
+    """
+    shingles_ = (nodes.join(sets, "node")
+                 .select("node", "component", F.size("hashes").alias("n"),
+                         F.explode("hashes").alias("shingle")))
+    often = shingles_.groupBy("shingle").agg(F.count("*").alias("found")).where("found > 1")
+    of_node = Window.partitionBy("node")
+    own = F.col("n") - F.count("*").over(of_node)  # found nowhere else: the rarest
+    quarter = F.floor(F.col("n") * (100 - PERCENT) / 100) + 1
+    return (shingles_.join(often, "shingle")
+            .withColumn("own", own)
+            .withColumn("k", F.row_number().over(of_node.orderBy("found", "shingle")))
+            .where(F.col("own") + F.col("k") <= quarter)
+            .select("shingle", "node", "n", "component"))
+
+
+def _across(rows: DataFrame) -> DataFrame:
+    """Pairs (``a, b``) of nodes in different components that share a shingle.
+    Only nodes outside the shingle's largest component look for partners."""
+    largest = (rows.groupBy("shingle", "component").agg(F.count("*").alias("size"))
+               .groupBy("shingle").agg(F.count("*").alias("parts"),
+                                       F.max(F.struct("size", "component")).alias("top"))
+               .where("parts > 1").select("shingle", F.col("top.component").alias("largest")))
+    mixed = rows.join(largest, "shingle")
+    few = mixed.where("component <> largest").select(
+        "shingle", F.col("node").alias("x"), F.col("n").alias("xn"), F.col("component").alias("xc"))
+    return (mixed.join(few, "shingle").where("component <> xc").where(_similar_size("n", "xn"))
+            .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct())
+
+
 def mark_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: one document of each group
     of near-duplicates is kept, the one with the smallest ``doc_id``. Rows
