@@ -63,7 +63,8 @@ def _decode_batch(raws: pa.Array, wanted) -> pa.Array:
         is_map = st == mp.OK and type(value) is dict
         vtype.append(type_name(value) if st == mp.OK else None)
         if is_map:
-            keys = [k if type(k) is str else k.decode("utf-8", "replace") for k in value]
+            keys = [k if type(k) is str else k.decode("utf-8", "replace") if type(k) is bytes
+                    else str(k) for k in value]
             key_values.extend(keys)
             for k, v in zip(keys, value.values()):
                 if wanted is not None and k not in wanted:
@@ -127,9 +128,9 @@ def cell(name: str, m: str = "m") -> Column:
     return F.try_element_at(F.col(f"{m}.fields"), F.lit(name))
 
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-_DIGITS = r"^[0-9]+$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+_DIGITS = r"^[0-9]+\z"
 
 
 def as_text(c: Column) -> Column:
@@ -185,7 +186,7 @@ def text_date(c: Column) -> Column:
 
 
 _INSTANT = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-            r"(\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})?$")
+            r"(\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
 
 
 def parse_instant(text: Column) -> Column:

@@ -193,8 +193,8 @@ def _map(buf, pos, n):
             pos = end
         else:
             key, pos = _decode(buf, pos)
-            if not isinstance(key, (str, bytes)):
-                raise _Invalid
+            if isinstance(key, (list, dict)):
+                key = repr(key)  # valid, but no key of a Python dict
         value, pos = _decode(buf, pos)
         out[key] = value
     return out, pos

@@ -9,7 +9,7 @@ Order of a run, which makes it safe to retry:
    ``mmsi`` and ``draught`` and project them onto the 24 typed columns;
 3. write them under ``run_date=<day>/batch=<id>``, overwriting only that
    batch's partition (or, with ``replace_day``, the whole day);
-4. append the audit rows (newest file, first vessel and first draught
+4. write the batch's audit rows (newest file, first vessel and first draught
    message) to an audit table kept apart from the cursor;
 5. append the newest file to the cursor history.
 
@@ -38,7 +38,7 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("mtime", T.DoubleType()),
 ])
-BATCH_SCHEMA = "batch string, lo double, hi double, include_newest boolean"
+BATCH_SCHEMA = "batch string, lo double, hi double, include_newest boolean, run_date string"
 
 
 def run_date_today() -> str:
@@ -138,6 +138,23 @@ def _pending_batch(spark: SparkSession, store: DraughtStore, cursor_mtime: float
     return None if committed else last
 
 
+def next_batch(spark: SparkSession, listing: DataFrame, store: DraughtStore,
+               run_date: str | None = None, include_newest: bool = False):
+    """The batch a run has to process: ``batch, lo, hi, include_newest,
+    run_date``, or None without files. It is recorded before any work; a batch
+    that a failed run left behind comes first, with its own bounds and date."""
+    lo, hi = cur.bounds(listing, cur.CursorStore(spark, store.cursor).history())
+    pending = _pending_batch(spark, store, lo)
+    if pending is not None:
+        return tuple(pending)
+    if hi is None:
+        return None
+    planned = (f"{int(round(lo * 1000))}-{int(round(hi * 1000))}", lo, hi, include_newest,
+               run_date or run_date_today())
+    spark.createDataFrame([planned], BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(store.batches)
+    return planned
+
+
 def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: DraughtStore,
         run_date: str | None = None, strict_lower: bool = False,
         include_newest: bool = False, replace_day: bool = False,
@@ -147,24 +164,14 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
 
     ``fail_after_write`` raises after the write and before the commit, the
     way a lost driver would; a rerun then redoes the same batch."""
-    run_date = run_date or run_date_today()
     cursors = cur.CursorStore(spark, store.cursor)
-    lo, hi = cur.bounds(listing, cursors.history())
-    pending = _pending_batch(spark, store, lo)
-    if pending is not None:
-        lo, hi, include_newest = pending["lo"], pending["hi"], pending["include_newest"]
-        batch = pending["batch"]
-    else:
-        batch = None
-    if hi is None:
-        return {"batch": None, "files": 0, "rows": 0, "run_date": run_date}
+    planned = next_batch(spark, listing, store, run_date, include_newest)
+    if planned is None:
+        return {"batch": None, "files": 0, "rows": 0, "run_date": run_date or run_date_today()}
+    batch, lo, hi, include_newest, run_date = planned
     files = cur.select_between(listing, lo, hi, strict_lower, include_newest)
     n_files = files.count()
     top = cur.newest_row(listing.where(F.col("mtime") <= F.lit(hi)))
-    if batch is None:
-        batch = f"{int(round(lo * 1000))}-{int(round(hi * 1000))}"
-        spark.createDataFrame([(batch, lo, hi, include_newest)], BATCH_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(store.batches)
     n_rows = 0
     if n_files:
         batch_frame = sm.restrict_to_files(frame, files.select("path"))
@@ -174,8 +181,8 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
             write_dated(of.project_draught(msgs, date_from_timestamp=True), store.table,
                         run_date, batch, replace_day)
             n_rows = _count_written(spark, f"{store.table}/run_date={run_date}/batch={batch}")
-            audit_rows(msgs, listing, top[0], top[1], batch).coalesce(1).write.mode(
-                "append").parquet(store.audit)
+            audit_rows(msgs, listing, top[0], top[1], batch).drop("batch").coalesce(1).write.mode(
+                "overwrite").parquet(f"{store.audit}/batch={batch}")
             report_failures(batch_frame, store.quarantine, batch)
         finally:
             msgs.unpersist()
@@ -242,6 +249,8 @@ def draught_job_named_file(spark: SparkSession, data_dir: str, path: str | None
     named = feed.listing(spark, data_dir).where(F.col("path") == F.lit(path)).select("path")
     rows = draught_rows(sm.restrict_to_files(frame, named))
     write_dated(rows, store.table, run_date, "named")
+    if not path_exists(spark, f"{store.table}/run_date={run_date}"):
+        return spark.createDataFrame([], of.DRAUGHT_SCHEMA)  # no draught report in the file
     return read_day(spark, store.table, run_date).select(*of.DRAUGHT_KEYS)
 
 

@@ -78,8 +78,9 @@ def knots_to_mps(speed):
 
 
 def is_moving(speed):
-    """True when a speed in knots shows movement; 102.3 means not available."""
-    return (speed > 0.5) & (speed < 102.25)
+    """True when a speed in knots shows movement; 102.3 means not available.
+    Null without a speed."""
+    return ((speed > 0.5) & (speed < 102.25)).astype(object).where(speed.notna(), None)
 
 
 def map_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def keys_of(row: dict):
     status, value = mp.decode_one(row["raw"])
     if status != mp.OK or not isinstance(value, dict):
         return []
-    return [{"key": k, "value_type": mp.type_name(v)} for k, v in value.items()]
+    return [{"key": str(k), "value_type": mp.type_name(v)} for k, v in value.items()]
 
 
 def flat_map_records(spark: SparkSession, data_dir: str) -> DataFrame:

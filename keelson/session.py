@@ -74,12 +74,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _own(df: DataFrame) -> DataFrame:
+    """``df`` with a plan of its own. Spark serves any equal plan from a cached
+    one, and knows a Parquet folder by its path only; without this, a query
+    would get rows cached before new files arrived."""
+    return df.where(F.lit(uuid.uuid4().hex).isNotNull())
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Cache a small, deterministic result (an aggregate or a listing) and
     count it. A lost copy is recomputed from its lineage with the same rows."""
     if getattr(df, "_keelson_rows", None) is not None:
         return df
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = _own(df).persist(StorageLevel.MEMORY_AND_DISK)
     df._keelson_rows = df.count()
     return df
 
@@ -88,7 +95,7 @@ def cache_rows(df: DataFrame) -> DataFrame:
     """Persist rows that feed more than one action (a file write and the
     returned result), so they are computed once; a lost copy is recomputed
     from its deterministic lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return _own(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def pin(df: DataFrame) -> DataFrame:

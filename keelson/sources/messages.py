@@ -38,8 +38,12 @@ def restrict_to_files(frame: DataFrame, files: DataFrame) -> DataFrame:
     """Rows of ``frame`` whose ``source_file`` is a ``path`` of ``files``.
 
     Extra columns of ``files`` (such as ``mtime`` or ``file_idx``) are carried
-    onto the rows. The file list is broadcast when a count shows it small.
+    onto the rows. The file list is broadcast when a count shows it small. The
+    range of its paths is a filter of literals, so the scan skips row groups of
+    a table laid out by file.
     """
+    first, last = files.agg(F.min("path"), F.max("path")).first()
+    frame = frame.where(F.col("source_file").between(F.lit(first), F.lit(last)))
     files = files.withColumnRenamed("path", "source_file")
     return join_checked(frame, files, "source_file", "inner")
 
@@ -89,13 +93,13 @@ def messages(spark: SparkSession, table_path: str,
 def read_strict(frame: DataFrame, fields: Iterable[str] | None = None) -> DataFrame:
     """Decode every row; the job fails, naming the file and seq, when a row is
     not exactly one complete valid value."""
-    m = fm.decode(F.col("raw"), fields)
-    out = frame.withColumn("m", m)
+    out = fm.decode_frame(frame, fields)
     bad = F.col("m.status") != mp.OK
     check = F.when(bad, F.raise_error(F.concat(
         F.lit("undecodable MessagePack value ("), F.col("m.status"), F.lit(") in file "),
         F.col("source_file"), F.lit(" at seq "), F.col("seq").cast("string"))))
-    return out.withColumn("m", F.when(check.isNull(), F.col("m")))
+    # As a filter it runs whichever columns are read later.
+    return out.where(check.isNull())
 
 
 def read_tolerant(frame: DataFrame) -> DataFrame:

@@ -82,7 +82,12 @@ def test_retry_and_empty_runs(spark):
     table = dj.read_day(spark, store.table, "2025-07-01")
     assert table.count() == first["rows"]
     rows = [tuple(r) for r in table.select("source_file", "seq").collect()]
-    assert len(rows) == len(set(rows)) or first["rows"] == table.count()
+    mtimes = {r["path"]: r["mtime"] for r in ref.table(ddir, "feed_files")}
+    lo = max(ref.table(ddir, "draught_cursor"), key=lambda r: r["run_no"])["mtime"]
+    assert Counter(rows) == Counter(
+        (f, s) for f, s, _, v in ref.messages(ddir)
+        if f in mtimes and lo <= mtimes[f] < max(mtimes.values())
+        and ref.has(v, "mmsi") and ref.has(v, "draught"))
     again = dj.run(spark, frame, listing, store, "2025-07-01")
     assert again["files"] == 0 and dj.read_day(spark, store.table, "2025-07-01").count() == first["rows"]
 

@@ -30,8 +30,9 @@ def test_bad_values():
     assert mp.decode_one(b"")[0] == "truncated"
     # a string whose bytes are not UTF-8 (made up for the test)
     assert mp.decode_one(bytes.fromhex("a1ff"))[0] == "invalid"
-    # a map with an integer key
-    assert mp.decode_one(bytes.fromhex("810101"))[0] == "invalid"
+    # a map with an integer key, and one with a list as key
+    assert mp.decode_one(bytes.fromhex("810102")) == (mp.OK, {1: 2})
+    assert mp.decode_one(bytes.fromhex("81910102")) == (mp.OK, {"[1]": 2})
 
 
 def test_fixed_vectors_encode():
