@@ -34,6 +34,7 @@ from keelson.llm.components import components
 SHINGLE = 5
 PERCENT = 75
 ROWS, BANDS = 5, 18  # bands of minimum values, and as many of maximum values
+PARITY_WORDS = 16  # 64-bit words of a set's parity bits
 
 _WORDS = Cache(lambda word: xxhash.xxh64_intdigest(word), 400_000)
 
@@ -73,6 +74,14 @@ def signature_bands(hashes: np.ndarray, factors: np.ndarray, offsets: np.ndarray
     return band.view(np.int64)
 
 
+def parity_bits(hashes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of hashes falls on each bit. Two sets differ in at
+    least as many hashes as they do in bits."""
+    size = 64 * PARITY_WORDS
+    counts = np.bincount((hashes % np.uint64(size)).astype(np.int64), minlength=size)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _maps() -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(20)
     n = BANDS * ROWS
@@ -109,20 +118,22 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, hashes``: the full sets of the documents that ``nodes`` names by
-    ``node`` (a ``doc_id``) and ``doc_key``."""
+    """``node, hashes, parity``: the full sets of the documents that ``nodes``
+    names by ``node`` (a ``doc_id``) and ``doc_key``, with their parity bits."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                found = [shingles(text.as_py() or b"").view(np.int64) for text in part.column("text")]
+                found = [shingles(text.as_py() or b"") for text in part.column("text")]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(found, pa.list_(pa.int64()))],
-                    ["node", "hashes"])
+                    [part.column("doc_id"),
+                     pa.array([hashes.view(np.int64) for hashes in found], pa.list_(pa.int64())),
+                     pa.array([parity_bits(hashes) for hashes in found], pa.list_(pa.int64()))],
+                    ["node", "hashes", "parity"])
 
     named = nodes.select(F.col("node").alias("doc_id"), "doc_key").distinct()
     return (_texts(docs).join(named, ["doc_id", "doc_key"], "left_semi")
-            .mapInArrow(sets, "node long, hashes array<long>").dropDuplicates(["node"]))
+            .mapInArrow(sets, "node long, hashes array<long>, parity array<long>").dropDuplicates(["node"]))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -199,8 +210,9 @@ def _link(docs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _rarest(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """``shingle, node, n, component``: of each node's set of n shingles, those
-    of the rarest quarter that other ``nodes`` have too.
+    """``shingle, place, node, n, component, parity``: of each node's set of n
+    shingles, those of the rarest quarter that other ``nodes`` have too, with
+    their place in the order from rare to frequent.
 
     Sets above the threshold differ in less than a quarter of the larger one,
     so they share one of these. Documents that have only a common passage in
@@ -215,22 +227,37 @@ def _rarest(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     quarter = F.floor(F.col("n") * (100 - PERCENT) / 100) + 1
     return (shingles_.join(often, "shingle")
             .withColumn("own", own)
-            .withColumn("k", F.row_number().over(of_node.orderBy("found", "shingle")))
-            .where(F.col("own") + F.col("k") <= quarter)
-            .select("shingle", "node", "n", "component"))
+            .withColumn("place", F.col("own") + F.row_number().over(of_node.orderBy("found", "shingle")))
+            .where(F.col("place") <= quarter)
+            .select("shingle", "place", "node", "n", "component")
+            .join(sets.select("node", "parity"), "node"))
 
 
 def _across(rows: DataFrame) -> DataFrame:
     """Pairs (``a, b``) of nodes in different components that share a shingle.
-    Only nodes outside the shingle's largest component look for partners."""
+    Only nodes outside the shingle's largest component look for partners.
+
+    Sets of given sizes reach the threshold with ``common`` shingles in common.
+    The rarest of these has at least as many behind it in both sets, and the
+    parity bits differ in no more places than the sets may. Most documents that
+    are alike but below the threshold fail one of the two.
+    """
     largest = (rows.groupBy("shingle", "component").agg(F.count("*").alias("size"))
                .groupBy("shingle").agg(F.count("*").alias("parts"),
                                        F.max(F.struct("size", "component")).alias("top"))
                .where("parts > 1").select("shingle", F.col("top.component").alias("largest")))
     mixed = rows.join(largest, "shingle")
     few = mixed.where("component <> largest").select(
-        "shingle", F.col("node").alias("x"), F.col("n").alias("xn"), F.col("component").alias("xc"))
+        "shingle", F.col("node").alias("x"), F.col("n").alias("xn"), F.col("component").alias("xc"),
+        F.col("place").alias("x_place"), F.col("parity").alias("x_parity"))
+    total = F.col("n") + F.col("xn")
+    common = F.ceil(PERCENT * total / (100 + PERCENT))
+    differing = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("x_parity")[i]))
+                    for i in range(PARITY_WORDS))
     return (mixed.join(few, "shingle").where("component <> xc").where(_similar_size("n", "xn"))
+            .where(F.col("n") - F.col("place") + 1 >= common)
+            .where(F.col("xn") - F.col("x_place") + 1 >= common)
+            .where(differing <= total - 2 * common)
             .select(F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")).distinct())
 
 
