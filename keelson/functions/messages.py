@@ -237,6 +237,24 @@ def decode_text(raw: Column) -> Column:
     return decode_msgpack_text(raw)
 
 
+def set_fields(raw: Column, values: dict[str, Column]) -> Column:
+    """Encoded maps with each key of ``values`` set, in place where it stands
+    and appended otherwise; all other entries keep their bytes. A null leaves
+    the key as it is, and values other than maps stay unchanged."""
+    ship_package()
+
+    @F.arrow_udf(T.BinaryType())
+    def set_msgpack_fields(raws: pa.Array, rows: pa.Array) -> pa.Array:
+        out = []
+        for encoded, row in zip(raws.to_pylist(), rows.to_pylist()):
+            found = [(key, value) for key, value in row.items() if value is not None]
+            is_map = encoded[0] >> 4 == 8 or encoded[0] in (0xDE, 0xDF)
+            out.append(mp.map_with_fields(encoded, found) if is_map else encoded)
+        return pa.array(out, type=pa.binary())
+
+    return set_msgpack_fields(raw, F.struct(*[value.alias(key) for key, value in values.items()]))
+
+
 def decode_frame(df, fields: Iterable[str] | None = None, raw: str = "raw"):
     """``df`` with the decoded struct ``m`` appended, decoded batch by batch
     in ``mapInArrow``. Being opaque to the optimizer, it also keeps filters on
