@@ -21,17 +21,32 @@ EARTH_RADIUS_KM = 6371.0
 CELLS_PER_DEGREE = 8
 
 
-def positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``mmsi, t, lat, lon`` of every distinct position."""
-    msgs = feed.messages(spark, data_dir, fields=["type", "mmsi", "timestamp", "lat", "lon"])
+POSITION_KEYS = ["type", "mmsi", "timestamp", "lat", "lon"]
+
+
+def located(msgs: DataFrame) -> DataFrame:
+    """``mmsi, t, lat, lon, source_file, seq`` of the messages that count as
+    positions."""
     return (msgs.where(fm.cell("type")["int"].isin(*POSITION_TYPES))
             .select(of.vessel_id_number().alias("mmsi"),
                     fm.text_instant(fm.cell("timestamp")).alias("t"),
                     fm.as_number(fm.cell("lat")).alias("lat"),
-                    fm.as_number(fm.cell("lon")).alias("lon"))
+                    fm.as_number(fm.cell("lon")).alias("lon"), "source_file", "seq")
             .where("mmsi IS NOT NULL AND t IS NOT NULL")
-            .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
-            .distinct())
+            .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)))
+
+
+def latest(located: DataFrame) -> DataFrame:
+    """Each vessel's newest position; at equal times the last in input order."""
+    newest = F.max(F.struct("t", "source_file", "seq", "lat", "lon")).alias("p")
+    return located.groupBy("mmsi").agg(newest).select(
+        "mmsi", "p.t", "p.lat", "p.lon", "p.source_file", "p.seq")
+
+
+def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``mmsi, t, lat, lon`` of every distinct position."""
+    return (located(feed.messages(spark, data_dir, fields=POSITION_KEYS))
+            .select("mmsi", "t", "lat", "lon").distinct())
 
 
 def utc_day(t: str) -> Column:
