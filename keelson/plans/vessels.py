@@ -14,7 +14,6 @@ from keelson.functions import messages as fm
 from keelson.operators import fields as of
 from keelson.operators.indexing import dense_index
 from keelson.operators.ordering import nulls_last
-from keelson.operators.udfs import fold_by_key as fold
 from keelson.plans import feed
 from keelson.session import cache_rows, new_work_dir
 from keelson.sinks.msgpack_files import write_rolling
@@ -72,41 +71,17 @@ def vessel_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sorted_members(rows, "mmsi", "n_points", "points", ["source_file", "seq", "lat", "lon"])
 
 
-# Fold state: message count and the first and last message in input order.
-FOLD_STATE = ("n_messages bigint, first_file string, first_seq bigint, "
-              "last_file string, last_seq bigint")
-
-
-def _fold_zero() -> dict:
-    return {"n_messages": 0, "first_file": None, "first_seq": None,
-            "last_file": None, "last_seq": None}
-
-
-def _fold_row(state: dict, row: dict) -> dict:
-    here = (row["source_file"], int(row["seq"]))
-    return _fold_merge(state, {"n_messages": 1, "first_file": here[0], "first_seq": here[1],
-                               "last_file": here[0], "last_seq": here[1]})
-
-
-def _fold_merge(a: dict, b: dict) -> dict:
-    if not a["n_messages"]:
-        return dict(b)
-    if not b["n_messages"]:
-        return dict(a)
-    first = min((a["first_file"], a["first_seq"]), (b["first_file"], b["first_seq"]))
-    last = max((a["last_file"], a["last_seq"]), (b["last_file"], b["last_seq"]))
-    return {"n_messages": int(a["n_messages"]) + int(b["n_messages"]),
-            "first_file": first[0], "first_seq": int(first[1]),
-            "last_file": last[0], "last_seq": int(last[1])}
-
-
 def fold_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keyed fold per vessel (partial per partition, then combined per key):
-    message count and first and last message in input order. Python file
-    names compare by code point, like Spark's string order."""
-    msgs = feed.messages(spark, data_dir, fields=["mmsi"]).select(
-        of.vessel_id_text().alias("mmsi"), "source_file", "seq")
-    return fold(msgs, "mmsi", _fold_zero, _fold_row, _fold_merge, FOLD_STATE)
+    """Per vessel, its message count and first and last message in input
+    order. These are built-in aggregates, combined in each partition first;
+    ``operators.udfs.fold_by_key`` takes folds that no expression can state."""
+    here = F.struct("source_file", "seq")
+    return (feed.messages(spark, data_dir, fields=["mmsi"])
+            .groupBy(of.vessel_id_text().alias("mmsi"))
+            .agg(F.count("*").alias("n_messages"), F.min(here).alias("a"), F.max(here).alias("b"))
+            .select("mmsi", "n_messages", F.col("a.source_file").alias("first_file"),
+                    F.col("a.seq").alias("first_seq"), F.col("b.source_file").alias("last_file"),
+                    F.col("b.seq").alias("last_seq")))
 
 
 def group_by_vessel_job(spark: SparkSession, data_dir: str) -> DataFrame:

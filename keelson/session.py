@@ -11,8 +11,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast; beyond it joins shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest cached size a side may have to be broadcast; beyond it joins shuffle.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,16 +49,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only when a count
-    shows it holds at most ``max_rows`` rows; otherwise a shuffle join.
+def join_checked(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its cached
+    rows take at most ``BROADCAST_MAX_BYTES``; otherwise a shuffle join.
 
     ``small`` should be cheap to evaluate (an aggregate or a listing); it is
-    kept (``keep``) so that the count and the join see the same rows.
+    kept (``keep``) so that its measured size is that of the rows joined.
     """
     small = keep(small)
-    if small._keelson_rows <= max_rows:
+    size = small._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= BROADCAST_MAX_BYTES:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 

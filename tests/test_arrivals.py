@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelson.functions import msgpack as mp
+from keelson.operators import udfs
 from keelson.plans import draught as dj
 from keelson.plans import feed, fields, reading, weather
 from keelson.sources import messages as sm
@@ -113,3 +114,11 @@ def test_selected_paths_reach_the_scan(spark, growing):
     files = feed.listing(spark, growing).where(F.col("path") == "a").select("path")
     plan = sm.restrict_to_files(feed.frame(spark, growing), files)._jdf.queryExecution().toString()
     assert "GreaterThanOrEqual(source_file,a)" in plan
+
+
+def test_fold_with_user_functions(spark):
+    rows = spark.createDataFrame([("a", 2), ("b", 5), ("a", 3), (None, 7)], "k string, x long").repartition(3)
+    out = udfs.fold_by_key(rows, "k", lambda: {"product": 1},
+                           lambda state, row: {"product": state["product"] * row["x"]},
+                           lambda a, b: {"product": a["product"] * b["product"]}, "product long")
+    assert {r["k"]: r["product"] for r in out.collect()} == {"a": 6, "b": 5, None: 7}

@@ -8,6 +8,7 @@ import pytest
 
 import model as ref
 from conftest import data_root
+from keelson import session
 from keelson.operators import weather as ow
 from keelson.plans import weather as pw
 
@@ -170,3 +171,12 @@ def test_weather_job_writes_enriched_maps(spark):
     for raw in written[:50]:
         status, m = mp.decode_one(raw)
         assert status == "ok" and list(m)[-7:] == keys
+
+
+def test_cells_too_large_to_broadcast(spark, small_dir, monkeypatch):
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    broadcast = pw.enrich_weather(spark, small_dir)
+    monkeypatch.setattr(session, "BROADCAST_MAX_BYTES", 0)
+    shuffled = pw.enrich_weather(spark, small_dir)
+    assert "strategy=broadcast" in plan(broadcast) and "strategy=broadcast" not in plan(shuffled)
+    assert sorted(map(str, shuffled.collect())) == sorted(map(str, broadcast.collect()))
