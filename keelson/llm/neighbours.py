@@ -1,19 +1,20 @@
-"""Approximate nearest neighbours on a neighbour graph built by NN-descent.
+"""Exact nearest neighbours, by comparing every query with every vector.
 
-Each vector starts with neighbours found among the vectors that share one of
-its nearest pivots. Then Spark joins bring every vector together with its
-neighbours' neighbours: pairs that are closer than the known ones replace
-them, round by round. A query walks the graph greedily: it looks at the
-neighbours of the best vectors found so far until none is closer.
+Queries go to all tasks in shares of bounded size, and each task compares its
+vectors with a share by matrix products. A product gives a squared distance up
+to a known rounding error; every pair that could be among the nearest within
+that error is measured again from the differences of its components, in double
+precision. So neither the number of vectors nor their lengths change what is
+found. The work grows with queries times vectors.
 
-Equal vectors are one node, so a vector that occurs a million times is one
-point of the graph. Distances between candidates use half precision on the
-way; results are measured on the original vectors in double precision.
+Equal vectors are one point, so a vector that occurs a million times is
+compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,174 +24,112 @@ from pyspark.sql import functions as F
 from keelson import session
 from keelson.llm import tables
 
-DEGREE = 16      # neighbours kept per vector
-REACH = 24       # neighbours compared with each other in a round
-ROUNDS = 2
-LEAF = 400       # vectors compared with each other at the start
-BEAM = 32        # best vectors a query keeps in view
-MAX_PIVOTS = 4096
+SHARE_BYTES = 64 << 20  # queries sent to the tasks at a time
+TILE = 2048             # vectors and queries in one matrix product
 
 
-def nodes(embeddings: DataFrame, members: int = 11) -> DataFrame:
-    """``node, embedding, ids``: one row per distinct vector, with the smallest
-    ``vec_id`` as ``node`` and its ``members`` smallest ids.
-
-    Rows without an id, null and zero vectors, vectors with null or non-finite
-    components, and vectors of another length than most take no part.
-    """
+def usable(embeddings: DataFrame) -> DataFrame:
+    """The rows that take part: not those without an id, null and zero vectors,
+    vectors with null or non-finite components, and vectors of another length
+    than most."""
     value = F.transform("embedding", lambda x: x.cast("double"))
     good = (F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
             & F.exists(value, lambda x: x != 0))
-    rows = embeddings.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & good)
+    rows = embeddings.where(F.col("vec_id").isNotNull() & good)
     length = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    same = rows.where(F.size("embedding") == (length["n"] if length else 0)).distinct()
+    return rows.where(F.size("embedding") == (length["n"] if length else 0))
+
+
+def nodes(rows: DataFrame, members: int = 11) -> DataFrame:
+    """``node, embedding, ids``: one row per distinct vector, with the smallest
+    ``vec_id`` as ``node`` and its ``members`` smallest ids."""
     first = Window.partitionBy("embedding").orderBy("vec_id")
-    return (same.withColumn("k", F.row_number().over(first)).where(F.col("k") <= members)
+    return (rows.select("vec_id", "embedding").distinct()
+            .withColumn("k", F.row_number().over(first)).where(F.col("k") <= members)
             .groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
             .select(F.get("ids", 0).alias("node"), "embedding", "ids"))
 
 
-def distance(a: Column, b: Column) -> Column:
-    """Euclidean distance in double precision."""
-    squares = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double"))
-                         * (x.cast("double") - y.cast("double")))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, x: total + x))
-
-
-def _pairs(groups: DataFrame, keep: int) -> DataFrame:
-    """Compare all vectors of each row's list ``group`` of (``node``, ``v``) and
-    return each one's ``keep`` nearest: ``a, b, d``. Lists are of bounded
-    length."""
-    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("group")
-            for i in range(len(lists)):
-                group = lists[i].values
-                if len(group) < 2:
-                    continue
-                ids = group.field("node").to_numpy()
-                x = np.frombuffer(b"".join(group.field("v").to_pylist()), np.float16)
-                x = x.reshape(len(ids), -1).astype(np.float32)
-                norms = (x * x).sum(1)
-                d = norms[:, None] + norms - 2 * (x @ x.T)
-                np.fill_diagonal(d, np.inf)
-                k = min(keep, len(ids) - 1)
-                best = np.argpartition(d, k - 1, axis=1)[:, :k]
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of one length as rows in double precision."""
+    flat = vectors.flatten() if isinstance(vectors, pa.Array) else vectors.combine_chunks().flatten()
+    return flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+
+
+class Nearest:
+    """The ``k`` nearest nodes seen so far of each query, ties by node."""
+
+    def __init__(self, q: np.ndarray, k: int):
+        self.q, self.k = q, k
+        self.squares = (q * q).sum(1)
+        self.d = np.full((len(q), k), np.nan)  # squared; NaN: none yet, sorts last
+        self.node = np.zeros((len(q), k), np.int64)
+
+    def add(self, node: np.ndarray, x: np.ndarray) -> None:
+        squares = (x * x).sum(1)
+        for at in range(0, len(self.q), TILE):
+            self._compare(slice(at, at + TILE), node, x, squares)
+
+    def _compare(self, part: slice, node: np.ndarray, x: np.ndarray, squares: np.ndarray) -> None:
+        q = self.q[part]
+        scale = self.squares[part, None] + squares
+        about = scale - 2 * (q @ x.T)
+        error = scale * (4 * (x.shape[1] + 4) * np.finfo(np.float64).eps)
+        limit = self.d[part, -1]
+        if np.isnan(limit).any() and len(node) >= self.k:
+            limit = np.fmin(limit, np.partition(about + error, self.k - 1, axis=1)[:, self.k - 1])
+        row, column = np.nonzero(~(about - error > limit[:, None]))
+        step = max(1, (4 << 20) // x.shape[1])
+        for at in range(0, len(row), step):
+            r, c = row[at:at + step], column[at:at + step]
+            self._keep(r + part.start, node[c], ((q[r] - x[c]) ** 2).sum(1))
+
+    def _keep(self, row: np.ndarray, node: np.ndarray, d: np.ndarray) -> None:
+        changed = np.unique(row)
+        rows = np.concatenate([np.repeat(changed, self.k), row])
+        ds = np.concatenate([self.d[changed].ravel(), d])
+        ids = np.concatenate([self.node[changed].ravel(), node])
+        order = np.lexsort((ids, ds, rows))
+        starts = np.searchsorted(rows[order], changed)
+        best = order[starts[:, None] + np.arange(self.k)]
+        self.d[changed], self.node[changed] = ds[best], ids[best]
+
+
+def search(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``query, node, d``: the ``k`` nearest of ``points`` (``node, embedding``)
+    for each of ``queries`` (``query, embedding``), by Euclidean distance."""
+    size = queries.agg(F.sum(F.size("embedding") * 8)).first()[0] or 0
+    shares = size // SHARE_BYTES + 1
+    found = []
+    for share in range(shares):
+        asked = queries.where(F.pmod(F.xxhash64("query"), F.lit(shares)) == share).toArrow()
+        if not asked.num_rows:
+            continue
+        shared = points.sparkSession.sparkContext.broadcast(
+            (asked["query"].to_numpy(), matrix(asked["embedding"])))
+
+        def compare(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            query, q = shared.value
+            best = Nearest(q, k)
+            for batch in batches:
+                for at in range(0, batch.num_rows, TILE):
+                    part = batch.slice(at, TILE)
+                    best.add(part.column("node").to_numpy(), matrix(part.column("embedding")))
+            for at in range(0, len(query), 10_000):
+                d = best.d[at:at + 10_000]
+                row, column = np.nonzero(~np.isnan(d))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(ids, k)), pa.array(ids[best].ravel()),
-                     pa.array(np.maximum(np.take_along_axis(d, best, 1), 0).ravel())],
-                    ["a", "b", "d"])
-
-    return groups.select("group").mapInArrow(_joined(nearest), "a long, b long, d float")
-
-
-def _joined(make: Callable) -> Callable:
-    """Gather many small batches into fewer large ones."""
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, n = [], 0
-        for batch in make(batches):
-            waiting.append(batch)
-            n += batch.num_rows
-            if n >= 100_000:
-                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-                waiting, n = [], 0
-        if waiting:
-            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-    return gathered
-
-
-def _closest(links: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest different ``b`` of each ``a``."""
-    order = Window.partitionBy("a").orderBy("d", "b")
-    return (links.groupBy("a", "b").agg(F.min("d").alias("d"))
-            .withColumn("k", F.row_number().over(order)).where(F.col("k") <= k).drop("k"))
-
-
-def halved(vectors: DataFrame) -> DataFrame:
-    """``node, v``: the vectors in half precision, scaled to keep their range."""
-    top = vectors.agg(F.max(F.array_max(F.transform("embedding", lambda x: F.abs(x))))).first()[0]
-    scale = 100.0 / top if top else 1.0
-
-    def half(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            v = [(x.values.to_numpy(zero_copy_only=False).astype(np.float64) * scale)
-                 .astype(np.float16).tobytes() for x in batch.column("embedding")]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(v, pa.binary())],
-                                             ["node", "v"])
-
-    return vectors.select("node", "embedding").mapInArrow(half, "node long, v binary")
-
-
-def first_links(vectors: DataFrame, n: int) -> DataFrame:
-    """Each vector's nearest ones among those that share one of its two nearest
-    pivots. Pivots are chosen by hash; crowded ones are split by hash too."""
-    pivots = vectors.orderBy(F.xxhash64("node")).limit(max(1, min(MAX_PIVOTS, n // LEAF))).collect()
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        np.stack([np.frombuffer(p["v"], np.float16) for p in pivots]).astype(np.float32))
-
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        p = shared.value
-        norms, k = (p * p).sum(1), min(2, len(p))
-        for batch in batches:
-            for start in range(0, batch.num_rows, 2000):
-                part = batch.slice(start, 2000)
-                x = np.frombuffer(b"".join(part.column("v").to_pylist()), np.float16)
-                x = x.reshape(part.num_rows, -1).astype(np.float32)
-                near = np.argpartition(norms - 2 * (x @ p.T), k - 1, axis=1)[:, :k]
-                rows = pa.array(np.repeat(np.arange(part.num_rows), k))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("node").take(rows), part.column("v").take(rows),
-                     pa.array(near.ravel().astype(np.int32))], ["node", "v", "pivot"])
-
-    dealt = tables.materialise(vectors.mapInArrow(assign, "node long, v binary, pivot int"), "pivots")
-    parts = dealt.groupBy("pivot").agg(F.ceil(F.count("*") / (2 * LEAF)).alias("parts"))
-    groups = (dealt.join(F.broadcast(parts), "pivot")  # one row per pivot, MAX_PIVOTS at most
-              .groupBy("pivot", F.pmod(F.xxhash64("node"), "parts").alias("part"))
-              .agg(F.collect_list(F.struct("node", "v")).alias("group")))
-    return _closest(_pairs(groups, DEGREE), DEGREE)
-
-
-def build_graph(vectors: DataFrame) -> DataFrame:
-    """``a, b, d``: about the ``DEGREE`` nearest ``b`` of every node ``a``."""
-    n = vectors.count()
-    links = tables.materialise(first_links(vectors, n), "graph")
-    for _ in range(ROUNDS):
-        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"))
-        around = (_closest(both, REACH).select("a", F.col("b").alias("node"))
-                  .join(vectors, "node").groupBy("a")
-                  .agg(F.collect_list(F.struct("node", "v")).alias("group")))
-        found = _pairs(around, 5)
-        links = tables.materialise(_closest(links.union(found), DEGREE), "graph")
-    return links
-
-
-def search(points: DataFrame, graph: DataFrame, queries: DataFrame, max_steps: int = 12) -> DataFrame:
-    """Greedy search from each query's own node: ``query, node, d`` for the
-    ``BEAM`` nearest nodes found. ``queries`` has ``query, node, q`` (the
-    vector); a step follows the links of the best eight nodes not yet followed,
-    and the search ends when no query has such a node in view."""
-    both = tables.materialise(_closest(
-        graph.union(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "d")), 2 * DEGREE)
-        .select("a", "b"), "search-graph")
-    asked = queries.select("query", "q")
-    view = queries.select("query", "node", F.lit(0.0).alias("d"), F.lit(False).alias("followed"))
-    nearest = Window.partitionBy("query").orderBy("d", "node")
-    waiting = Window.partitionBy("query", "followed").orderBy("d", "node")
-    for _ in range(max_steps):
-        ranked = view.withColumn("turn", ~F.col("followed") & (F.row_number().over(waiting) <= 8))
-        ranked = tables.materialise(ranked, "search")
-        if ranked.where("turn").isEmpty():
-            break
-        seen = ranked.select("query", "node", "d", (F.col("followed") | F.col("turn")).alias("followed"))
-        reached = (ranked.where("turn").select("query", F.col("node").alias("a")).join(both, "a")
-                   .select("query", F.col("b").alias("node")).distinct()
-                   .join(ranked.select("query", "node"), ["query", "node"], "left_anti")
-                   .join(points.select("node", "embedding"), "node").join(asked, "query")
-                   .select("query", "node", distance(F.col("q"), F.col("embedding")).alias("d"),
-                           F.lit(False).alias("followed")))
-        view = (seen.union(reached).withColumn("k", F.row_number().over(nearest))
-                .where(F.col("k") <= BEAM).drop("k"))
-    return view.select("query", "node", "d")
+                    [pa.array(query[at + row]), pa.array(best.node[at + row, column]),
+                     pa.array(np.sqrt(d[row, column]))], ["query", "node", "d"])
+
+        near = points.select("node", "embedding").mapInArrow(compare, "query long, node long, d double")
+        order = Window.partitionBy("query").orderBy("d", "node")
+        found.append(tables.materialise(
+            near.withColumn("k", F.row_number().over(order)).where(F.col("k") <= k).drop("k"), "nearest"))
+        shared.destroy()
+    if not found:
+        return queries.select("query", F.col("query").alias("node"), F.lit(0.0).alias("d")).limit(0)
+    return reduce(DataFrame.union, found)
 
 
 def nearest(embeddings: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
@@ -201,16 +140,13 @@ def nearest(embeddings: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     count once; tables without a usable vector give no rows.
     """
     session.ship_package(embeddings.sparkSession)
-    points = tables.materialise(nodes(embeddings, k + 1), "points")
-    asked = embeddings.where(is_query).select(F.col("vec_id").alias("query"), "embedding").distinct()
+    rows = usable(embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding",
+                                    is_query.alias("asked")))
+    points = tables.materialise(nodes(rows, k + 1), "points")
     queries = tables.materialise(
-        asked.join(points, "embedding").select("query", "node", F.col("embedding").alias("q")),
-        "queries")
-    if queries.isEmpty():
-        found = queries.select("query", "node", F.lit(0.0).alias("d"))
-    else:
-        vectors = tables.materialise(halved(points), "half-vectors")
-        found = search(points, build_graph(vectors), queries)
+        rows.where("asked").select(F.col("vec_id").alias("query"), "embedding").distinct(), "queries")
+    # One more than asked for: a query's own vector is among the points.
+    found = search(points, queries, k + 1)
     order = Window.partitionBy("query").orderBy("d", "vec_id")
     return (found.join(points.select("node", "ids"), "node")
             .select("query", "d", F.explode("ids").alias("vec_id")).where("vec_id <> query")
