@@ -4,11 +4,14 @@ The lines of a document form a sequence of line names. Prefix doubling names
 the 2, 4, 8, ... lines that start at each line, each from two names of half
 the length, so positions with equal names continue alike, as neighbours in a
 suffix array do. Any run of m lines is then named by the two blocks of 2^k
-lines (2^k <= m) at its start and its end. Positions whose next ``min_words``
-words have one name form an interval of suffixes with a common prefix of that
-length. The first of an interval stays, every later copy goes; overlapping
-copies join into maximal runs, so a repeated passage goes as a whole however
-long it is. Doubling ends at ``min_words`` lines, as each line has a word.
+lines (2^k <= m) at its start and its end.
+
+Two kinds of runs are compared: the shortest with ``min_words`` words that
+starts at a line, and the shortest that ends at one. The first place of a run
+stays, every later copy goes. Each line of a longer repeated passage lies in
+such a run within the passage: one from the passage's start, or one that ends at
+the line. So a passage goes as a whole, however long it is and however short its
+last lines are. Doubling ends at ``min_words`` lines, as each line has a word.
 
 Everything is built from Spark column functions. The only rows that meet by
 content are counted with partial aggregates first, so a passage found in a
@@ -26,8 +29,8 @@ MIN_WORDS = 50
 
 
 def suffix_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per line that has at least ``min_words`` words from its start on: the
-    shortest run of whole lines that holds them, and its name.
+    """The shortest runs of whole lines with at least ``min_words`` words that
+    start or end at each line, and their names; each run once.
 
     Columns: ``doc_id, doc_key, first_line, last_line, name``. Blank lines
     are passed over.
@@ -43,7 +46,7 @@ def suffix_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
              .dropDuplicates(["doc_id", "doc_key", "pos"]))
     in_doc = Window.partitionBy("doc_id", "doc_key")
     ended = F.sum("n_words").over(in_doc.orderBy("pos").rowsBetween(Window.unboundedPreceding, 0))
-    named = lines.withColumn("at", ended - F.col("n_words"))
+    named = lines.withColumn("ended", ended).withColumn("at", F.col("ended") - F.col("n_words"))
     order = in_doc.orderBy("at")
     levels = max(min_words - 1, 1).bit_length()
     named = named.withColumns({"head0": F.col("line"), "tail0": F.col("line")})
@@ -52,18 +55,30 @@ def suffix_blocks(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         named = named.withColumns({
             f"head{k}": F.xxhash64(f"head{k - 1}", F.lead(f"head{k - 1}", half).over(order)),
             f"tail{k}": F.xxhash64(F.lag(f"tail{k - 1}", half).over(order), f"tail{k - 1}")})
-    # The lines that start within min_words words of this one's start.
-    run = order.rangeBetween(0, min_words - 1)
+    heads = F.array(*[f"head{k}" for k in range(levels)])
+    tails = F.array(*[f"tail{k}" for k in range(levels)])
+    # The lines that start within min_words words of this one's start, and
+    # those that end within min_words words of its end.
+    ahead = order.rangeBetween(0, min_words - 1)
+    back = in_doc.orderBy("ended").rangeBetween(1 - min_words, 0)
+
+    def block(run, first_line, last_line, first_heads, last_tails):
+        return F.struct(first_line.alias("first_line"), last_line.alias("last_line"),
+                        F.count("*").over(run).alias("m"), F.sum("n_words").over(run).alias("words"),
+                        first_heads.alias("heads"), last_tails.alias("tails"))
+
+    pos = F.col("pos")
     named = named.select(
-        "doc_id", "doc_key", F.col("pos").alias("first_line"),
-        F.last("pos").over(run).alias("last_line"), F.count("*").over(run).alias("m"),
-        F.sum("n_words").over(run).alias("run_words"),
-        F.array(*[f"head{k}" for k in range(levels)]).alias("heads"),
-        F.last(F.array(*[f"tail{k}" for k in range(levels)])).over(run).alias("tails"))
-    level = F.floor(F.log2("m")).cast("int")
-    return (named.where(F.col("run_words") >= min_words)
-            .select("doc_id", "doc_key", "first_line", "last_line",
-                    F.xxhash64("m", F.get("heads", level), F.get("tails", level)).alias("name")))
+        "doc_id", "doc_key", "n_words",
+        block(ahead, pos, F.last("pos").over(ahead), heads, F.last(tails).over(ahead)).alias("ahead"),
+        block(back, F.first("pos").over(back), pos, F.first(heads).over(back), tails).alias("back"))
+    # A run that needs its last line is the shortest from its start already.
+    runs = F.array(F.when(F.col("ahead.words") >= min_words, F.col("ahead")),
+                   F.when(F.col("back.words") - F.col("n_words") >= min_words, F.col("back")))
+    level = F.floor(F.log2("r.m")).cast("int")
+    return (named.select("doc_id", "doc_key", F.explode(runs).alias("r")).where("r IS NOT NULL")
+            .select("doc_id", "doc_key", "r.first_line", "r.last_line",
+                    F.xxhash64("r.m", F.get("r.heads", level), F.get("r.tails", level)).alias("name")))
 
 
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

@@ -75,22 +75,41 @@ def test_later_copies_of_long_runs_go(spark):
     assert line_runs.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_repeated_passage_goes_to_its_last_line(spark):
+    # Made-up lines of 60, 10, 10 and 10 words, and of 10, 45 and 10.
+    line = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    tail = [line("a", 60), line("b", 10), line("c", 10), line("d", 10)]
+    middle = [line("e", 10), line("f", 45), line("g", 10)]
+    texts = [(1, "\n".join([*tail, "x", *middle, "y"])), (2, "\n".join(["new", *tail, "end"])),
+             (3, "\n".join(["more", *middle, "last"])), (4, "\n".join([*tail[1:], "short"]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    out = {r["doc"]["doc_id"]: r["text"] for r in line_runs.remove_repeats(docs).collect()}
+    assert out == {1: texts[0][1], 2: "new\nend", 3: "more\nlast", 4: texts[3][1]}
+
+
 def brute_removed(texts, min_words):
-    """Line numbers that go per document, by trying every start."""
-    seen, gone = set(), {}
+    """Line numbers that go per document: every start is compared with all
+    earlier places that begin alike, as far as both go on alike."""
+    places, gone, docs = {}, {}, {}
     for doc_id, text in sorted(texts.items()):
-        lines = [(i, x) for i, x in enumerate((text or "").split("\n")) if WORD.search(x)]
-        gone[doc_id] = set()
+        lines = [(i, x, len(WORD.findall(x))) for i, x in enumerate((text or "").split("\n"))
+                 if WORD.search(x)]
+        docs[doc_id], gone[doc_id] = lines, set()
         for a in range(len(lines)):
             n = b = 0
             while n < min_words and a + b < len(lines):
-                n += len(WORD.findall(lines[a + b][1]))
+                n += lines[a + b][2]
                 b += 1
-            if n >= min_words:
-                run = tuple(x for _, x in lines[a:a + b])
-                if run in seen:
-                    gone[doc_id].update(range(lines[a][0], lines[a + b - 1][0] + 1))
-                seen.add(run)
+            if n < min_words:
+                continue
+            earlier = places.setdefault(tuple(x for _, x, _ in lines[a:a + b]), [])
+            for other, p in earlier:
+                k = b
+                while (a + k < len(lines) and p + k < len(docs[other])
+                       and lines[a + k][1] == docs[other][p + k][1]):
+                    k += 1
+                gone[doc_id].update(range(lines[a][0], lines[a + k - 1][0] + 1))
+            earlier.append((doc_id, a))
     return gone
 
 
