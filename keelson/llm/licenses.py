@@ -5,8 +5,8 @@ runs of the licence templates. A match at document word p and template word t
 votes for the diagonal p - t: a place where the whole template would start.
 A template found word for word has all its votes on one diagonal; with words
 added or left out the votes lie on neighbouring diagonals, which are merged.
-A merged span counts when enough of the template's runs were found in it; short
-templates, where one word makes another licence, need all.
+A merged span counts when enough of the template's runs were found in it, and
+all runs of the words that tell its licence from others.
 
 Everything is built from Spark column functions. The templates are a small
 table fixed in this file, so their join is a broadcast.
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from keelson.llm import tables
 
 GRAM = 3
-SHORT = 8  # templates with fewer runs than this must be found whole
 NOT_A_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 # Short phrases count only where all their words stand in a row.
 PHRASES = {
@@ -28,38 +27,86 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Usual wordings of public licences and of notices that name them.
+# Longer texts of public licences and notices, each with the words in it that
+# tell the licence from others (none: the whole text does).
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this "
             "software and associated documentation files to deal in the software without "
-            "restriction"),
+            "restriction", ""),
     ("apache-2", "you may not use this file except in compliance with the license you may obtain "
-                 "a copy of the license at"),
+                 "a copy of the license at", ""),
     ("bsd", "redistribution and use in source and binary forms with or without modification are "
-            "permitted provided that the following conditions are met"),
-    ("gpl-3", "gnu general public license version 3"),
-    ("gpl-2", "gnu general public license version 2"),
+            "permitted provided that the following conditions are met", ""),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public "
-            "license as published by the free software foundation"),
-    ("lgpl", "gnu lesser general public license"),
-    ("agpl", "gnu affero general public license"),
-    ("mpl-2", "mozilla public license version 2"),
-    ("cc-by", "licensed under a creative commons attribution license"),
-    ("cc-by-sa", "licensed under cc by sa"),
-    ("cc0", "cc0 1 0 universal public domain dedication"),
+            "license as published by the free software foundation", "the gnu general public license"),
 ]
+# Wordings that name a licence: each word of them counts.
+NAMES = {
+    "mit": ["the mit license mit", "mit license copyright", "licensed under the mit",
+            "spdx license identifier mit"],
+    "apache-2": ["apache license 2 0", "apache license v2", "apache license v 2", "apache 2 0 license",
+                 "spdx license identifier apache 2 0"],
+    "bsd": ["bsd 2 clause", "bsd 3 clause", "a bsd style license", "under the bsd license"],
+    "gpl-3": ["gnu general public license version 3", "gnu general public license v3",
+              "gnu general public license v 3", "gnu gpl version 3", "gnu gpl v3",
+              "gnu general public license as published by the free software foundation either version 3",
+              "gnu general public license as published by the free software foundation version 3",
+              "spdx license identifier gpl 3 0"],
+    "gpl-2": ["gnu general public license version 2", "gnu general public license v2",
+              "gnu general public license v 2", "gnu gpl version 2", "gnu gpl v2",
+              "gnu general public license as published by the free software foundation either version 2",
+              "gnu general public license as published by the free software foundation version 2",
+              "spdx license identifier gpl 2 0"],
+    "lgpl": ["gnu lesser general public license", "gnu library general public license",
+             "spdx license identifier lgpl"],
+    "agpl": ["gnu affero general public license", "spdx license identifier agpl"],
+    "mpl-2": ["mozilla public license version 2", "mozilla public license v 2",
+              "mozilla public license v2", "mozilla public license 2 0", "spdx license identifier mpl 2 0"],
+    "cc0": ["cc0 1 0 universal", "spdx license identifier cc0",
+            "waived all copyright and related or neighboring rights"],
+    # What follows tells these two from the licences with further conditions.
+    "cc-by": [f"{name} {end}" for end in ("1", "2", "3", "4", "license")
+              for name in ("creative commons attribution", "cc by", "creativecommons org licenses by")],
+    "cc-by-nc": [f"{name} {end}" for end in ("1", "2", "3", "4", "license")
+                 for name in ("creative commons attribution noncommercial",
+                              "creative commons attribution non commercial",
+                              "creativecommons org licenses by nc")],
+    "cc-by-sa": ["creative commons attribution sharealike", "creative commons attribution share alike",
+                 "cc by sa", "creativecommons org licenses by sa"],
+    "cc-by-nd": ["creative commons attribution noderivatives", "creative commons attribution noderivs",
+                 "creative commons attribution no derivative", "cc by nd",
+                 "creativecommons org licenses by nd"],
+    "cc-by-nc-sa": ["creative commons attribution noncommercial sharealike",
+                    "creative commons attribution noncommercial share alike",
+                    "creative commons attribution non commercial share alike",
+                    "cc by nc sa", "creativecommons org licenses by nc sa"],
+    "cc-by-nc-nd": ["creative commons attribution noncommercial noderivatives",
+                    "creative commons attribution noncommercial noderivs",
+                    "creative commons attribution noncommercial no derivative",
+                    "creative commons attribution non commercial no derivative",
+                    "cc by nc nd", "creativecommons org licenses by nc nd"],
+}
 
 
 def template_grams(spark) -> DataFrame:
-    """``template, label, exact, n_grams, t, gram``: each run of three words of
-    each template, at most a few hundred rows."""
-    rows = [(i, label, exact, text) for i, (label, text, exact) in enumerate(
-        [(label, phrase, True) for phrase, label in PHRASES.items()]
-        + [(label, text, False) for label, text in TEMPLATES])]
-    table = spark.createDataFrame(rows, "template int, label string, exact boolean, text string")
+    """``template, label, exact, n_grams, n_telling, t, gram, telling``: each run
+    of three words of each template, and whether it must be found; at most a few
+    hundred rows."""
+    texts = ([(label, phrase, phrase, True) for phrase, label in PHRASES.items()]
+             + [(label, name, name, False) for label, names in NAMES.items() for name in names]
+             + [(*template, False) for template in TEMPLATES])
+    rows = []
+    for i, (label, text, telling, exact) in enumerate(texts):
+        first = len(text[:text.index(telling)].split())
+        n_telling = max(len(telling.split()) - GRAM + 1, 0)
+        rows.append((i, label, exact, text, first, n_telling))
+    table = spark.createDataFrame(rows, "template int, label string, exact boolean, text string, "
+                                        "first int, n_telling int")
     return (table.withColumn("w", F.split("text", " "))
             .select("template", "label", "exact", (F.size("w") - GRAM + 1).alias("n_grams"),
-                    F.posexplode(_grams()).alias("t", "gram")))
+                    "n_telling", "first", F.posexplode(_grams()).alias("t", "gram"))
+            .withColumn("telling", (F.col("t") >= F.col("first"))
+                        & (F.col("t") < F.col("first") + F.col("n_telling"))).drop("first"))
 
 
 def _grams():
@@ -83,16 +130,18 @@ def find_spans(docs: DataFrame, min_coverage: float = 0.6, max_gap: int = 3) ->
     its length), ``coverage``.
 
     Diagonals up to ``max_gap`` apart are merged. A phrase needs all its runs
-    on one diagonal, a template ``min_coverage`` of its runs, all if it is short.
+    on one diagonal, a template ``min_coverage`` of its runs and all telling ones.
     """
     votes = (doc_words(docs).select("doc_id", "doc_key", F.posexplode(_grams()).alias("p", "gram"))
              .join(F.broadcast(template_grams(docs.sparkSession)), "gram")
-             .select("doc_id", "doc_key", "template", "label", "exact", "n_grams", "p", "t")
+             .select("doc_id", "doc_key", "template", "label", "exact", "n_grams", "n_telling",
+                     "telling", "p", "t")
              .distinct()  # a repeated row votes once
              .withColumn("diagonal", F.col("p") - F.col("t")))
-    owner = ["doc_id", "doc_key", "template", "label", "exact", "n_grams"]
+    owner = ["doc_id", "doc_key", "template", "label", "exact", "n_grams", "n_telling"]
     lines = votes.groupBy(*owner, "diagonal").agg(
-        F.collect_set("t").alias("ts"), F.min("p").alias("first_word"),
+        F.collect_set("t").alias("ts"), F.collect_set(F.when(F.col("telling"), F.col("t"))).alias("told"),
+        F.min("p").alias("first_word"),
         (F.max("p") + GRAM - 1).alias("last_word"))
     along = Window.partitionBy(*owner).orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along)
@@ -101,11 +150,11 @@ def find_spans(docs: DataFrame, min_coverage: float = 0.6, max_gap: int = 3) ->
              .withColumn("span", F.sum("opens").over(along))
              .groupBy(*owner, "span")
              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("ts")))).alias("n_found"),
+                 F.size(F.array_distinct(F.flatten(F.collect_list("told")))).alias("n_told"),
                   F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")))
     coverage = F.col("n_found") / F.col("n_grams")
     return (spans.withColumn("coverage", coverage)
-            .where(coverage >= F.when(F.col("exact") | (F.col("n_grams") < SHORT), 1.0)
-                   .otherwise(min_coverage))
+            .where((coverage >= min_coverage) & (F.col("n_told") == F.col("n_telling")))
             .select("doc_id", "doc_key", "label", "exact", "first_word", "last_word", "coverage"))
 
 

@@ -165,3 +165,37 @@ def test_changed_notices_and_odd_rows(spark):
     for doc_id, text in texts:
         assert tuple(by_id[doc_id])[1:6] == notices(text)
     assert licenses.scan(docs.limit(0)).count() == 0
+
+
+def test_published_notices(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of "
+           "the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+           "or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons {} License."
+    texts = [
+        ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a "
+                  "copy of the MPL was not distributed with this file, You can obtain one at "
+                  "http://mozilla.org/MPL/2.0/."),
+        ("cc-by", cc.format("Attribution 4.0 International")),
+        ("cc-by-sa", cc.format("Attribution-ShareAlike 4.0 International")),
+        ("cc-by-sa", cc.format("Attribution-Share Alike 3.0 Unported")),
+        ("cc-by-nc", cc.format("Attribution-NonCommercial 4.0 International")),
+        ("cc-by-nd", cc.format("Attribution-NoDerivatives 4.0 International")),
+        ("cc-by-nc-sa", cc.format("Attribution-NonCommercial-ShareAlike 4.0 International")),
+        ("cc-by-nc-nd", cc.format("Attribution-NonCommercial-NoDerivs 3.0 Unported")),
+        ("gpl,gpl-3", gnu.format("General Public License", 3)),
+        ("gpl,gpl-2", gnu.format("General Public License", 2)),
+        ("lgpl", gnu.format("Lesser General Public License", 3)),
+        ("agpl", gnu.format("Affero General Public License", 3)),
+        ("apache-2", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+                     "file except in compliance with the License."),
+        ("bsd", "Use of this source code is governed by a BSD-style license that can be found in the "
+                "LICENSE file."),
+        ("mit", "The MIT License (MIT)"),
+        ("cc0", "To the extent possible under law, the author has waived all copyright and related or "
+                "neighboring rights to this work."),
+        ("", "The Mozilla project has a public license. Creative Commons has attribution rules."),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["labels"] for r in licenses.scan(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [label for label, _ in texts]
