@@ -16,10 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelson import session
+from keelson.llm import tables
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
@@ -99,20 +100,28 @@ def fit(x: np.ndarray, y: np.ndarray, n_languages: int, dim: int = 16, epochs: i
     return embedding @ weights, bias
 
 
+def draw(docs: DataFrame, per_language: int) -> DataFrame:
+    """``lang, text``: of each language ``per_language`` distinct texts, or all
+    if it has fewer, chosen by hash. Rows without either are unused."""
+    keyed = (docs.where("text IS NOT NULL AND lang IS NOT NULL")
+             .select("lang", "text", F.xxhash64("text").alias("key")))
+    keys = tables.materialise(keyed.select("lang", "key").distinct(), "text-keys")
+    # Only about twice the texts needed are ranked, however many there are.
+    share = keys.groupBy("lang").agg((F.lit(2.0 * per_language + 100) / F.count("*")).alias("share"))
+    place = F.shiftrightunsigned("key", 11) / float(1 << 53)
+    order = Window.partitionBy("lang").orderBy("key")
+    chosen = (keys.join(F.broadcast(share), "lang").where(place < F.col("share"))
+              .withColumn("k", F.row_number().over(order)).where(F.col("k") <= per_language)
+              .select("lang", "key"))
+    return (keyed.join(F.broadcast(chosen), ["lang", "key"])
+            .groupBy("lang", "key").agg(F.min("text").alias("text")).select("lang", "text"))
+
+
 def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of about ``per_language`` documents of
-    each language, chosen by hash from all; rows without either are unused.
-    Without labelled rows the model knows no language and rejects all."""
+    """Learn from ``text`` and ``lang`` of at most ``per_language`` distinct
+    texts of each language. Without labelled rows the model knows no language
+    and rejects all."""
     session.ship_package(docs.sparkSession)
-    labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages = sorted(counts)
-    if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
-    share = F.create_map(*[F.lit(v) for lang in languages
-                           for v in (lang, min(1.0, per_language / counts[lang]))])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(drawn < F.element_at(share, F.col("lang"))).select("lang", "text")
 
     def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +136,11 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel:
                 [batch.column("lang"), pa.array([r[0] for r in rows], pa.binary()),
                  pa.array([r[1] for r in rows], pa.binary())], ["lang", "buckets", "shares"])
 
-    rows = sample.mapInArrow(shares, "lang string, buckets binary, shares binary").collect()
+    rows = draw(docs, per_language).mapInArrow(shares, "lang string, buckets binary, shares binary").collect()
     rows.sort(key=lambda r: (r["lang"], bytes(r["buckets"])))
+    languages = sorted({r["lang"] for r in rows})
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     x = np.zeros((len(rows), BUCKETS), np.float32)
     for i, row in enumerate(rows):
         x[i, np.frombuffer(row["buckets"], np.uint16)] = np.frombuffer(row["shares"], np.float32)
