@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelson.llm import (bpe, language_model, languages, licenses, line_runs, near_duplicates,
-                         neighbours, packing, quality, tables)
+from keelson.llm import (alignment, bpe, clustering, language_model, languages, licenses, line_runs,
+                         near_duplicates, neighbours, packing, quality, tables, token_counts)
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +74,18 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.scan(tables.read(spark, data_dir, "documents"))
+
+
+def align_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies meet in every document."""
+    return alignment.align(tables.read(spark, data_dir, "documents"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens."""
+    return token_counts.measure(tables.read(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings in sixteen clusters."""
+    return clustering.cluster(tables.read(spark, data_dir, "embeddings"))
