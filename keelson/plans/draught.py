@@ -3,17 +3,19 @@ reports, written under the run date, audited, and then the cursor advances.
 
 Order of a run, which makes it safe to retry:
 
-1. read the cursor and choose the batch (``cursor.select_new_files``); the
-   batch's bounds are recorded first, so a retry after a failure reuses them;
+1. resume the batch that a failed run left behind, or else choose the files
+   from the cursor on that no finished batch holds, and record them
+   (``batches``);
 2. decode the batch's files (valid prefix of each), keep maps holding
    ``mmsi`` and ``draught`` and project them onto the 24 typed columns;
-3. write them under ``run_date=<day>/batch=<id>``, overwriting only that
+3. write them under ``run_date=<day>/batch=<name>``, overwriting only that
    batch's partition (or, with ``replace_day``, the whole day);
 4. write the batch's audit rows (newest file, first vessel and first draught
    message) to an audit table kept apart from the cursor;
-5. append the newest file to the cursor history.
+5. append the newest file to the cursor history and mark the batch as done.
 
-An empty batch writes nothing and leaves existing output untouched.
+``draught_reports`` reads the table: the rows of finished batches. An empty
+batch writes nothing and leaves existing output untouched.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from pyspark.sql import types as T
 from keelson.operators import fields as of
 from keelson.plans import cursor as cur
 from keelson.plans import feed
-from keelson.session import new_work_dir, path_exists
+from keelson.plans.batches import Batch, BatchLog
+from keelson.session import join_checked, new_work_dir, path_exists
 from keelson.sources import messages as sm
 
 AUDIT_SCHEMA = T.StructType([
@@ -38,7 +41,6 @@ AUDIT_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("mtime", T.DoubleType()),
 ])
-BATCH_SCHEMA = "batch string, lo double, hi double, include_newest boolean, run_date string"
 
 
 def run_date_today() -> str:
@@ -125,74 +127,79 @@ class DraughtStore:
         return f"{self.root}/quarantine"
 
 
-def _pending_batch(spark: SparkSession, store: DraughtStore, cursor_mtime: float):
-    """The last recorded batch if it was never committed (its upper bound is
-    above the current cursor)."""
-    if not path_exists(spark, store.batches):
-        return None
-    log = spark.read.schema(BATCH_SCHEMA).parquet(store.batches)
-    last = log.orderBy(F.col("hi").desc()).first()
-    if last is None or last["hi"] is None:
+def next_batch(spark: SparkSession, listing: DataFrame, store: DraughtStore,
+               run_date: str | None = None, strict_lower: bool = False,
+               include_newest: bool = False, rebuild: bool = False) -> Batch | None:
+    """The batch a run has to process, recorded before any work, or None if
+    there are no new files. One that a failed run left behind comes first."""
+    log = BatchLog(spark, store.batches)
+    left = log.unfinished()
+    if left is not None:
+        return left
+    newest = cur.newest_row(listing)
+    if newest is None:
         return None
-    committed = cursor_mtime >= (last["hi"] + (cur.DRAIN_STEP if last["include_newest"] else 0))
-    return None if committed else last
+    lo, hi = cur.bounds(listing, cur.CursorStore(spark, store.cursor).history())
+    if rebuild:
+        files = listing
+    else:
+        files = log.unprocessed(cur.select_between(listing, lo, hi, strict_lower, include_newest), lo)
+        if files.isEmpty():
+            return None
+    after = hi + cur.DRAIN_STEP if include_newest or rebuild else hi
+    return log.begin(files, run_date or run_date_today(), newest, after, rebuild)
 
 
-def next_batch(spark: SparkSession, listing: DataFrame, store: DraughtStore,
-               run_date: str | None = None, include_newest: bool = False):
-    """The batch a run has to process: ``batch, lo, hi, include_newest,
-    run_date``, or None without files. It is recorded before any work; a batch
-    that a failed run left behind comes first, with its own bounds and date."""
-    lo, hi = cur.bounds(listing, cur.CursorStore(spark, store.cursor).history())
-    pending = _pending_batch(spark, store, lo)
-    if pending is not None:
-        return tuple(pending)
-    if hi is None:
-        return None
-    planned = (f"{int(round(lo * 1000))}-{int(round(hi * 1000))}", lo, hi, include_newest,
-               run_date or run_date_today())
-    spark.createDataFrame([planned], BATCH_SCHEMA).coalesce(1).write.mode("append").parquet(store.batches)
-    return planned
+def finish_batch(spark: SparkSession, store: DraughtStore, batch: Batch) -> None:
+    """Advance the cursor, unless it is further on already, and mark the batch
+    as done. A stop between the two only repeats the batch."""
+    cursors = cur.CursorStore(spark, store.cursor)
+    if batch.cursor > cursors.current().first()["mtime"]:
+        cursors.append(batch.newest_path, batch.cursor)
+    BatchLog(spark, store.batches).finish(batch)
 
 
 def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: DraughtStore,
         run_date: str | None = None, strict_lower: bool = False,
-        include_newest: bool = False, replace_day: bool = False,
+        include_newest: bool = False, replace_day: bool = False, rebuild: bool = False,
         fail_after_write: bool = False) -> dict:
     """One incremental run over ``listing`` (``path, mtime``); returns what
     it did: ``batch``, ``files``, ``rows``, ``run_date``.
 
-    ``fail_after_write`` raises after the write and before the commit, the
-    way a lost driver would; a rerun then redoes the same batch."""
-    cursors = cur.CursorStore(spark, store.cursor)
-    planned = next_batch(spark, listing, store, run_date, include_newest)
-    if planned is None:
+    ``rebuild`` reads every listed file again; its rows take the place of all
+    earlier ones when it is done. ``fail_after_write`` raises after the write
+    and before the commit, the way a lost driver would; a rerun then redoes the
+    same batch."""
+    batch = next_batch(spark, listing, store, run_date, strict_lower, include_newest, rebuild)
+    if batch is None:
         return {"batch": None, "files": 0, "rows": 0, "run_date": run_date or run_date_today()}
-    batch, lo, hi, include_newest, run_date = planned
-    files = cur.select_between(listing, lo, hi, strict_lower, include_newest)
-    n_files = files.count()
-    top = cur.newest_row(listing.where(F.col("mtime") <= F.lit(hi)))
-    n_rows = 0
-    if n_files:
-        batch_frame = sm.restrict_to_files(frame, files.select("path"))
-        # One decode feeds both the table and the audit.
-        msgs = sm.decoded(batch_frame, fields=of.DRAUGHT_KEYS).persist()
-        try:
-            write_dated(of.project_draught(msgs, date_from_timestamp=True), store.table,
-                        run_date, batch, replace_day)
-            n_rows = _count_written(spark, f"{store.table}/run_date={run_date}/batch={batch}")
-            audit_rows(msgs, listing, top[0], top[1], batch).drop("batch").coalesce(1).write.mode(
-                "overwrite").parquet(f"{store.audit}/batch={batch}")
-            report_failures(batch_frame, store.quarantine, batch)
-        finally:
-            msgs.unpersist()
+    files = BatchLog(spark, store.batches).files(batch)
+    batch_frame = sm.restrict_to_files(frame, files.select("path"))
+    # One decode feeds both the table and the audit.
+    msgs = sm.decoded(batch_frame, fields=of.DRAUGHT_KEYS).persist()
+    try:
+        write_dated(of.project_draught(msgs, date_from_timestamp=True), store.table,
+                    batch.run_date, batch.name, replace_day)
+        n_rows = _count_written(spark, f"{store.table}/run_date={batch.run_date}/batch={batch.name}")
+        audit_rows(msgs, listing, batch.newest_path, batch.newest_mtime, batch.name).drop(
+            "batch").coalesce(1).write.mode("overwrite").parquet(f"{store.audit}/batch={batch.name}")
+        report_failures(batch_frame, store.quarantine, batch.name)
+    finally:
+        msgs.unpersist()
     if fail_after_write:
-        raise RuntimeError(f"run stopped after writing batch {batch}")
-    if include_newest:
-        cursors.append(top[0], hi + cur.DRAIN_STEP)
-    else:
-        cursors.append(top[0], hi)
-    return {"batch": batch, "files": n_files, "rows": n_rows, "run_date": run_date}
+        raise RuntimeError(f"run stopped after writing batch {batch.name}")
+    finish_batch(spark, store, batch)
+    return {"batch": batch.name, "files": files.count(), "rows": n_rows, "run_date": batch.run_date}
+
+
+def draught_reports(spark: SparkSession, store: DraughtStore) -> DataFrame:
+    """The store's draught table: ``source_file, seq``, the 24 columns,
+    ``run_date`` and ``batch``, from finished batches only."""
+    schema = f"source_file string, seq bigint, {of.DRAUGHT_SCHEMA}, run_date string, batch string"
+    if not path_exists(spark, store.table):
+        return spark.createDataFrame([], schema)
+    return join_checked(spark.read.schema(schema).parquet(store.table),
+                        BatchLog(spark, store.batches).finished(), "batch", "left_semi")
 
 
 def report_failures(frame: DataFrame, out_dir: str, batch: str) -> None:
@@ -254,19 +261,18 @@ def draught_job_named_file(spark: SparkSession, data_dir: str, path: str | None
     return read_day(spark, store.table, run_date).select(*of.DRAUGHT_KEYS)
 
 
-def draught_backfill(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
+def draught_backfill(spark: SparkSession, data_dir: str, run_date: str | None = None,
+                     root: str | None = None) -> DataFrame:
     """Rebuild the whole draught table from every listed file, the newest
     included, ignoring the cursor, which is then set just past the newest
-    mtime."""
-    store = DraughtStore(new_work_dir(spark, "draught-backfill"))
-    listing = feed.listing(spark, data_dir)
-    done = run(spark, feed.frame(spark, data_dir), listing, store, run_date,
-               include_newest=True)
-    if not done["rows"]:
-        return spark.createDataFrame([], "source_file string, seq bigint, mmsi string, "
-                                         "draught float, date string")
-    return read_day(spark, store.table, done["run_date"]).select(
-        "source_file", "seq", "mmsi", "draught", "date")
+    mtime. ``root`` names the folder of a running job whose table is to be
+    rebuilt; by default a new one is made."""
+    store = DraughtStore(root or new_work_dir(spark, "draught-backfill"))
+    frame, listing = feed.frame(spark, data_dir), feed.listing(spark, data_dir)
+    if BatchLog(spark, store.batches).unfinished() is not None:
+        run(spark, frame, listing, store)
+    run(spark, frame, listing, store, run_date, rebuild=True)
+    return draught_reports(spark, store).select("source_file", "seq", "mmsi", "draught", "date")
 
 
 def write_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:

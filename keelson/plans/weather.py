@@ -20,7 +20,8 @@ from keelson.operators import weather as ow
 from keelson.operators.indexing import rank_paths
 from keelson.plans import cursor as cur
 from keelson.plans import feed
-from keelson.plans.draught import DraughtStore, next_batch, report_failures
+from keelson.plans.batches import BatchLog
+from keelson.plans.draught import DraughtStore, finish_batch, next_batch, report_failures
 from keelson.session import cache_rows, new_work_dir, path_exists, ship_package
 from keelson.sinks.msgpack_files import write_message_files
 from keelson.sources import messages as sm
@@ -111,18 +112,17 @@ def weather_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def weather_job_incremental(spark: SparkSession, data_dir: str,
                             state_dir: str | None = None) -> DataFrame:
     """Weather enrichment of the files not yet processed (the draught job's
-    cursor rule). Each batch has a folder of its own under ``out``; the job's
-    cursor advances only after the write, to the bound the batch used."""
+    cursor rule). Each batch has a folder of its own under ``out``; it counts as
+    done, and the job's cursor advances, only after the write."""
     store = DraughtStore(state_dir or new_work_dir(spark, "weather-incremental"))
     cursors = cur.CursorStore(spark, store.cursor)
     if not path_exists(spark, store.cursor):
         cursors.initialize(feed.cursor_history(spark, data_dir))
     listing = feed.listing(spark, data_dir)
-    planned = next_batch(spark, listing, store)
-    if planned is None:
+    batch = next_batch(spark, listing, store)
+    if batch is None:
         return enrich_weather(spark, data_dir).limit(0)
-    batch, lo, hi, _, _ = planned
-    out = _job(spark, data_dir, cur.select_between(listing, lo, hi), f"{store.root}/out/batch={batch}")
-    top = cur.newest_row(listing.where(F.col("mtime") <= F.lit(hi)))
-    cursors.append(top[0], hi)
+    out = _job(spark, data_dir, BatchLog(spark, store.batches).files(batch),
+               f"{store.root}/out/batch={batch.name}")
+    finish_batch(spark, store, batch)
     return out

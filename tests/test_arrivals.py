@@ -68,7 +68,7 @@ def test_retry_on_the_next_day_writes_once(spark, growing):
         dj.run(spark, frame, listing, store, "2025-07-01", fail_after_write=True)
     done = dj.run(spark, frame, listing, store, "2025-07-02")
     assert done["run_date"] == "2025-07-01" and done["rows"] == 1
-    assert spark.read.parquet(store.table).count() == 1
+    assert dj.draught_reports(spark, store).count() == 1
     audit = spark.read.parquet(store.audit)
     assert Counter(r["item"] for r in audit.collect()) == {
         "newest_file": 1, "first_vessel_message": 1, "first_draught_message": 1}
@@ -122,3 +122,64 @@ def test_fold_with_user_functions(spark):
                            lambda state, row: {"product": state["product"] * row["x"]},
                            lambda a, b: {"product": a["product"] * b["product"]}, "product long")
     assert {r["k"]: r["product"] for r in out.collect()} == {"a": 6, "b": 5, None: 7}
+
+
+def _reports(spark, store):
+    """Each report's file and how often it is in the table."""
+    return Counter(r["source_file"] for r in dj.draught_reports(spark, store).collect())
+
+
+def _run(spark, folder, store, **options):
+    return dj.run(spark, feed.frame(spark, folder), feed.listing(spark, folder), store, **options)
+
+
+def _stopped(spark, folder, store, **options):
+    with pytest.raises(RuntimeError):
+        _run(spark, folder, store, fail_after_write=True, **options)
+
+
+ARRIVALS = {
+    "backfill, idle run, new files": ["rebuild", "run", "c", "run", "d", "run", "e", "run"],
+    "failed backfill, new file, retry": ["rebuild fails", "c", "run", "run", "d", "run"],
+    "failed runs in a row": ["c", "fails", "d", "fails", "run", "run", "e", "fails", "run", "run"],
+    "backfill of a running job": ["run", "c", "run", "rebuild", "d", "run", "rebuild fails", "rebuild"],
+    "newest included": ["drain", "drain", "c", "run", "d", "drain", "run"],
+}
+
+
+@pytest.mark.parametrize("steps", ARRIVALS.values(), ids=ARRIVALS.keys())
+def test_every_file_is_written_once(spark, growing, steps):
+    store, mtime = dj.new_store(spark, growing, "orders"), 200.0
+    actions = {"run": {}, "drain": {"include_newest": True}, "rebuild": {"rebuild": True}}
+    for step in steps:
+        action, _, fails = step.partition(" ")
+        if step == "fails":
+            _stopped(spark, growing, store)
+        elif action in actions:
+            (_stopped if fails else _run)(spark, growing, store, **actions[action])
+        else:
+            mtime += 100
+            add_file(spark, growing, step, mtime, [report(5, draught=7.0)])
+        assert set(_reports(spark, store).values()) <= {1}, step
+    _run(spark, growing, store)
+    _run(spark, growing, store, include_newest=True)
+    assert _reports(spark, store) == {name: 1 for name in ["a", "b"] + [s for s in steps if len(s) == 1]}
+
+
+def test_files_sharing_the_newest_time_are_not_lost(spark, growing):
+    store = dj.new_store(spark, growing, "ties")
+    _run(spark, growing, store)
+    add_file(spark, growing, "c", 200.0, [report(5, draught=7.0)])
+    add_file(spark, growing, "d", 300.0, [report(6, draught=7.0)])
+    _run(spark, growing, store)
+    assert _reports(spark, store) == {"a": 1, "b": 1, "c": 1}
+
+
+def test_backfill_rebuilds_a_running_jobs_table(spark, growing):
+    store = dj.new_store(spark, growing, "rebuilt")
+    _run(spark, growing, store)
+    add_file(spark, growing, "late", 50.0, [report(5, draught=7.0)])  # before the cursor
+    _run(spark, growing, store)
+    assert _reports(spark, store) == {"a": 1}
+    assert dj.draught_backfill(spark, growing, root=store.root).count() == 3
+    assert _reports(spark, store) == {"a": 1, "b": 1, "late": 1}
