@@ -28,6 +28,7 @@ shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -139,7 +140,40 @@ def prepare(grid: DataFrame, defs: DataFrame, parameters: list) -> list:
     return out
 
 
-def _geometry(g: int, gdef: dict, lat: str, lon: str, t: str) -> list:
+def around(grid: DataFrame, defs: DataFrame, points: DataFrame) -> DataFrame:
+    """The part of the grid that ``points`` (``lat, lon, t``) can need: the range
+    of their places and times, a grid step wider on each side. The bounds are
+    literals, so the grid's scan can skip what lies outside."""
+    far = defs.agg(
+        F.min(F.least("lat0", F.expr("lat0 + dlat * (n_lat - 1)"))).alias("lat0"),
+        F.max(F.greatest("lat0", F.expr("lat0 + dlat * (n_lat - 1)"))).alias("lat1"),
+        F.min(F.least("lon0", F.expr("lon0 + dlon * (n_lon - 1)"))).alias("lon0"),
+        F.max(F.greatest("lon0", F.expr("lon0 + dlon * (n_lon - 1)"))).alias("lon1"),
+        F.max(F.abs("dlat")).alias("dlat"), F.max(F.abs("dlon")).alias("dlon"),
+        F.max("dt_seconds").alias("dt")).first()
+    if far["dt"] is None:
+        return grid
+    near = (points.where(F.col("lat").between(far["lat0"], far["lat1"])
+                         & F.col("lon").between(far["lon0"], far["lon1"]) & F.col("t").isNotNull())
+            .agg(*[f(c).alias(f"{c}{k}") for c in ("lat", "lon", "t")
+                   for k, f in enumerate((F.min, F.max))]).first())
+    if near["t0"] is None:
+        return grid.limit(0)
+    step = dt.timedelta(seconds=far["dt"])
+    return grid.where(F.col("valid_time").between(near["t0"] - step, near["t1"] + step)
+                      & F.col("lat").between(near["lat0"] - far["dlat"], near["lat1"] + far["dlat"])
+                      & F.col("lon").between(near["lon0"] - far["dlon"], near["lon1"] + far["dlon"]))
+
+
+def _elsewhere(points: DataFrame) -> Column:
+    """A negative number that differs from row to row. As a cell index it
+    matches no cell, and spreads rows outside the grid over a join's tasks."""
+    plain = [name for name, kind in points.dtypes
+             if kind != "binary" and not kind.startswith(("map", "struct", "array", "variant"))]
+    return (-1 - F.pmod(F.xxhash64(*plain), F.lit(1 << 20))).cast("int")
+
+
+def _geometry(g: int, gdef: dict, lat: str, lon: str, t: str, outside: Column) -> list:
     """Cell index and offsets of a point on grid ``g``, as select columns."""
     lat0, lon0, dlat, dlon = (float(gdef[c]) for c in ("lat0", "lon0", "dlat", "dlon"))
     n_lat, n_lon, n_t, dts = (int(gdef[c]) for c in ("n_lat", "n_lon", "n_t", "dt_seconds"))
@@ -151,7 +185,7 @@ def _geometry(g: int, gdef: dict, lat: str, lon: str, t: str) -> list:
     cols = [inside.alias(f"_g{g}in")]
     for axis, v, n in (("i", x, n_lat), ("j", y, n_lon), ("k", z, n_t)):
         index = F.when(inside, _cell_index(v, n))
-        cols += [index.alias(f"_g{g}{axis}"), (v - index).alias(f"_g{g}{axis}f")]
+        cols += [F.coalesce(index, outside).alias(f"_g{g}{axis}"), (v - index).alias(f"_g{g}{axis}f")]
     return cols
 
 
@@ -167,9 +201,9 @@ def interpolate(points: DataFrame, grid: DataFrame, defs: DataFrame, parameters:
     size does not grow with the number of parameters."""
     names = names or {p: _safe(p) for p in parameters}
     grids = prepared or prepare(grid, defs, parameters)
-    before = list(points.columns)
+    before, outside = list(points.columns), _elsewhere(points)
     out = points.select("*", *[c for g, (gdef, _, _) in enumerate(grids)
-                               for c in _geometry(g, gdef, lat, lon, t)])
+                               for c in _geometry(g, gdef, lat, lon, t, outside)])
     for g, (_, _, cell) in enumerate(grids):
         out = join_checked(out, cell, [f"_g{g}i", f"_g{g}j", f"_g{g}k"], "left")
     out = out.select("*", *[_bilinear(comp, dk, g).alias(f"_v{dk}_{comp}")

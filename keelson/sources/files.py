@@ -4,8 +4,10 @@ A MessagePack file has no header or index, so it cannot be split: each file
 is opened and cut into values by one task. The listing of paths is spread
 over the cluster first, so files are read in parallel. The result is the
 message frame ``source_file, seq, offset, raw``; when a file stops decoding,
-its undecoded remainder becomes one last row, which the frame's decoding
-rules turn into an error (``messages.valid_prefix`` or ``read_tolerant``).
+its undecoded remainder becomes its last row, which the frame's decoding
+rules turn into an error (``messages.valid_prefix`` or ``read_tolerant``). A
+remainder of many bytes comes in several rows, so a broken file of any size
+needs no more memory than a good one.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from keelson.session import ship_package
 
 FRAME_SCHEMA = "source_file string, seq bigint, offset bigint, raw binary, valid boolean"
 _BATCH_ROWS = 4096
+_BATCH_BYTES = 32 << 20
 
 
 def filesystem(path: str):
@@ -34,13 +37,13 @@ def filesystem(path: str):
 CHUNK_BYTES = 8 << 20  # read size; memory per file is one chunk plus one value
 
 
-def split_stream(stream, chunk: int = CHUNK_BYTES):
+def split_stream(stream, chunk: int = CHUNK_BYTES, piece: int = CHUNK_BYTES):
     """Cut a stream of concatenated values into ``(seq, offset, raw, valid)``.
 
     The stream is read in chunks, so a file of any size needs memory for
-    about one chunk and one value. When a value does not decode, one last
-    item (``valid`` false) holds the undecoded remainder of the file, from
-    that offset on."""
+    about one chunk and one value. When a value does not decode, the last
+    items (``valid`` false) hold the undecoded remainder of the file, from
+    that offset on, in pieces of at most ``piece`` bytes."""
     buf, base, pos, seq, eof = b"", 0, 0, 0, False
 
     def refill():
@@ -62,13 +65,12 @@ def split_stream(stream, chunk: int = CHUNK_BYTES):
         except mp.DecodeError as exc:
             if exc.kind == mp.TRUNCATED and not eof and refill():
                 continue
-            offset = base + pos
-            rest = bytearray(buf[pos:])
-            more = stream.read(chunk)
-            while more:
-                rest += more
-                more = stream.read(chunk)
-            yield seq, offset, bytes(rest), False
+            offset, rest = base + pos, buf[pos:]
+            while rest:
+                if len(rest) < piece:
+                    rest += stream.read(piece - len(rest))
+                yield seq, offset, rest[:piece], False
+                seq, offset, rest = seq + 1, offset + len(rest[:piece]), rest[piece:] or stream.read(piece)
             return
         yield seq, base + pos, buf[pos:end], True
         seq += 1
@@ -83,6 +85,7 @@ def _split_file(path: str):
 
 def _read_paths(batches):
     cols = {"source_file": [], "seq": [], "offset": [], "raw": [], "valid": []}
+    size = 0
 
     def flush():
         out = pa.RecordBatch.from_pydict(cols, schema=pa.schema([
@@ -100,8 +103,10 @@ def _read_paths(batches):
                 cols["offset"].append(offset)
                 cols["raw"].append(raw)
                 cols["valid"].append(valid)
-                if len(cols["seq"]) >= _BATCH_ROWS:
+                size += len(raw)
+                if len(cols["seq"]) >= _BATCH_ROWS or size >= _BATCH_BYTES:
                     yield flush()
+                    size = 0
     if cols["seq"]:
         yield flush()
 
@@ -127,3 +132,44 @@ def list_directory(spark: SparkSession, directory: str, recursive: bool = True)
     listing = reader.load(directory).select(
         "path", (F.col("modificationTime").cast("double")).alias("mtime"), "length")
     return listing
+
+
+def list_folder(spark: SparkSession, directory: str) -> DataFrame:
+    """All files below ``directory``: ``path`` relative to it, ``mtime`` in
+    seconds to the microsecond and ``length``. No file is opened. Folders are
+    listed by tasks, once there are enough of them to share out."""
+    ship_package(spark)
+    filesys, base = filesystem(directory)
+    base = base.rstrip("/")
+    found, folders = [], [base]
+    while folders and len(folders) < spark.sparkContext.defaultParallelism:
+        inside = [entry for folder in folders for entry in _entries(filesys, folder, False)]
+        found += [_listed(entry, base) for entry in inside if entry.is_file]
+        folders = [entry.path for entry in inside if not entry.is_file]
+
+    def listed(batches):
+        filesys, _ = filesystem(directory)
+        for batch in batches:
+            for folder in batch.column("folder").to_pylist():
+                rows = [_listed(entry, base) for entry in _entries(filesys, folder, True)
+                        if entry.is_file]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(column, kind) for column, kind in zip(
+                        zip(*rows) if rows else ([], [], []), (pa.string(), pa.float64(), pa.int64()))],
+                    ["path", "mtime", "length"])
+
+    schema = "path string, mtime double, length bigint"
+    top = spark.createDataFrame(found, schema)
+    if not folders:
+        return top
+    rest = spark.createDataFrame([(folder,) for folder in folders], "folder string")
+    return top.unionByName(rest.repartition(len(folders)).mapInArrow(listed, schema))
+
+
+def _entries(filesys, folder: str, recursive: bool) -> list:
+    from pyarrow import fs
+    return filesys.get_file_info(fs.FileSelector(folder, recursive=recursive))
+
+
+def _listed(entry, base: str) -> tuple:
+    return entry.path[len(base) + 1:], round(entry.mtime_ns / 1000) / 1e6, entry.size

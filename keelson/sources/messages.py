@@ -54,7 +54,9 @@ def bad_rows(frame: DataFrame) -> DataFrame:
     known = getattr(frame, "_keelson_bad", None)
     if known is not None:
         return known
-    status = fm.bad_values(frame).withColumnRenamed("status", "st")
+    # A frame read from real files has its undecodable rows marked already.
+    suspects = frame.where(~F.col("valid")) if "valid" in frame.columns else frame
+    status = fm.bad_values(suspects).withColumnRenamed("status", "st")
     frame._keelson_bad = keep(status
                 .groupBy("source_file")
                 .agg(F.min_by(F.struct("seq", "st"), F.col("seq")).alias("b"))
