@@ -10,7 +10,6 @@ softmax, prediction only averages one table of scores per n-gram.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ from keelson.llm import tables
 
 UNKNOWN = "und"
 BUCKETS = 1 << 14
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII characters that are no letters become blanks.
 ONLY_LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -59,7 +57,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, calibrated probability, and whether it is accepted."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, False
         total, n = np.zeros(len(self.languages)), 0
         for buckets in features(text):

@@ -1,12 +1,13 @@
 """Quality rules with a verdict per host.
 
-Each document is measured by rules on its whole text. Failures are then
-counted per host (the ``source`` column), and each host's failure rates are
-shrunk towards the rate of all hosts with a beta prior fitted to the hosts
-themselves, so a host with three documents is not judged on three documents.
-A document falls if it fails a base rule, or if it fails more of the softer
-rules than its host's record allows. A document that fails no rule stays,
-whatever its host.
+Each document is measured by rules on its whole text. Failures of each softer
+rule are then counted per host (the ``source`` column), and every host's rates
+are shrunk towards the rate of all documents with a beta prior. The prior is as
+strong as the hosts are alike: their rates are compared with the spread that
+chance alone gives hosts of their sizes, so a host with one document is judged
+almost wholly by the others.
+A document falls if it fails a base rule, several softer ones, or one that its
+host fails too often. A document that fails no rule stays, whatever its host.
 
 Everything is built from Spark column functions.
 """
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelson.llm import tables
+from keelson.session import join_checked
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -28,6 +30,7 @@ SOFT_RULES = {
     "repeats": "100 * n_repeat_words > 30 * n_words",
     "word_length": "word_chars > 20 * n_words OR word_chars < 2 * n_words",
 }
+LEAST_WEIGHT, MOST_WEIGHT = 1.0, 1e6  # documents that the prior counts for
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -80,46 +83,72 @@ def base_failed() -> Column:
                   f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
 
 
-def host_rates(measured: DataFrame) -> DataFrame:
-    """Per host, the share of its documents that fail any rule, shrunk towards
-    the mean of all hosts.
+def prior(n_hosts: int, n: float, squares: float, failed: float, spread: float) -> tuple[float, float]:
+    """Mean of a rule's failure rate and the number of documents it counts for.
+
+    ``n`` documents of ``n_hosts`` hosts failed ``failed`` times; ``squares`` sums
+    the hosts' squared sizes and ``spread`` their squared failures over sizes.
+    The share of the variance that lies between hosts, as in an analysis of
+    variance, gives the weight; without any, hosts count as alike.
+    """
+    mean = failed / n if n else 0.0
+    if n_hosts < 2 or n <= n_hosts:
+        return mean, MOST_WEIGHT
+    between = (spread - failed * mean) / (n_hosts - 1)
+    within = (failed - spread) / (n - n_hosts)
+    size = (n - squares / n) / (n_hosts - 1)
+    total = between + (size - 1) * within
+    share = (between - within) / total if total > 0 else 0.0
+    return mean, min(max(1 / max(share, 1e-9) - 1, LEAST_WEIGHT), MOST_WEIGHT)
 
-    The prior beta(a, b) has the mean and variance of the hosts' raw rates;
-    a host with n documents and f failures gets (f + a) / (n + a + b).
-    Documents without a host take no part.
+
+def host_rates(measured: DataFrame) -> DataFrame:
+    """``host`` and, for each softer rule, the share of the host's documents that
+    fail it, shrunk towards that of all hosts: f failures in n documents count
+    as (f + mean * weight) / (n + weight). Documents without a host take no part.
     """
-    failed = base_failed() | F.expr(" OR ".join(f"({rule})" for rule in SOFT_RULES.values()))
-    hosts = (measured.where("host IS NOT NULL").groupBy("host")
-             .agg(F.count("*").alias("n"), F.sum(failed.cast("long")).alias("n_failed")))
-    rate = F.col("n_failed") / F.col("n")
-    mean, spread = hosts.agg(F.avg(rate), F.var_pop(rate)).first()
-    mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
-    weight = max(mean * (1 - mean) / max(spread or 0.0, 1e-9) - 1, 1.0)
-    return hosts.select("host", ((F.col("n_failed") + mean * weight)
-                                 / (F.col("n") + weight)).alias("host_rate"))
+    hosts = tables.materialise(
+        measured.where("host IS NOT NULL").groupBy("host").agg(
+            F.count("*").alias("n"),
+            *[F.sum(F.coalesce(F.expr(rule), F.lit(False)).cast("long")).alias(name)
+              for name, rule in SOFT_RULES.items()]), "hosts")
+    sums = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"),
+                     F.sum(F.col("n") * F.col("n")).alias("squares"),
+                     *[F.sum(name).alias(name) for name in SOFT_RULES],
+                     *[F.sum(F.col(name) * F.col(name) / F.col("n")).alias(f"{name}_spread")
+                       for name in SOFT_RULES]).first()
+    rates = []
+    for name in SOFT_RULES:
+        mean, weight = prior(sums["hosts"], float(sums["n"] or 0), float(sums["squares"] or 0),
+                             float(sums[name] or 0), sums[f"{name}_spread"] or 0.0)
+        rates.append(((F.col(name) + mean * weight) / (F.col("n") + weight)).alias(f"{name}_rate"))
+    return hosts.select("host", *rates)
 
 
 def judge(docs: DataFrame, max_host_rate: float = 0.5, text_kept: bool = True) -> DataFrame:
     """Measure ``docs`` (``doc_id, text, source`` and any others) and decide.
 
     Returns ``doc`` (the given columns), ``q`` (the measures), ``host_rate``
-    (null without a host), ``base_failed`` and ``kept``. A document may fail
-    one softer rule; at a host whose shrunk rate exceeds ``max_host_rate`` it
-    may fail none. Repeated rows are judged alike; no rows give no rows.
-    Without ``text_kept`` the text is left out of ``doc``.
+    (the highest of the host's rates, null without a host), ``base_failed`` and
+    ``kept``. A document may fail one softer rule, but none that its host fails
+    at a shrunk rate over ``max_host_rate``. Repeated rows are judged alike; no
+    rows give no rows. Without ``text_kept`` the text is left out of ``doc``.
     """
     measured = measure(docs)
     if not text_kept:
         measured = measured.withColumn("doc", F.col("doc").dropFields("text"))
     measured = tables.materialise(measured, "quality")
     flat = measured.select("doc", "q", F.col("doc.source").alias("host"), "q.*")
-    rates = host_rates(flat.drop("doc", "q"))
-    n_soft = sum((F.expr(rule).cast("int") for rule in SOFT_RULES.values()), F.lit(0))
-    allowed = F.when(F.coalesce("host_rate", F.lit(0.0)) > max_host_rate, 0).otherwise(1)
+    judged = join_checked(flat, host_rates(flat.drop("doc", "q")), "host", "left")
+    fails = {name: F.coalesce(F.expr(rule), F.lit(False)) for name, rule in SOFT_RULES.items()}
+    n_soft = sum((failed.cast("int") for failed in fails.values()), F.lit(0))
+    common = [failed & (F.coalesce(f"{name}_rate", F.lit(0.0)) > max_host_rate)
+              for name, failed in fails.items()]
     failed = base_failed()
-    return (flat.join(rates, "host", "left")
-            .select("doc", "q", "host_rate", failed.alias("base_failed"),
-                    (~failed & (n_soft <= allowed)).alias("kept")))
+    return judged.select(
+        "doc", "q", F.greatest(*[f"{name}_rate" for name in SOFT_RULES]).alias("host_rate"),
+        failed.alias("base_failed"),
+        (~failed & (n_soft <= 1) & ~F.array_contains(F.array(*common), True)).alias("kept"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

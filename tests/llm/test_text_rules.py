@@ -53,6 +53,58 @@ def test_odd_rows_and_hosts(spark):
     assert quality.keep_good(docs.limit(0)).count() == 0
 
 
+def soft_failures(text):
+    n_words, chars, symbols, dup_lines, repeats = measures(text)
+    n_lines = len([x for x in (text or "").split("\n") if WORD.search(x)])
+    return {"symbols": 5 * symbols > chars, "lines": 100 * dup_lines > 30 * n_lines,
+            "repeats": 100 * repeats > 30 * n_words, "word_length": not 2 * n_words <= chars <= 20 * n_words}
+
+
+def plain_verdicts(docs, most=0.5):
+    """``docs``: (text, host). Rates per host and rule, then each verdict."""
+    rates = {}
+    hosts = {host: [soft_failures(t) for t, h in docs if h == host] for _, host in docs if host is not None}
+    n = sum(map(len, hosts.values()))
+    for rule in quality.SOFT_RULES:
+        failed = {host: sum(f[rule] for f in found) for host, found in hosts.items()}
+        mean, weight = sum(failed.values()) / n, quality.MOST_WEIGHT
+        if n > len(hosts) > 1:
+            between = sum(len(hosts[h]) * (failed[h] / len(hosts[h]) - mean) ** 2 for h in hosts) / (len(hosts) - 1)
+            within = sum(failed[h] * (1 - failed[h] / len(hosts[h])) for h in hosts) / (n - len(hosts))
+            size = (n - sum(len(x) ** 2 for x in hosts.values()) / n) / (len(hosts) - 1)
+            total = between + (size - 1) * within
+            share = (between - within) / total if total > 0 else 0
+            weight = min(max(1 / max(share, 1e-9) - 1, quality.LEAST_WEIGHT), quality.MOST_WEIGHT)
+        for host in hosts:
+            rates[host, rule] = (failed[host] + mean * weight) / (len(hosts[host]) + weight)
+    kept = []
+    for text, host in docs:
+        n_words, *_, repeats = measures(text)
+        fails = [rule for rule, bad in soft_failures(text).items() if bad]
+        kept.append(n_words >= 50 and 2 * repeats <= n_words and len(fails) <= 1
+                    and all(rates.get((host, rule), 0) <= most for rule in fails))
+    return kept
+
+
+def test_verdicts_match_a_plain_loop(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "source").collect()
+    want = plain_verdicts([(r["text"], r["source"]) for r in docs])
+    found = {r["doc_id"]: r["kept"] for r in jobs.judge_quality(spark, small_dir).collect()}
+    assert found == {r["doc_id"]: kept for r, kept in zip(docs, want)} and 0 < sum(want) < len(want)
+
+
+def test_hosts_with_one_document_are_judged_by_the_others(spark):
+    noisy = " ".join(f"word{i}&&&" for i in range(80))  # made up: fails one softer rule
+    rows = [(i, noisy if i % 10 == 0 else PROSE, f"host{i}") for i in range(200)]
+    rows += [(1000 + i, noisy, "bad") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    lone = quality.judge(docs.where("doc_id < 1000"))
+    assert lone.where("NOT kept").count() == 0
+    assert lone.agg({"host_rate": "max"}).first()[0] < 0.11
+    mixed = {r["doc_id"] for r in quality.judge(docs).where("NOT kept").select("doc.doc_id").collect()}
+    assert mixed >= set(range(1000, 1030))
+
+
 def test_later_copies_of_long_runs_go(spark):
     passage = [" ".join(f"p{k}x{i}" for i in range(20)) for k in range(4)]
     texts = [(1, "\n".join(["first", *passage, "end one"])),
