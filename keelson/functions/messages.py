@@ -237,22 +237,30 @@ def decode_text(raw: Column) -> Column:
     return decode_msgpack_text(raw)
 
 
-def set_fields(raw: Column, values: dict[str, Column]) -> Column:
+def set_fields(raw: Column, values: dict[str, Column],
+               to_nil: dict[str, Column] | None = None) -> Column:
     """Encoded maps with each key of ``values`` set, in place where it stands
     and appended otherwise; all other entries keep their bytes. A null leaves
-    the key as it is, and values other than maps stay unchanged."""
+    the key as it is, unless the key's condition in ``to_nil`` holds: then it is
+    set to nil. Values other than maps stay unchanged."""
     ship_package()
+    to_nil = to_nil or {}
+    keys = list(dict.fromkeys([*values, *to_nil]))
 
     @F.arrow_udf(T.BinaryType())
     def set_msgpack_fields(raws: pa.Array, rows: pa.Array) -> pa.Array:
         out = []
         for encoded, row in zip(raws.to_pylist(), rows.to_pylist()):
-            found = [(key, value) for key, value in row.items() if value is not None]
+            found = [(key, None if row[f"nil{i}"] else row[f"value{i}"]) for i, key in enumerate(keys)
+                     if row[f"nil{i}"] or row[f"value{i}"] is not None]
             is_map = encoded[0] >> 4 == 8 or encoded[0] in (0xDE, 0xDF)
             out.append(mp.map_with_fields(encoded, found) if is_map else encoded)
         return pa.array(out, type=pa.binary())
 
-    return set_msgpack_fields(raw, F.struct(*[value.alias(key) for key, value in values.items()]))
+    return set_msgpack_fields(raw, F.struct(*[
+        column for i, key in enumerate(keys)
+        for column in (values.get(key, F.lit(None).cast("string")).alias(f"value{i}"),
+                       to_nil.get(key, F.lit(False)).alias(f"nil{i}"))]))
 
 
 def decode_frame(df, fields: Iterable[str] | None = None, raw: str = "raw"):

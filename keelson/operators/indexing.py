@@ -5,12 +5,9 @@ Here the rows are range-partitioned on the order, each partition is sorted,
 per-partition counts (one row per partition) give each partition's starting
 offset, and a row's index is that offset plus its position in the partition.
 Range partitioning samples its input, so two separate evaluations could cut
-the partitions differently. The sorted, partitioned rows are therefore kept
-(persisted and counted) once, and both the counts and the positions read
-that copy. A partition lost with an executor is recomputed through the same
-range exchange (its partitioner is fixed in the plan) and the same total
-order, so it comes back with the same rows in the same order; nothing is
-written to shared storage.
+the partitions differently. The rows are therefore written once, each with its
+partition and its place there, and both the counts and the positions come from
+what was written. Nothing stays cached.
 """
 
 from __future__ import annotations
@@ -19,25 +16,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keelson.session import keep
+from keelson.session import keep, write_once
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
 def dense_index(df: DataFrame, order: list, name: str = "idx",
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, stored=write_once) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (include unique tie-breakers) so that the
-    index is fully determined by the data.
+    index is fully determined by the data. ``stored`` holds the rows between the
+    two steps.
     """
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                           spark.sparkContext.defaultParallelism)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = (keep(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols))
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = stored(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+                    .withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_mid", F.monotonically_increasing_id()))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -51,9 +49,8 @@ def rank_paths(files: DataFrame, path_col: str = "path", name: str = "file_idx")
     """Add the 0-based rank of each path by Unicode code point (Spark compares
     strings by their UTF-8 bytes, which orders code points the same way), so
     ``-10.msgpack`` ranks before ``-2.msgpack``. Paths must be unique."""
-    return dense_index(files, [path_col], name).withColumn(name, F.col(name).cast("int"))
-
-
+    # A listing is small enough to be cached.
+    return dense_index(files, [path_col], name, stored=keep).withColumn(name, F.col(name).cast("int"))
 
 
 def running_total(df: DataFrame, group: str, order: list, value: str, name: str,
@@ -62,9 +59,9 @@ def running_total(df: DataFrame, group: str, order: list, value: str, name: str,
     ``group`` in ``order`` (0 for a group's first row), like a window sum
     partitioned by group, but without holding a group in one task.
 
-    Rows are range-partitioned on (group, order) and kept; each partition
-    computes its exclusive running sum in Arrow (``mapInArrow``, so rows stay
-    in order and are not shuffled again); per-partition totals (one row per
+    Rows are range-partitioned on (group, order); each partition computes its
+    exclusive running sum in Arrow (``mapInArrow``, so rows stay in order and
+    are not shuffled again) and is written once; per-partition totals (one row per
     partition) give the offsets of a global running sum; subtracting the
     global sum at each group's first row (a partial aggregate) leaves the
     sum within the group. ``order`` must be a total order within a group.
@@ -78,9 +75,9 @@ def running_total(df: DataFrame, group: str, order: list, value: str, name: str,
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                           spark.sparkContext.defaultParallelism)
     cols = [F.col(group), *[F.col(c) if isinstance(c, str) else c for c in order]]
-    ranged = keep(df.withColumn("_rt_w", F.col(value).cast("long"))
-                  .repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-                  .withColumn("_rt_pid", F.spark_partition_id()))
+    ranged = (df.withColumn("_rt_w", F.col(value).cast("long"))
+              .repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+              .withColumn("_rt_pid", F.spark_partition_id()))
     schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_rt_local", T.LongType())])
 
     def exclusive_sums(batches):
@@ -94,8 +91,8 @@ def running_total(df: DataFrame, group: str, order: list, value: str, name: str,
             yield pa.RecordBatch.from_arrays(batch.columns + [local.cast(pa.int64())],
                                              names=batch.schema.names + ["_rt_local"])
 
-    local = ranged.mapInArrow(exclusive_sums, schema)
-    totals = ranged.groupBy("_rt_pid").agg(F.coalesce(F.sum("_rt_w"), F.lit(0)).alias("_rt_t"))
+    local = write_once(ranged.mapInArrow(exclusive_sums, schema))
+    totals = local.groupBy("_rt_pid").agg(F.coalesce(F.sum("_rt_w"), F.lit(0)).alias("_rt_t"))
     before = Window.orderBy("_rt_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_rt_pid", F.coalesce(F.sum("_rt_t").over(before), F.lit(0)).alias("_rt_off"))
     glob = (local.join(F.broadcast(offsets), "_rt_pid")

@@ -16,7 +16,7 @@ from keelson.operators.grouping import grouped_positions
 from keelson.operators.indexing import dense_index, rank_paths
 from keelson.plans import feed
 from keelson.plans.draught import report_failures
-from keelson.session import cache_rows, join_checked, new_work_dir
+from keelson.session import join_checked, new_work_dir, write_once
 from keelson.sinks.msgpack_files import write_message_files, write_rolling
 from keelson.sources import messages as sm
 from keelson.sources.files import read_message_files
@@ -62,8 +62,8 @@ def draught_export_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     date added), written back as MessagePack, bytes unchanged. Returns every
     exported message with the bytes read back from the output."""
     out_dir = out_dir or new_work_dir(spark, "draught-export")
-    kept = cache_rows(ranked_messages(spark, data_dir, fields=[]).where(of.with_draught())
-               .select("part", "source_file", "seq", "raw"))
+    kept = write_once(ranked_messages(spark, data_dir, fields=[]).where(of.with_draught())
+                      .select("part", "source_file", "seq", "raw"))
     manifest = write_message_files(kept, out_dir, "draught-%s.msgpack", "part",
                                    ["source_file", "seq"])
     report_failures(feed.frame(spark, data_dir), f"{out_dir}/_quarantine", "export")
@@ -75,7 +75,7 @@ def draught_export_rolling(spark: SparkSession, data_dir: str, out_dir: str | No
     records; one row per file with its first message."""
     out_dir = out_dir or new_work_dir(spark, "draught-rolling")
     kept = feed.messages(spark, data_dir, fields=[]).where(of.with_draught())
-    ordered = cache_rows(dense_index(kept.select("source_file", "seq", "raw"), feed.input_order(), "pos"))
+    ordered = dense_index(kept.select("source_file", "seq", "raw"), feed.input_order(), "pos")
     write_rolling(ordered, out_dir, "draught-%s.msgpack", "pos", EXPORT_CAP)
     file_no = F.floor(F.col("pos") / EXPORT_CAP).cast("int")
     first = F.min_by(F.struct("source_file", "seq"), F.col("pos"))
@@ -90,8 +90,8 @@ def copy_files(spark: SparkSession, data_dir: str, out_dir: str,
     """Copy every listed file's messages to ``pattern % rank``; returns the
     manifest and the rows written."""
     parts = rank_paths(feed.listing(spark, data_dir).select("path"), name="part")
-    msgs = cache_rows(sm.valid_prefix(sm.restrict_to_files(feed.frame(spark, data_dir), parts))
-               .select("part", "source_file", "seq", "raw"))
+    msgs = write_once(sm.valid_prefix(sm.restrict_to_files(feed.frame(spark, data_dir), parts))
+                      .select("part", "source_file", "seq", "raw"))
     manifest = write_message_files(msgs, out_dir, pattern, "part", ["seq"])
     return manifest, msgs
 

@@ -9,7 +9,7 @@ from keelson.functions import messages as fm
 from keelson.operators import fields as of
 from keelson.operators.indexing import rank_paths
 from keelson.plans import feed
-from keelson.session import cache_rows, join_checked, new_work_dir
+from keelson.session import join_checked, new_work_dir, write_once
 from keelson.sinks.msgpack_files import write_message_files
 
 
@@ -44,7 +44,7 @@ def normalise_feed_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     order of the input files; returns ``source_file, seq, out_raw``."""
     out_dir = out_dir or new_work_dir(spark, "normalised")
     msgs = feed.messages(spark, data_dir, fields=["timestamp", "mmsi"])
-    rows = cache_rows(normalised(msgs).select("source_file", "seq", "out_raw"))
+    rows = write_once(normalised(msgs).select("source_file", "seq", "out_raw"))
     parts = rank_paths(rows.select("source_file").distinct(), "source_file", "part")
     write_message_files(join_checked(rows, parts, "source_file"), out_dir, "ais-%s.msgpack",
                         "part", ["seq"], raw="out_raw")

@@ -14,7 +14,7 @@ from keelson.operators.indexing import dense_index, rank_paths
 from keelson.operators.ordering import newest, top_n
 from keelson.plans import cursor as cur
 from keelson.plans import feed
-from keelson.session import join_checked
+from keelson.session import join_checked, keep
 from keelson.sources import messages as sm
 
 CHUNK_SIZE = 1000  # messages per read chunk
@@ -109,11 +109,18 @@ def decode_error_report(spark: SparkSession, data_dir: str, out_dir: str | None
     return sm.error_report(frame)
 
 
-def take_first(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """Preview: the first ``n`` messages in input order (a top-k, not a sort)."""
-    msgs = feed.messages(spark, data_dir, fields=[]).select(
-        "source_file", "seq", F.col("m.value_type").alias("value_type"))
-    head = top_n(msgs, feed.input_order(), n)
+def take_first(spark: SparkSession, data_dir: str, n: int = 20, first_files: int = 4) -> DataFrame:
+    """Preview: the first ``n`` messages in input order. Only the first few files
+    are decoded, and more of them as long as they hold too few messages."""
+    frame = feed.frame(spark, data_dir)
+    names = keep(frame.select(F.col("source_file").alias("path")).distinct())
+    while True:
+        files = top_n(names, [F.col("path")], first_files)
+        head = keep(top_n(sm.decoded(sm.restrict_to_files(frame, files), fields=[]).select(
+            "source_file", "seq", F.col("m.value_type").alias("value_type")), feed.input_order(), n))
+        if head._keelson_rows >= n or first_files >= names._keelson_rows:
+            break
+        first_files *= 8
     w = Window.orderBy("source_file", "seq")
     return head.select((F.row_number().over(w) - 1).cast("int").alias("pos"),
                        "source_file", "seq", "value_type")

@@ -14,7 +14,7 @@ from keelson.operators.indexing import dense_index
 from keelson.operators.grouping import grouped_positions
 from keelson.operators.ordering import sort_with_positions
 from keelson.plans import feed
-from keelson.session import cache_rows, keep, new_work_dir
+from keelson.session import new_work_dir
 from keelson.sinks.msgpack_files import write_rolling
 from keelson.sources import messages as sm
 from keelson.sources.files import read_message_files
@@ -27,9 +27,8 @@ def distribute(df: DataFrame, order: list, n_parts: int = N_PARTS, name: str = "
     """Spread an ordered sequence over ``n_parts`` contiguous, nearly equal
     partitions: with ``size = ceil(n / n_parts)``, the record at position i
     goes to partition ``i div size``, so partitions keep the order."""
-    idx = keep(dense_index(df, order, "_i"))
-    n = idx._keelson_rows
-    size = max(1, -(-n // n_parts))
+    idx = dense_index(df, order, "_i")
+    size = max(1, -(-idx.count() // n_parts))
     return idx.withColumn(name, F.floor(F.col("_i") / size).cast("int")).drop("_i")
 
 
@@ -61,8 +60,8 @@ def write_messages_rolling(spark: SparkSession, data_dir: str, out_dir: str | No
     most 2,000 records; one manifest row per file."""
     out_dir = out_dir or new_work_dir(spark, "rolling")
     recs = feed.hex_records(spark, data_dir).select("rec_id", "value")
-    ordered = cache_rows(dense_index(recs, [F.col("rec_id")], "pos")
-                  .withColumn("raw", fm.encode_text(F.col("value"))))
+    ordered = (dense_index(recs, [F.col("rec_id")], "pos")
+               .withColumn("raw", fm.encode_text(F.col("value"))))
     write_rolling(ordered, out_dir, "records-%s.msgpack", "pos", FILE_CAP)
     file_no = F.floor(F.col("pos") / FILE_CAP).cast("int")
     return (ordered.groupBy(file_no.alias("file_no"))
@@ -79,8 +78,8 @@ def merge_sort_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     is matched back by position from the sort itself."""
     out_dir = out_dir or new_work_dir(spark, "merge-sort")
     recs = feed.hex_records(spark, data_dir).select("rec_id", "value")
-    ordered = cache_rows(sort_with_positions(recs, [F.col("value"), F.col("rec_id")], "pos")
-                  .withColumn("raw", fm.encode_text(F.col("value"))))
+    ordered = (sort_with_positions(recs, [F.col("value"), F.col("rec_id")], "pos")
+               .withColumn("raw", fm.encode_text(F.col("value"))))
     manifest = write_rolling(ordered, out_dir, "sorted-%s.msgpack", "pos", FILE_CAP)
     back = sm.valid_prefix(read_message_files(manifest.select("path")))
     files = manifest.select(F.col("path").alias("source_file"), F.col("part").alias("file_no"))

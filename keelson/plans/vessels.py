@@ -15,7 +15,7 @@ from keelson.operators import fields as of
 from keelson.operators.indexing import dense_index
 from keelson.operators.ordering import nulls_last
 from keelson.plans import feed
-from keelson.session import cache_rows, new_work_dir
+from keelson.session import new_work_dir
 from keelson.sinks.msgpack_files import write_rolling
 
 FILE_CAP = 2000  # records per sorted output file
@@ -125,7 +125,7 @@ def sort_messages_to_files(spark: SparkSession, data_dir: str, out_dir: str | No
     of at most 2,000 messages (bytes unchanged); one row per file with its
     count and first and last key."""
     out_dir = out_dir or new_work_dir(spark, "by-mmsi")
-    ordered = cache_rows(messages_by_vessel_number(spark, data_dir, keep_raw=True))
+    ordered = messages_by_vessel_number(spark, data_dir, keep_raw=True)
     write_rolling(ordered, out_dir, "ais-%s.msgpack", "pos", FILE_CAP)
     file_no = F.floor(F.col("pos") / FILE_CAP).cast("int")
     return (ordered.groupBy(file_no.alias("file_no"))

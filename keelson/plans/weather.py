@@ -11,10 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keelson.functions import messages as fm
-from keelson.functions import msgpack as mp
 from keelson.operators import fields as of
 from keelson.operators import weather as ow
 from keelson.operators.indexing import rank_paths
@@ -22,7 +20,7 @@ from keelson.plans import cursor as cur
 from keelson.plans import feed
 from keelson.plans.batches import BatchLog
 from keelson.plans.draught import DraughtStore, finish_batch, next_batch, report_failures
-from keelson.session import cache_rows, new_work_dir, path_exists, ship_package
+from keelson.session import new_work_dir, path_exists, write_once
 from keelson.sinks.msgpack_files import write_message_files
 from keelson.sources import messages as sm
 
@@ -66,28 +64,13 @@ def interpolate_parameter(spark: SparkSession, data_dir: str,
     return out.select("source_file", "seq", "value")
 
 
-def _splice_udf():
-    """Add the weather keys to each encoded map, keeping every original entry
-    and its bytes; a null value is written as nil."""
-    ship_package()
-    keys = [p for p, _ in ow.PARAMETERS]
-
-    @F.pandas_udf(T.BinaryType())
-    def add_weather_keys(raw, values):
-        out = []
-        for r, vals in zip(raw, values.itertuples(index=False)):
-            fields = [(k, None if v is None or v != v else float(v)) for k, v in zip(keys, vals)]
-            out.append(mp.map_with_fields(bytes(r), fields))
-        import pandas as pd
-        return pd.Series(out)
-    return add_weather_keys
-
-
 def write_enriched(enriched: DataFrame, out_dir: str, pattern: str = "ais-%s.msgpack") -> DataFrame:
     """Write enriched messages as MessagePack, one file per input file (by the
-    file's rank), each map with the seven keys added."""
-    values = F.struct(*[F.col(name) for _, name in ow.PARAMETERS])
-    spliced = enriched.withColumn("out_raw", _splice_udf()(F.col("raw"), values))
+    file's rank), each map with the seven keys added, nil where a value is
+    undefined."""
+    values = {parameter: F.col(name) for parameter, name in ow.PARAMETERS}
+    spliced = enriched.withColumn("out_raw", fm.set_fields(
+        F.col("raw"), values, {key: value.isNull() | F.isnan(value) for key, value in values.items()}))
     return write_message_files(spliced, out_dir, pattern, "part", ["seq"], raw="out_raw")
 
 
@@ -96,7 +79,7 @@ def _job(spark: SparkSession, data_dir: str, files: DataFrame, out_dir: str) ->
     parts = rank_paths(files.select("path"), name="part")
     batch = sm.restrict_to_files(feed.frame(spark, data_dir), parts)
     msgs = sm.decoded(batch, fields=["lat", "lon", "timestamp"])
-    enriched = cache_rows(enrich(msgs, grid, defs).select(*OUTPUT, "part", "raw"))
+    enriched = write_once(enrich(msgs, grid, defs).select(*OUTPUT, "part", "raw"))
     write_enriched(enriched, out_dir)
     report_failures(batch, f"{out_dir}/_quarantine", "weather")
     return enriched.select(*OUTPUT)

@@ -91,11 +91,14 @@ def keep(df: DataFrame) -> DataFrame:
     return df
 
 
-def cache_rows(df: DataFrame) -> DataFrame:
-    """Persist rows that feed more than one action (a file write and the
-    returned result), so they are computed once; a lost copy is recomputed
-    from its deterministic lineage."""
-    return _own(df).persist(StorageLevel.MEMORY_AND_DISK)
+def write_once(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write rows that several steps read to the shared folder, once, and read
+    them back. Each step then reads only the columns it needs, nothing stays in
+    the executors' memory after a job, and a lost executor costs no more than
+    its running tasks."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def pin(df: DataFrame) -> DataFrame:

@@ -114,17 +114,17 @@ def read_tolerant(frame: DataFrame) -> DataFrame:
     """
     cut = bad_rows(frame)
     joined = join_checked(frame, cut, "source_file", "left")
-    kept = (joined.where(F.col("bad_seq").isNull() | (F.col("seq") <= F.col("bad_seq")))
-            .withColumn("_len", F.length("raw")))
-    with_offset = running_total(kept, "source_file", ["seq"], "_len", "offset").drop("_len")
+    kept = joined.where(F.col("bad_seq").isNull() | (F.col("seq") <= F.col("bad_seq")))
+    # The payload is left behind before rows are put in order.
+    narrow = fm.decode_frame(kept, fields=[]).select(
+        "source_file", "seq", "bad_seq", "bad_status", "m.value_type", F.length("raw").alias("_len"))
     is_error = F.coalesce(F.col("seq") == F.col("bad_seq"), F.lit(False))
-    decoded_rows = fm.decode_frame(with_offset, fields=[])
-    return (decoded_rows.select(
+    return running_total(narrow, "source_file", ["seq"], "_len", "offset").select(
         "source_file", "seq", "offset",
-        F.when(~is_error, F.col("m.value_type")).alias("value_type"),
+        F.when(~is_error, F.col("value_type")).alias("value_type"),
         is_error.alias("is_error"),
         F.when(is_error, F.concat(F.col("bad_status"), F.lit(" MessagePack value at byte "),
-                                  F.col("offset").cast("string"))).alias("error")))
+                                  F.col("offset").cast("string"))).alias("error"))
 
 
 def error_report(frame: DataFrame) -> DataFrame:

@@ -183,3 +183,17 @@ def test_backfill_rebuilds_a_running_jobs_table(spark, growing):
     assert _reports(spark, store) == {"a": 1}
     assert dj.draught_backfill(spark, growing, root=store.root).count() == 3
     assert _reports(spark, store) == {"a": 1, "b": 1, "late": 1}
+
+
+def test_preview_opens_more_files_when_needed(spark, growing):
+    for n, want in ((1, [("a", 0)]), (2, [("a", 0), ("a", 1)]), (9, [("a", 0), ("a", 1), ("b", 0)])):
+        found = reading.take_first(spark, growing, n, first_files=1).orderBy("pos").collect()
+        assert [(r["source_file"], r["seq"]) for r in found] == want
+
+
+def test_no_copy_stays_cached(spark, growing):
+    spark.catalog.clearCache()
+    reading.zip_with_index(spark, growing).collect()
+    cached = spark.sparkContext._jsc.getPersistentRDDs()
+    kept = [r for r in spark.sparkContext._jsc.sc().getRDDStorageInfo() if r.memSize() + r.diskSize() > 10_000]
+    assert not kept, cached

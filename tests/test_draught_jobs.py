@@ -99,3 +99,16 @@ def test_advance_cursor_appends_newest(spark):
     top = sorted(ref.table(ddir, "feed_files"), key=lambda r: (-r["mtime"], r["path"]))[0]
     nxt = max((h[0] for h in hist), default=0) + 1
     assert Counter(out) == Counter(hist + [(nxt, top["path"], top["mtime"])])
+
+
+def test_run_audit_names_the_first_messages(spark):
+    ddir = os.path.join(data_root(), "sf0.01")
+    times = {r["path"]: r["mtime"] for r in ref.table(ddir, "feed_files")}
+    lo = max(ref.table(ddir, "draught_cursor"), key=lambda r: r["run_no"])["mtime"]
+    batch = [(f, s, v) for f, s, _, v in ref.messages(ddir) if f in times and lo <= times[f] < max(times.values())]
+    vessels = [(f, s, v) for f, s, v in batch if ref.has(v, "mmsi")]
+    (f1, s1, _), (f2, s2, _) = vessels[0], next(r for r in vessels if ref.has(r[2], "draught"))
+    newest = min(times, key=lambda path: (-times[path], path))
+    assert {tuple(r) for r in dj.write_run_audit(spark, ddir).collect()} == {
+        ("newest_file", newest, None, times[newest]), ("first_vessel_message", f1, s1, times[f1]),
+        ("first_draught_message", f2, s2, times[f2])}

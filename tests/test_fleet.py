@@ -139,6 +139,6 @@ def test_any_key_can_be_set(spark):
     from keelson.functions import messages as fm
     rows = [(mp.encode({"a": 1, "b": [2]}), 7.5), (mp.encode({"b": None}), None), (mp.encode("text"), 1.0)]
     out = spark.createDataFrame(rows, "raw binary, x double").select(
-        fm.set_fields(F.col("raw"), {"a": F.col("x"), "new": F.lit(True)})).collect()
+        fm.set_fields(F.col("raw"), {"a": F.col("x"), "new": F.lit(True)}, {"b": F.col("x") > 5})).collect()
     assert [mp.decode_one(r[0])[1] for r in out] == [
-        {"a": 7.5, "b": [2], "new": True}, {"b": None, "new": True}, "text"]
+        {"a": 7.5, "b": None, "new": True}, {"b": None, "new": True}, "text"]

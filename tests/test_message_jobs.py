@@ -8,6 +8,7 @@ import pytest
 
 import model as ref
 from conftest import data_root
+from test_weather import _instant
 from keelson.operators.fields import DRAUGHT_COLUMNS
 from keelson.plans import export, fields, reading, vessels
 
@@ -330,3 +331,19 @@ def _check_port_calls(spark, ddir):
            for k, c, a, b, n, la, lo in rows(vj.port_calls(spark, ddir))]
     same(got, expected)
     return expected
+
+
+def test_user_function_per_partition(spark, ddir):
+    names = fields.type_lookup()
+    want = [(f, s, kind, names.get(kind)) for f, s, _, v in ref.messages(ddir)
+            for kind in [ref.as_int(v.get("type")) if isinstance(v, dict) else None]]
+    same(rows(fields.map_partitions(spark, ddir)), want)
+
+
+def test_positions_in_time_order(spark, ddir):
+    found = [(_instant(v["timestamp"]), f, s) for f, s, _, v in ref.messages(ddir)
+             if all(ref.has(v, k) for k in ("lat", "lon", "timestamp"))]
+    found.sort(key=lambda r: (r[0] is None, r[0] or 0, r[1], r[2]))
+    out = vessels.sort_positions_by_time(spark, ddir).selectExpr(
+        "pos", "source_file", "seq", "unix_micros(t) / 1e6").collect()
+    assert sorted(map(tuple, out)) == [(i, f, s, t) for i, (t, f, s) in enumerate(found)]
