@@ -24,16 +24,22 @@ CELLS_PER_DEGREE = 8
 POSITION_KEYS = ["type", "mmsi", "timestamp", "lat", "lon"]
 
 
+def on_the_globe() -> Column:
+    """Whether a message is a position report with coordinates on the globe."""
+    return (fm.cell("type")["int"].isin(*POSITION_TYPES)
+            & fm.as_number(fm.cell("lat")).between(-90, 90)
+            & fm.as_number(fm.cell("lon")).between(-180, 180))
+
+
 def located(msgs: DataFrame) -> DataFrame:
     """``mmsi, t, lat, lon, source_file, seq`` of the messages that count as
     positions."""
-    return (msgs.where(fm.cell("type")["int"].isin(*POSITION_TYPES))
+    return (msgs.where(on_the_globe())
             .select(of.vessel_id_number().alias("mmsi"),
                     fm.text_instant(fm.cell("timestamp")).alias("t"),
                     fm.as_number(fm.cell("lat")).alias("lat"),
                     fm.as_number(fm.cell("lon")).alias("lon"), "source_file", "seq")
-            .where("mmsi IS NOT NULL AND t IS NOT NULL")
-            .where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)))
+            .where("mmsi IS NOT NULL AND t IS NOT NULL"))
 
 
 def latest(located: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 import datetime as dt
 import glob
 import math
+import os
 from collections import Counter, defaultdict
 
 import pytest
 
 import model as ref
+from conftest import data_root
 from keelson.functions import msgpack as mp
 from keelson.plans import fleet, normalise, schema
 from test_weather import _instant
@@ -142,3 +144,18 @@ def test_any_key_can_be_set(spark):
         fm.set_fields(F.col("raw"), {"a": F.col("x"), "new": F.lit(True)}, {"b": F.col("x") > 5})).collect()
     assert [mp.decode_one(r[0])[1] for r in out] == [
         {"a": 7.5, "b": None, "new": True}, {"b": None, "new": True}, "text"]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_annotated_positions(spark, tmp_path, name):
+    folder = os.path.join(data_root(), name)
+    known, want = register(folder), {}
+    for file, seq, _, v in ref.messages(folder):
+        if all(ref.has(v, k) for k in ("mmsi", "lat", "lon", "timestamp")):
+            found = known.get(ref.id_number(v["mmsi"]), {})
+            want[file, seq] = repr({**v, **{k: found.get(k) for k in normalise.PARTICULARS}})
+    out = normalise.annotate_positions_job(spark, folder, str(tmp_path / "out")).collect()
+    assert {(r["source_file"], r["seq"]): repr(mp.decode_one(r["out_raw"])[1]) for r in out} == want
+    assert len(out) == len(want) and any("'shipname': '" in text for text in want.values())
+    written = b"".join(open(f, "rb").read() for f in glob.glob(str(tmp_path / "out" / "*.msgpack")))
+    assert len(written) == sum(len(r["out_raw"]) for r in out)
