@@ -45,6 +45,9 @@ class Ext:
     def __eq__(self, other):
         return isinstance(other, Ext) and (self.code, self.data) == (other.code, other.data)
 
+    def __hash__(self):  # an extension may be the key of a map
+        return hash((self.code, self.data))
+
     def __repr__(self):
         return f"Ext({self.code}, {self.data!r})"
 

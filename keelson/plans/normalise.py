@@ -41,13 +41,13 @@ def normalised(msgs: DataFrame) -> DataFrame:
     }))
 
 
-def write_back(rows: DataFrame, out_dir: str, pattern: str) -> DataFrame:
-    """Write ``source_file, seq, out_raw`` as one numbered MessagePack file per
-    input file, in the order of the input files; returns the rows."""
-    rows = write_once(rows.select("source_file", "seq", "out_raw"))
+def write_back(rows: DataFrame, out_dir: str, pattern: str, order: str = "seq") -> DataFrame:
+    """Write ``out_raw`` as one numbered MessagePack file per ``source_file``, with
+    messages in ``order``, numbered as the input files are sorted; returns the rows."""
+    rows = write_once(rows.select("source_file", order, "out_raw"))
     parts = rank_paths(rows.select("source_file").distinct(), "source_file", "part")
     write_message_files(join_checked(rows, parts, "source_file"), out_dir, pattern,
-                        "part", ["seq"], raw="out_raw")
+                        "part", [order], raw="out_raw")
     return rows
 
 

@@ -76,3 +76,8 @@ def test_round_trip(value):
     status, back = mp.decode_one(mp.encode(value))
     assert status == "ok" and back == value
     assert mp.encode(back) == mp.encode(value)
+
+
+def test_extension_as_key():
+    status, value = mp.decode_one(b"\x81\xd4\x01\x02\x03")
+    assert status == mp.OK and value == {mp.Ext(1, b"\x02"): 3}
