@@ -14,7 +14,8 @@ Order of a run, which makes it safe to retry:
    message) to an audit table kept apart from the cursor;
 5. append the newest file to the cursor history and mark the batch as done.
 
-``draught_reports`` reads the table: the rows of finished batches. An empty
+``draught_reports`` reads the table: each file's rows in the last finished batch
+that holds it. ``repair`` adds what the table lacks of its folder. An empty
 batch writes nothing and leaves existing output untouched.
 """
 
@@ -31,7 +32,7 @@ from keelson.operators import fields as of
 from keelson.plans import cursor as cur
 from keelson.plans import feed
 from keelson.plans.batches import Batch, BatchLog
-from keelson.session import join_checked, new_work_dir, path_exists
+from keelson.session import join_checked, new_work_dir, path_exists, write_once
 from keelson.sources import messages as sm
 
 AUDIT_SCHEMA = T.StructType([
@@ -129,7 +130,8 @@ class DraughtStore:
 
 def next_batch(spark: SparkSession, listing: DataFrame, store: DraughtStore,
                run_date: str | None = None, strict_lower: bool = False,
-               include_newest: bool = False, rebuild: bool = False) -> Batch | None:
+               include_newest: bool = False, rebuild: bool = False,
+               repair: bool = False) -> Batch | None:
     """The batch a run has to process, recorded before any work, or None if
     there are no new files. One that a failed run left behind comes first."""
     log = BatchLog(spark, store.batches)
@@ -143,7 +145,8 @@ def next_batch(spark: SparkSession, listing: DataFrame, store: DraughtStore,
     if rebuild:
         files = listing
     else:
-        files = log.unprocessed(cur.select_between(listing, lo, hi, strict_lower, include_newest), lo)
+        files = (log.outdated(listing) if repair else log.unprocessed(
+            cur.select_between(listing, lo, hi, strict_lower, include_newest), lo))
         if files.isEmpty():
             return None
     after = hi + cur.DRAIN_STEP if include_newest or rebuild else hi
@@ -162,15 +165,17 @@ def finish_batch(spark: SparkSession, store: DraughtStore, batch: Batch) -> None
 def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: DraughtStore,
         run_date: str | None = None, strict_lower: bool = False,
         include_newest: bool = False, replace_day: bool = False, rebuild: bool = False,
-        fail_after_write: bool = False) -> dict:
+        repair: bool = False, fail_after_write: bool = False) -> dict:
     """One incremental run over ``listing`` (``path, mtime``); returns what
     it did: ``batch``, ``files``, ``rows``, ``run_date``.
 
     ``rebuild`` reads every listed file again; its rows take the place of all
-    earlier ones when it is done. ``fail_after_write`` raises after the write
+    earlier ones when it is done. ``repair`` reads the files that the table lacks
+    or that changed since they were read. ``fail_after_write`` raises after the write
     and before the commit, the way a lost driver would; a rerun then redoes the
     same batch."""
-    batch = next_batch(spark, listing, store, run_date, strict_lower, include_newest, rebuild)
+    batch = next_batch(spark, listing, store, run_date, strict_lower, include_newest, rebuild,
+                       repair)
     if batch is None:
         return {"batch": None, "files": 0, "rows": 0, "run_date": run_date or run_date_today()}
     files = BatchLog(spark, store.batches).files(batch)
@@ -194,12 +199,44 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Draugh
 
 def draught_reports(spark: SparkSession, store: DraughtStore) -> DataFrame:
     """The store's draught table: ``source_file, seq``, the 24 columns,
-    ``run_date`` and ``batch``, from finished batches only."""
+    ``run_date`` and ``batch``. Each file's rows come from the last finished batch
+    that holds it."""
+    return _rows_held(spark, store, BatchLog(spark, store.batches).holders())
+
+
+def _rows_held(spark: SparkSession, store: DraughtStore, holders: DataFrame) -> DataFrame:
+    """The written rows of each file of ``holders`` (``path, batch``) in its batch."""
     schema = f"source_file string, seq bigint, {of.DRAUGHT_SCHEMA}, run_date string, batch string"
     if not path_exists(spark, store.table):
         return spark.createDataFrame([], schema)
     return join_checked(spark.read.schema(schema).parquet(store.table),
-                        BatchLog(spark, store.batches).finished(), "batch", "left_semi")
+                        holders.select(F.col("path").alias("source_file"), "batch"),
+                        ["source_file", "batch"], "left_semi")
+
+
+def repair(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: DraughtStore,
+           run_date: str | None = None) -> DataFrame:
+    """Bring a running job's table in line with its folder, the newest files
+    included; returns the table with ``change``: ``added`` for rows that it lacked
+    before, else ``kept``.
+
+    Only files that the table lacks or that changed since they were read are read.
+    They form a batch of their own, whose rows take the place of these files' earlier
+    ones, so complete files stay untouched and a failed repair can be repeated. Of
+    files that two batches hold, only the later rows count.
+    """
+    log = BatchLog(spark, store.batches)
+    before = write_once(log.holders().select("path", F.col("batch").alias("held")), "holders")
+    if log.unfinished() is not None:
+        run(spark, frame, listing, store)
+    run(spark, frame, listing, store, run_date, repair=True)
+    now = join_checked(log.holders(), before, "path", "left")
+    same, renewed = now.where("batch <=> held"), now.where("NOT batch <=> held")
+    known = _rows_held(spark, store, renewed.select("path", F.col("held").alias("batch"))).select(
+        "source_file", "seq", F.lit("kept").alias("change")).distinct()
+    return _rows_held(spark, store, same).withColumn("change", F.lit("kept")).unionByName(
+        _rows_held(spark, store, renewed).join(known, ["source_file", "seq"], "left")
+        .withColumn("change", F.coalesce("change", F.lit("added"))))
 
 
 def report_failures(frame: DataFrame, out_dir: str, batch: str) -> None:
