@@ -12,6 +12,7 @@ from keelson.functions import msgpack as mp
 from keelson.operators import udfs
 from keelson.plans import draught as dj
 from keelson.plans import feed, fields, reading, weather
+from keelson.plans.batches import BatchLog
 from keelson.sources import messages as sm
 from keelson.streaming import files as stream
 
@@ -143,6 +144,7 @@ ARRIVALS = {
     "failed backfill, new file, retry": ["rebuild fails", "c", "run", "run", "d", "run"],
     "failed runs in a row": ["c", "fails", "d", "fails", "run", "run", "e", "fails", "run", "run"],
     "backfill of a running job": ["run", "c", "run", "rebuild", "d", "run", "rebuild fails", "rebuild"],
+    "repairs between runs": ["run", "repair", "c", "repair fails", "d", "run", "repair", "e", "run"],
     "newest included": ["drain", "drain", "c", "run", "d", "drain", "run"],
 }
 
@@ -150,7 +152,8 @@ ARRIVALS = {
 @pytest.mark.parametrize("steps", ARRIVALS.values(), ids=ARRIVALS.keys())
 def test_every_file_is_written_once(spark, growing, steps):
     store, mtime = dj.new_store(spark, growing, "orders"), 200.0
-    actions = {"run": {}, "drain": {"include_newest": True}, "rebuild": {"rebuild": True}}
+    actions = {"run": {}, "drain": {"include_newest": True}, "rebuild": {"rebuild": True},
+               "repair": {"repair": True}}
     for step in steps:
         action, _, fails = step.partition(" ")
         if step == "fails":
@@ -185,6 +188,36 @@ def test_backfill_rebuilds_a_running_jobs_table(spark, growing):
     assert _reports(spark, store) == {"a": 1, "b": 1, "late": 1}
 
 
+def test_repair_reads_only_what_the_table_lacks(spark, growing):
+    store = dj.new_store(spark, growing, "repaired")
+    _run(spark, growing, store, include_newest=True)
+    add_file(spark, growing, "late", 50.0, [report(5, draught=7.0)])  # before the cursor
+    more = spark.createDataFrame([("a", 2, mp.encode(report(6, draught=8.0)))], FRAME)  # "a" has grown
+    frame = feed.frame(spark, growing).unionByName(more)
+    listing = feed.listing(spark, growing).withColumn("mtime", F.expr("IF(path = 'a', 150, mtime)"))
+
+    def repaired():
+        return sorted((r["source_file"], r["seq"], r["change"])
+                      for r in dj.repair(spark, frame, listing, store).collect())
+
+    with pytest.raises(RuntimeError):
+        dj.run(spark, frame, listing, store, repair=True, fail_after_write=True)
+    log = BatchLog(spark, store.batches)
+    assert {r["path"] for r in log.files(log.unfinished()).collect()} == {"a", "late"}
+    assert _reports(spark, store) == {"a": 1, "b": 1}
+    assert repaired() == [("a", 0, "kept"), ("a", 2, "added"), ("b", 0, "kept"), ("late", 0, "added")]
+    assert {change for _, _, change in repaired()} == {"kept"}
+    assert dj.run(spark, frame, listing, store)["files"] == 0
+    assert _reports(spark, store) == {"a": 2, "b": 1, "late": 1}
+
+
+def test_repair_of_a_job_that_never_ran(spark, growing):
+    store = dj.new_store(spark, growing, "unused")
+    out = dj.repair(spark, feed.frame(spark, growing), feed.listing(spark, growing), store).collect()
+    assert {(r["source_file"], r["change"]) for r in out} == {("a", "added"), ("b", "added")}
+    assert len(out) == 2
+
+
 def test_preview_opens_more_files_when_needed(spark, growing):
     for n, want in ((1, [("a", 0)]), (2, [("a", 0), ("a", 1)]), (9, [("a", 0), ("a", 1), ("b", 0)])):
         found = reading.take_first(spark, growing, n, first_files=1).orderBy("pos").collect()
