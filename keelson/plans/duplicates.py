@@ -21,15 +21,14 @@ def repeated_receptions(spark: SparkSession, data_dir: str, window: int = REPEAT
     """Messages whose bytes equal a message 1 to ``window`` positions
     earlier in the same file: ``source_file, seq, original_seq`` (the
     nearest earlier copy). Each row is joined to its ``window`` predecessors
-    by exact position, so the work stays linear whatever the repetition."""
-    msgs = sm.valid_prefix(feed.frame(spark, data_dir)).select("source_file", "seq", "raw")
-    earlier = msgs.select("source_file", F.col("seq").alias("original_seq"),
-                          F.col("raw").alias("original_raw"))
-    ahead = msgs.select("source_file", "seq", "raw",
-                        F.explode(F.sequence(F.lit(1), F.lit(window))).alias("back"))
-    pairs = (ahead.withColumn("original_seq", F.col("seq") - F.col("back"))
-             .join(earlier, ["source_file", "original_seq"])
-             .where(F.col("raw") == F.col("original_raw")))
+    by exact position, so the work stays linear whatever the repetition. The
+    join moves SHA-256 digests instead of messages."""
+    msgs = sm.valid_prefix(feed.frame(spark, data_dir)).select(
+        "source_file", "seq", F.unhex(F.sha2("raw", 256)).alias("digest"))
+    earlier = msgs.withColumnRenamed("seq", "original_seq")
+    pairs = (msgs.select("*", F.explode(F.sequence(F.lit(1), F.lit(window))).alias("back"))
+             .withColumn("original_seq", F.col("seq") - F.col("back"))
+             .join(earlier, ["source_file", "original_seq", "digest"]))
     return (pairs.groupBy("source_file", "seq")
             .agg(F.max("original_seq").alias("original_seq")))
 
