@@ -112,3 +112,15 @@ def test_run_audit_names_the_first_messages(spark):
     assert {tuple(r) for r in dj.write_run_audit(spark, ddir).collect()} == {
         ("newest_file", newest, None, times[newest]), ("first_vessel_message", f1, s1, times[f1]),
         ("first_draught_message", f2, s2, times[f2])}
+
+
+def test_run_keeps_no_decoded_messages(spark, monkeypatch):
+    ddir, plans = os.path.join(data_root(), "sf0.001"), []
+    write = dj.write_dated
+
+    def seen(rows, *args):
+        plans.append(rows._jdf.queryExecution().toString())
+        write(rows, *args)
+    monkeypatch.setattr(dj, "write_dated", seen)
+    assert dj.run(spark, feed.frame(spark, ddir), feed.listing(spark, ddir), dj.new_store(spark, ddir))["rows"]
+    assert len(plans) == 1 and "InMemoryRelation" not in plans[0] and "MapInArrow" not in plans[0]
