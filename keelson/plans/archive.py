@@ -129,7 +129,7 @@ def run(spark: SparkSession, frame: DataFrame, listing: DataFrame, store: Archiv
     (merged(new.unionByName(read_days(spark, store, held))).withColumn("utc_day", partition())
      .repartition("utc_day", F.pmod(F.xxhash64("digest"), F.lit(16)))  # a busy day is more than one file
      .write.mode("overwrite").partitionBy("utc_day").parquet(f"{store.reports}/batch={batch.name}"))
-    touched.withColumn("number", F.lit(batch.number).cast("long")).coalesce(1).write.mode(
+    touched.withColumn("number", F.lit(batch.number).cast("long")).repartition(1).write.mode(
         "overwrite").parquet(f"{store.days}/batch={batch.name}")
     if fail_after_write:
         raise RuntimeError(f"run stopped after writing batch {batch.name}")

@@ -96,7 +96,7 @@ def process(files: DataFrame, folder: str, store: FolderStore, name: str, run_da
     values = ow.interpolate(points, ow.around(grid, defs, points), defs,
                             [parameter for parameter, _ in ow.PARAMETERS], names=dict(ow.PARAMETERS))
     enriched = pw.write_enriched(values, f"{store.enriched}/batch={name}")
-    broken_ends(landed).coalesce(1).write.mode("overwrite").parquet(
+    broken_ends(landed).repartition(1).write.mode("overwrite").parquet(
         f"{store.quarantine}/report/batch={name}")
     return {"exported": exported, "enriched": enriched}
 

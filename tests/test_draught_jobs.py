@@ -3,6 +3,9 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
+from pyspark import TaskContext
+
 import model as ref
 from conftest import data_root
 from keelson.operators.fields import DRAUGHT_COLUMNS
@@ -124,3 +127,18 @@ def test_run_keeps_no_decoded_messages(spark, monkeypatch):
     monkeypatch.setattr(dj, "write_dated", seen)
     assert dj.run(spark, feed.frame(spark, ddir), feed.listing(spark, ddir), dj.new_store(spark, ddir))["rows"]
     assert len(plans) == 1 and "InMemoryRelation" not in plans[0] and "MapInArrow" not in plans[0]
+
+
+def test_failures_are_summed_up_by_many_tasks(spark, monkeypatch, tmp_path):
+    def tasks(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()]})
+
+    kept = spark.createDataFrame([("a",)], "source_file string")
+    kept._keelson_rows = 1
+    monkeypatch.setattr(dj.sm, "bad_rows", lambda frame: kept)
+    monkeypatch.setattr(dj.sm, "error_report", lambda frame: frame.mapInArrow(tasks, "task long"))
+    dj.report_failures(spark.range(0, 40, 1, 4), str(tmp_path), "b")
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert {row["task"] for row in report.collect()} == {0, 1, 2, 3}
+    assert len(list(tmp_path.glob("report/batch=b/part-*.parquet"))) == 1
