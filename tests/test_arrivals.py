@@ -230,3 +230,22 @@ def test_no_copy_stays_cached(spark, growing):
     cached = spark.sparkContext._jsc.getPersistentRDDs()
     kept = [r for r in spark.sparkContext._jsc.sc().getRDDStorageInfo() if r.memSize() + r.diskSize() > 10_000]
     assert not kept, cached
+
+
+@pytest.mark.parametrize("kind", ["copy", "export", "weather"])
+def test_stream_reads_each_file_once(spark, small_dir, tmp_path, kind):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.read.parquet(f"{small_dir}/ais_messages.parquet").select(
+        "source_file", "seq", "raw", F.lit(True).alias("valid")).where("seq < 20").localCheckpoint()
+    frame = rows.mapInArrow(counted, rows.schema)
+    process = {"copy": stream.copy_batches, "export": stream.draught_export_batches,
+               "weather": lambda out: stream.weather_batches(out, *weather.weather_tables(spark, small_dir))}[kind]
+    process(str(tmp_path))(frame, 0)
+    assert read.value == rows.count()
+    assert spark.read.parquet(f"{tmp_path}/epoch=0/log").count()
