@@ -2,9 +2,11 @@
 
 import math
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from keelson.functions import messages as fm
 from keelson.functions import msgpack as mp
 
 
@@ -81,3 +83,12 @@ def test_round_trip(value):
 def test_extension_as_key():
     status, value = mp.decode_one(b"\x81\xd4\x01\x02\x03")
     assert status == mp.OK and value == {mp.Ext(1, b"\x02"): 3}
+
+
+def test_batches_are_decoded_in_parts(monkeypatch):
+    sizes, decode = [], fm._decode_batch
+    monkeypatch.setattr(fm, "_decode_batch", lambda raws, wanted: sizes.append(len(raws)) or decode(raws, wanted))
+    batch = pa.RecordBatch.from_pydict({"raw": [mp.encode({"i": i}) for i in range(2500)]})
+    found = pa.Table.from_batches(fm.decoded_parts([batch], "raw", None))
+    assert sizes == [1024, 1024, 452]
+    assert [dict(m["fields"])["i"]["int"] for m in found.column("m").to_pylist()] == list(range(2500))
