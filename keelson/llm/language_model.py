@@ -6,7 +6,8 @@ The class softmax is a maximum-entropy model with four features: the previous
 word, the two previous words together, and two skip features (the second and
 third word back alone). A feature's value for a class says how much more often
 the class follows that context than usual. It comes from counts over the corpus,
-kept per hash slot of the context. How much each feature counts is learned from documents left out of these counts, by gradient
+kept per hash slot of the context. How much each feature counts is learned from
+every document too, with the word in question left out of the counts, by gradient
 steps that every partition adds its part to. All sums are over the whole
 cluster, so the model doesn't depend on how the corpus is divided.
 
@@ -37,8 +38,7 @@ HISTORY = 4         # features per word
 FREQUENT = 200_000  # words whose counts every worker holds
 SLOTS = 1 << 16     # per feature; every worker holds all, 128 bytes each
 SMOOTHING = 20.0    # words seen in a context before its own counts outweigh the usual
-TUNING = 32         # one document in so many teaches how much each feature counts
-ROUNDS = 4
+ROUNDS = 4          # of learning; each takes twice as many documents as the one before
 END = b""           # no word is empty
 
 
@@ -91,13 +91,14 @@ def history(hashes: np.ndarray, slots: int) -> np.ndarray:
 
 
 def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each word; the last weight row is the bias."""
-    logits = weights[rows[0]] + weights[-1]
+    """Softmax over the classes for each word; the last weight row is the bias.
+    No weight is above 0, so nothing overflows."""
+    logits = weights.take(rows[0], 0)
     for row in rows[1:]:
-        logits += weights[row]
-    logits -= logits.max(1, keepdims=True)
+        logits += weights.take(row, 0)
+    logits += weights[-1]
     np.exp(logits, out=logits)
-    logits /= logits.sum(1, keepdims=True)
+    logits /= (logits @ np.ones(CLASSES, logits.dtype) + 1e-30)[:, None]
     return logits
 
 
@@ -132,9 +133,11 @@ def count_contexts(texts: DataFrame, slots: int) -> np.ndarray:
     """How often each class follows each slot, over all texts, and a last row
     of zeros."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(HISTORY * slots * CLASSES, np.int32)
+        table = np.zeros((HISTORY, slots * CLASSES), np.int32)
         for rows, classes in _stretches(batches, slots, 1 << 20):
-            table += np.bincount((rows * CLASSES + classes).ravel(), minlength=len(table)).astype(np.int32)
+            for k, row in enumerate(rows):
+                found = np.bincount((row - k * slots) * CLASSES + classes, minlength=slots * CLASSES)
+                np.add(table[k], found, out=table[k], casting="unsafe")
         table = table.reshape(-1, CLASSES)
         used = np.flatnonzero(table.any(1))
         for at in range(0, len(used), 1 << 14):
@@ -151,11 +154,16 @@ def count_contexts(texts: DataFrame, slots: int) -> np.ndarray:
     return table
 
 
+def usual_shares(table: np.ndarray) -> np.ndarray:
+    """The share of each class among all words."""
+    usual = table[:len(table) // HISTORY].sum(0, dtype=np.float64) + 1
+    return (usual / usual.sum()).astype(np.float32)
+
+
 def feature_values(table: np.ndarray) -> np.ndarray:
     """Turn the counts into the log of how much more often than usual each class
     follows each slot, in place; the last row gets the log of the usual shares."""
-    usual = table[:len(table) // HISTORY].sum(0, dtype=np.float64) + 1
-    usual = (usual / usual.sum()).astype(np.float32)
+    usual = usual_shares(table)
     seen = table.sum(1, keepdims=True)
     table += SMOOTHING * usual
     table /= usual
@@ -165,43 +173,58 @@ def feature_values(table: np.ndarray) -> np.ndarray:
     return table
 
 
-def feature_weights(texts: DataFrame, values: np.ndarray, step: int = 8192) -> np.ndarray:
-    """The weights of the features under which ``texts`` are most likely. Each
-    round adds up gradient and curvature over all partitions and takes one
-    Newton step; a slight pull towards even weights keeps them finite."""
-    even = np.full(HISTORY, 1 / HISTORY)
-    weights, slots = even, (len(values) - 1) // HISTORY
+def preferences(table: np.ndarray, usual: np.ndarray, drawn: np.ndarray, rows: np.ndarray,
+                classes: np.ndarray) -> np.ndarray:
+    """By how much each feature prefers a word's class to another one, which a hash
+    of the context draws from ``drawn``. The word itself doesn't count."""
+    others = drawn[(rows[-2] * 0x9E3779B1 + rows[-1] * 0x85EBCA6B >> 15) % len(drawn)]
+    flat, base = table.ravel(), SMOOTHING * usual
+    own = flat.take(rows * CLASSES + classes) - 1 + base[classes]
+    other = flat.take(rows * CLASSES + others) + base[others]
+    return np.where(classes == others, 0, np.log(own / other * (usual[others] / usual[classes])))
+
+
+def feature_weights(texts: DataFrame, table: np.ndarray, step: int = 1 << 14) -> np.ndarray:
+    """The weights of the features under which the words of all ``texts`` are most
+    likely next to words drawn by their usual shares (noise-contrastive estimation).
+
+    Every text is used in one round. A round adds up gradient and curvature over all
+    partitions and takes a Newton step, in which the rounds before keep their weight;
+    a slight pull towards even weights keeps them finite."""
+    weights, curvature, slots = np.full(HISTORY, 1 / HISTORY), 10.0 * np.eye(HISTORY), len(table) // HISTORY
+    usual = usual_shares(table)
+    drawn = np.searchsorted(np.cumsum(usual)[:-1], (np.arange(1 << 16) + 0.5) / (1 << 16))
     names = [f"g{i}" for i in range(HISTORY * (HISTORY + 1))]
-    shared = texts.sparkSession.sparkContext.broadcast(values)
-    for _ in range(ROUNDS):
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+    part = F.pmod(F.xxhash64("text"), F.lit((1 << ROUNDS) - 1))
+    for k in range(ROUNDS):
         def gradient(batches: Iterator[pa.RecordBatch], weights=weights) -> Iterator[pa.RecordBatch]:
             total = np.zeros((HISTORY + 1, HISTORY))
             for rows, classes in _stretches(batches, slots, step):
-                x = shared.value[rows]
-                logits = np.tensordot(weights.astype(np.float32), x, 1) + shared.value[-1]
-                p = np.exp(logits - logits.max(1, keepdims=True))
-                p /= p.sum(1, keepdims=True)
-                mean = (x * p).sum(2)
-                total[0] += (x[:, np.arange(len(classes)), classes] - mean).sum(1)
-                total[1:] += np.tensordot(x * p, x, ([1, 2], [1, 2])) - mean @ mean.T
+                x = preferences(shared.value, usual, drawn, rows, classes)
+                missed = 1 / (1 + np.exp(weights.astype(np.float32) @ x))
+                total[0] += x @ missed
+                total[1:] += x * (missed * (1 - missed)) @ x.T
             yield pa.RecordBatch.from_arrays([pa.array([v]) for v in total.ravel()], names)
 
-        sums = (texts.mapInArrow(gradient, ", ".join(f"{name} double" for name in names))
+        sums = (texts.where(part.between((1 << k) - 1, (2 << k) - 2))
+                .mapInArrow(gradient, ", ".join(f"{name} double" for name in names))
                 .agg(*[F.sum(name) for name in names]).first())
         total = np.array([v or 0.0 for v in sums]).reshape(HISTORY + 1, HISTORY)
-        pull = 10.0
-        weights = weights + np.linalg.solve(total[1:] + pull * np.eye(HISTORY),
-                                            total[0] - pull * (weights - even))
+        curvature = curvature + total[1:]
+        weights = weights + np.linalg.solve(curvature, total[0])
     return weights
 
 
 def train_classes(docs: DataFrame, slots: int = SLOTS) -> np.ndarray:
-    """Weights of the class softmax: a row per slot, and the bias."""
-    tuning = F.pmod(F.xxhash64("text"), F.lit(TUNING)) == 0
-    text = F.col("text").cast("binary").alias("text")
-    values = feature_values(count_contexts(docs.where(~tuning).select(text), slots))
-    weights = feature_weights(docs.where(tuning).select(text), values)
+    """Weights of the class softmax: a row per slot, and the bias. The highest
+    of each slot is 0, which leaves the softmax as it is."""
+    texts = docs.select(F.col("text").cast("binary").alias("text"))
+    table = count_contexts(texts, slots)
+    weights = feature_weights(texts, table)
+    values = feature_values(table)
     values[:-1] *= np.repeat(weights, slots)[:, None].astype(np.float32)
+    values[:-1] -= values[:-1].max(1, keepdims=True)
     return values
 
 

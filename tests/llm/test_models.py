@@ -109,6 +109,17 @@ def test_word_probabilities_sum_to_one(spark):
     assert total == pytest.approx(np.ones(3), rel=1e-5)
 
 
+def test_every_document_teaches_how_much_features_count(spark):
+    """Any single text is enough to move the weights from where they start."""
+    for i in range(3):
+        docs = spark.createDataFrame([(f"red fox {i} sees a red dog and " * 50,)], "text string")
+        table = language_model.count_contexts(docs.select(F.col("text").cast("binary")), 64)
+        even = language_model.feature_values(table)[:-1] / language_model.HISTORY
+        learned = language_model.train_classes(docs, 64)[:-1]
+        spans = [np.ptp(values, axis=1) for values in (learned, even)]
+        assert not np.allclose(*spans, rtol=1e-3)
+
+
 def test_context_counts_more_however_the_corpus_is_divided(spark, mid_dir):
     """What held-out texts gain from context stays the same with more partitions."""
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text")
