@@ -16,7 +16,7 @@ from keelson.operators.grouping import grouped_positions
 from keelson.operators.indexing import dense_index, rank_paths
 from keelson.plans import feed
 from keelson.plans.draught import report_failures
-from keelson.session import join_checked, new_work_dir, write_once
+from keelson.session import join_checked, join_shuffled, new_work_dir, write_once
 from keelson.sinks.msgpack_files import write_message_files, write_rolling
 from keelson.sources import messages as sm
 from keelson.sources.files import read_message_files
@@ -44,7 +44,7 @@ def read_back(manifest: DataFrame, written: DataFrame) -> DataFrame:
                        files, "source_file").drop("source_file")
     expected = grouped_positions(written.select("part", "source_file", "seq"), "part",
                                  [F.col("source_file"), F.col("seq")], "k")
-    return (got.join(expected, ["part", "k"])
+    return (join_shuffled(got, expected, ["part", "k"])
             .select("source_file", "seq", F.col("raw").alias("out_raw"), "name"))
 
 

@@ -14,7 +14,7 @@ from keelson.operators.indexing import dense_index
 from keelson.operators.grouping import grouped_positions
 from keelson.operators.ordering import sort_with_positions
 from keelson.plans import feed
-from keelson.session import new_work_dir
+from keelson.session import join_checked, join_shuffled, new_work_dir
 from keelson.sinks.msgpack_files import write_rolling
 from keelson.sources import messages as sm
 from keelson.sources.files import read_message_files
@@ -83,9 +83,9 @@ def merge_sort_job(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     manifest = write_rolling(ordered, out_dir, "sorted-%s.msgpack", "pos", FILE_CAP)
     back = sm.valid_prefix(read_message_files(manifest.select("path")))
     files = manifest.select(F.col("path").alias("source_file"), F.col("part").alias("file_no"))
-    read = (back.join(files, "source_file")
+    read = (join_checked(back, files, "source_file")
             .select((F.col("file_no") * FILE_CAP + F.col("seq")).alias("pos"),
                     fm.decode_text(F.col("raw")).alias("value"),
                     F.col("file_no").cast("int").alias("file_no")))
-    return (read.join(ordered.select("pos", "rec_id"), "pos")
+    return (join_shuffled(read, ordered.select("pos", "rec_id"), "pos")
             .select("pos", "rec_id", "value", "file_no"))
