@@ -104,7 +104,10 @@ def cells(grid: DataFrame, gdef: dict, parameters: list) -> DataFrame:
                      F.max(F.cos(F.radians(v))).alias(_components(p)[1])]
         else:
             aggs.append(F.max(v).alias(_components(p)[0]))
-    nodes = rows.groupBy("i", "j", "k").agg(*aggs)
+    # Rows are sent to their node, and corners to their cell, while they are narrow.
+    # Spark would otherwise begin the wide rows before each shuffle, nearly one for each
+    # row that a task reads, all in its memory.
+    nodes = rows.repartition("i", "j", "k").groupBy("i", "j", "k").agg(*aggs)
     comps = [c for p in parameters for c in _components(p)]
     # Each node is a corner of up to eight cells: send it to each of them and
     # gather every cell's corners with one aggregation (one shuffle).
@@ -119,7 +122,7 @@ def cells(grid: DataFrame, gdef: dict, parameters: list) -> DataFrame:
                           & F.col("k").between(0, max(n_t - 2, 0)))
     gathered = [F.max(F.when(F.col("tag") == f"{dk}{di}{dj}", F.col(c))).alias(f"{c}__{dk}{di}{dj}")
                 for c in comps for dk, di, dj in _CORNERS]
-    return spread.groupBy("i", "j", "k").agg(*gathered)
+    return spread.repartition("i", "j", "k").groupBy("i", "j", "k").agg(*gathered)
 
 
 def _cell_index(x: Column, n: int) -> Column:

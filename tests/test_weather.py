@@ -180,3 +180,15 @@ def test_cells_too_large_to_broadcast(spark, small_dir, monkeypatch):
     shuffled = pw.enrich_weather(spark, small_dir)
     assert "strategy=broadcast" in plan(broadcast) and "strategy=broadcast" not in plan(shuffled)
     assert sorted(map(str, shuffled.collect())) == sorted(map(str, broadcast.collect()))
+
+
+def test_rows_are_shuffled_while_narrow(spark):
+    grid = spark.createDataFrame([("Temperature", dt.datetime(2025, 6, 1, tzinfo=UTC), 54.0, 3.0, 11.5)],
+                                 "parameter string, valid_time timestamp, lat double, lon double, value double")
+    gdef = {"lat0": 54.0, "lon0": 3.0, "dlat": 1.0, "dlon": 1.0, "n_lat": 2, "n_lon": 2, "n_t": 2,
+            "t0": dt.datetime(2025, 6, 1, tzinfo=UTC), "dt_seconds": 3600}
+    cells = ow.cells(grid, gdef, ["Temperature"])
+    plan = cells._jdf.queryExecution().executedPlan().toString().splitlines()
+    shuffled = [plan[i + 1] for i, line in enumerate(plan) if "Exchange" in line]
+    assert len(shuffled) == 2 and not any("Aggregate" in line for line in shuffled)
+    assert [(r["i"], r["j"], r["k"], r["Temperature__000"]) for r in cells.collect()] == [(0, 0, 0, 11.5)]
