@@ -19,12 +19,13 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ FREQUENT = 200_000  # words whose counts every worker holds
 SLOTS = 1 << 16     # per feature; every worker holds all, 128 bytes each
 SMOOTHING = 20.0    # words seen in a context before its own counts outweigh the usual
 ROUNDS = 4          # of learning; each takes twice as many documents as the one before
+PIECE = 4 << 20     # bytes of text that a task takes apart at once
 END = b""           # no word is empty
 
 
@@ -81,11 +83,18 @@ def count_words(docs: DataFrame, flush: int = 500_000) -> DataFrame:
             .groupBy("word", "class").agg(F.sum("c").alias("c")))
 
 
-def history(hashes: np.ndarray, slots: int) -> np.ndarray:
-    """Table rows of each word's features, from the words before it. ``slots``
-    is a power of two."""
-    before = np.concatenate([np.zeros(3, np.int64), hashes])[:-1]
-    one, two, three = before[2:], before[1:-1], before[:-2]
+def history(hashes: np.ndarray, slots: int, starts: Sequence[int] = (0,)) -> np.ndarray:
+    """Table rows of each word's features, from the words before it in its text.
+    ``starts`` are the places where texts begin, ``slots`` is a power of two."""
+    def before(found: np.ndarray) -> np.ndarray:
+        found = np.roll(found, 1)
+        found[starts] = 0
+        return found
+
+    starts = np.asarray(starts)
+    one = before(hashes)
+    two = before(one)
+    three = before(two)
     both = (one * 0x9E3779B1 + two * 0x85EBCA6B) >> 16
     return np.stack([k * slots + (found & (slots - 1)) for k, found in enumerate((one, two, three, both))])
 
@@ -102,25 +111,49 @@ def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return logits
 
 
-def _coded(texts) -> Iterator[np.ndarray]:
-    for text in texts:
-        words = tokens(text.as_py())
-        yield np.fromiter(map(_CODES.__getitem__, words), np.int64, len(words))
+@dataclass
+class Words:
+    """The tokens of some texts, one after the other."""
+
+    texts: slice         # which texts of the batch
+    distinct: pa.Array   # each different token once
+    codes: np.ndarray    # their codes
+    ids: np.ndarray      # the place of every token in ``distinct``
+    starts: np.ndarray   # where each text begins
+
+
+def split_texts(texts: pa.Array) -> Iterator[Words]:
+    """``tokens`` of many texts, some MB at a time. Each different word of a piece is
+    looked up once."""
+    step = max(1, PIECE * len(texts) // max(1, texts.nbytes))
+    for at in range(0, len(texts), step):
+        part = texts[at:at + step]
+        lists = pc.ascii_split_whitespace(pc.ascii_lower(part.view(pa.string())))
+        found = pa.concat_arrays([lists.flatten(), pa.array([END.decode()])]).dictionary_encode()
+        distinct, ids = found.dictionary.view(pa.binary()), found.indices.to_numpy()
+        # Space around a text leaves empty words, which are no ends.
+        real = ids[:-1] != ids[-1]
+        ends = np.concatenate([[0], np.cumsum(real)])[lists.offsets.to_numpy()[1:]]
+        ids = np.insert(ids[:-1][real], ends, ids[-1])
+        codes = np.fromiter(map(_CODES.__getitem__, distinct.to_numpy(zero_copy_only=False)),
+                            np.int64, len(distinct))
+        yield Words(slice(at, at + len(part)), distinct, codes, ids,
+                    np.concatenate([[0], ends[:-1] + np.arange(1, len(part))]))
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], slots: int,
                size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Feature rows and classes of at most ``size`` words at a time."""
     def joined() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        rows = np.concatenate([history(codes >> 8, slots) for codes in waiting], 1)
-        classes = np.concatenate(waiting) & 255
+        rows, classes = (np.concatenate(parts, -1) for parts in zip(*waiting))
         for at in range(0, len(classes), size):
             yield rows[:, at:at + size], classes[at:at + size]
 
     waiting, n = [], 0
     for batch in batches:
-        for codes in _coded(batch.column("text")):
-            waiting.append(codes)
+        for words in split_texts(batch.column("text")):
+            codes = words.codes[words.ids]
+            waiting.append((history(codes >> 8, slots, words.starts), codes & 255))
             n += len(codes)
             if n >= size:
                 yield from joined()
@@ -254,19 +287,36 @@ def train(docs: DataFrame) -> Model:
                  sum(r["c"] for r in classes), sum(r["v"] for r in classes))
 
 
+def class_scores(weights: np.ndarray, class_log: np.ndarray, codes: np.ndarray,
+                 starts: Sequence[int] = (0,)) -> np.ndarray:
+    """The classes' part of each text's log10 probability."""
+    classes, rows = codes & 255, history(codes >> 8, (len(weights) - 1) // HISTORY, starts)
+    logs = np.empty(len(codes))
+    for at in range(0, len(codes), 1024):
+        part = classes[at:at + 1024]
+        p = class_probabilities(weights, rows[:, at:at + 1024])
+        logs[at:at + 1024] = np.log10(p[np.arange(len(part)), part] + 1e-30)
+    return np.add.reduceat(logs - class_log[classes], starts)
+
+
 def class_score(weights: np.ndarray, class_log: np.ndarray, words: list[bytes]) -> float:
-    """The classes' part of a text's log10 probability."""
-    codes = np.fromiter(map(_CODES.__getitem__, words), np.int64, len(words))
-    classes, rows = codes & 255, history(codes >> 8, (len(weights) - 1) // HISTORY)
-    total = -float(class_log[classes].sum())
-    for at in range(0, len(words), 4096):
-        part = classes[at:at + 4096]
-        p = class_probabilities(weights, rows[:, at:at + 4096])
-        total += float(np.log10(p[np.arange(len(part)), part] + 1e-30).sum())
-    return total
-
-
-def score(docs: DataFrame, model: Model, flush: int = 50_000) -> DataFrame:
+    """The classes' part of one text's log10 probability."""
+    return float(class_scores(weights, class_log, np.array([_CODES[word] for word in words]))[0])
+
+
+def _rare_words(words: Words, rare: np.ndarray) -> pa.Array:
+    """For each text its ``rare`` tokens, each different one with its count."""
+    n, texts = len(words.distinct), len(words.starts)
+    places = np.flatnonzero(rare)
+    text = np.searchsorted(words.starts, places, "right") - 1
+    found, counts = np.unique(text * n + words.ids[places], return_counts=True)
+    pairs = pa.StructArray.from_arrays([words.distinct.take(pa.array(found % n)), pa.array(counts)],
+                                       ["word", "n"])
+    ends = np.searchsorted(found, np.arange(texts + 1) * n)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
     """Add to each row's ``doc_id, held_out``: ``n_tokens, n_known,
     train_tokens, base_score, score``, log10 probabilities of the whole text.
 
@@ -281,30 +331,21 @@ def score(docs: DataFrame, model: Model, flush: int = 50_000) -> DataFrame:
         frequent, weights, class_log = shared.value
         row_id = TaskContext.get().partitionId() << 40
         for batch in batches:
-            first, found, rare_words, rare_counts, ends = 0, [], [], [], [0]
-            for end, text in enumerate(batch.column("text"), 1):
-                words = tokens(text.as_py())
-                logs = np.fromiter(map(frequent.get, words, repeat(-1.0)), np.float64, len(words))
-                known = logs[logs >= 0]
-                rare = Counter([words[i] for i in np.flatnonzero(logs < 0).tolist()])
-                rare_words += rare.keys()
-                rare_counts += rare.values()
-                ends.append(len(rare_words))
-                found.append((row_id, len(words), len(known), float(known.sum()),
-                              class_score(weights, class_log, words)))
-                row_id += 1
-                if len(rare_words) >= flush or end == len(batch):
-                    pairs = pa.StructArray.from_arrays(
-                        [pa.array(rare_words, pa.binary()), pa.array(rare_counts, pa.int64())],
-                        ["word", "n"])
-                    part = batch.slice(first, end - first)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc_id"), part.column("held_out"),
-                         *[pa.array(column) for column in zip(*found)],
-                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pairs)],
-                        ["doc_id", "held_out", "row_id", "n_tokens", "n_frequent", "log_counts",
-                         "class_part", "rare"])
-                    first, found, rare_words, rare_counts, ends = end, [], [], [], [0]
+            for words in split_texts(batch.column("text")):
+                part, starts, n = batch[words.texts], words.starts, len(words.ids)
+                logs = np.fromiter(map(frequent.get, words.distinct.to_numpy(zero_copy_only=False),
+                                       repeat(-1.0)), np.float64, len(words.distinct))[words.ids]
+                known = logs >= 0
+                columns = [np.arange(row_id, row_id + len(part)), np.diff(starts, append=n),
+                           np.add.reduceat(known, starts, dtype=np.int64),
+                           np.add.reduceat(np.where(known, logs, 0), starts),
+                           class_scores(weights, class_log, words.codes[words.ids], starts)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), part.column("held_out"), *map(pa.array, columns),
+                     _rare_words(words, ~known)],
+                    ["doc_id", "held_out", "row_id", "n_tokens", "n_frequent", "log_counts",
+                     "class_part", "rare"])
+                row_id += len(part)
 
     rows = tables.materialise(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out().alias("held_out"),

@@ -94,6 +94,18 @@ def test_rare_words_are_joined(spark, monkeypatch):
     assert language_model.score(docs, empty).count() == len(rows)
 
 
+def test_each_different_word_is_looked_up_once():
+    # Made up for the test, the byte that is no UTF-8 included.
+    texts = [b" Foo  bar \tfoo", b"", b" \n", None, b"a\xffB\x0bc ", b"x\x1cy\x85z\x00 " + b"foo a " * 500]
+    for some in (pa.array(texts, pa.binary()), pa.array([b"left out", *texts], pa.binary())[1:]):
+        piece, = language_model.split_texts(some)
+        distinct = piece.distinct.to_pylist()
+        assert sorted(distinct) == sorted({w for t in texts for w in language_model.tokens(t)})
+        assert piece.codes.tolist() == [language_model.code(w) for w in distinct]
+        found = [[distinct[i] for i in own] for own in np.split(piece.ids, piece.starts[1:])]
+        assert found == [language_model.tokens(t) for t in texts]
+
+
 def test_word_probabilities_sum_to_one(spark):
     """Over all known words and one unknown per class, after any history."""
     docs = spark.createDataFrame([(i, "red fox sees a red dog") for i in range(20)], "doc_id long, text string")
